@@ -1,0 +1,31 @@
+"""Ways to describe a comment to a classifier, each as an array of strings."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from reviewlens.functions.text import tokens
+
+
+def words(comment: Column | str) -> Column:
+    """The tokens themselves, which tell what a comment is about."""
+    return tokens(comment)
+
+
+def letter_triples(comment: Column | str) -> Column:
+    """Every run of three characters, word boundaries included, which tells the language."""
+    return F.regexp_extract_all(_spaced(comment), F.lit("(?=(...))"), 1)
+
+
+def phrases(comment: Column | str) -> Column:
+    """The distinct runs of one to three words, which keep a negation with what it negates."""
+    runs = (rf" (?=((?:[^ ]+ ){{{length}}}))" for length in (1, 2, 3))
+    found = (F.regexp_extract_all(_spaced(comment), F.lit(run), 1) for run in runs)
+    return F.array_distinct(F.concat(*found))
+
+
+def _spaced(comment: Column | str) -> Column:
+    return F.concat(F.lit(" "), F.array_join(tokens(comment), " "), F.lit(" "))
+
+
+# A saved classifier refers to its features by name.
+BY_NAME = {"words": words, "letter_triples": letter_triples, "phrases": phrases}

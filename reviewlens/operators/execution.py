@@ -1,0 +1,47 @@
+"""Sizing, spreading and storing of intermediate results."""
+
+from pyspark.sql import DataFrame
+
+from reviewlens.sources import files
+from reviewlens.sources.formats import PARQUET
+
+# Stored bytes that are worth a task of their own when each row is expensive to process.
+_BYTES_WORTH_A_TASK = 64 * 1024
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate. It assumes that filters and groupings remove nothing."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Share a small input between the cores ahead of expensive per-row work.
+
+    An input large enough to give every core a file split of its own is not shuffled, and
+    neither is a stream, whose size is unknown.
+    """
+    if rows.isStreaming:
+        return rows
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    size = estimated_bytes(rows)
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    if tasks < 2 or size >= cores * spark._jconf.filesMaxPartitionBytes():
+        return rows
+    return rows.repartition(tasks)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, into the shared checkpoint folder, and read them from there.
+
+    This cuts the lineage, survives the loss of executors, and gives later steps a measured size
+    and column pruning. The files last until the application ends.
+    """
+    path = f"{files.scratch_folder(rows.sparkSession)}/rows"
+    PARQUET.write(rows, path)
+    return PARQUET.read(rows.sparkSession, rows.schema, path)

@@ -1,0 +1,115 @@
+"""The step that runs inside tasks: inferring the topic mixtures of one Arrow batch of texts.
+
+A *term table* has the columns ``term`` and ``is_common``, then one column per topic with the
+term's expected count in it. ``totals`` are those columns' sums over the whole vocabulary.
+"""
+
+import sys
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+# These functions travel with the task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+TERM_COLUMNS = ("term", "is_common")
+
+# A text is settled once its expected tokens per topic move by less than this on average.
+_TOLERANCE = 1e-3
+_MAX_UPDATES = 50
+
+
+class _Bags(NamedTuple):
+    """Texts as one entry per distinct term, the entries of each text next to each other."""
+
+    lengths: np.ndarray
+    counts: np.ndarray
+    affinity: np.ndarray
+
+    def only(self, texts: np.ndarray) -> "_Bags":
+        entries = np.repeat(texts, self.lengths)
+        return _Bags(self.lengths[texts], self.counts[entries], self.affinity.compress(entries, 1))
+
+    def assigned(self, gamma: np.ndarray) -> np.ndarray:
+        """Each entry's tokens shared out between the topics, given its text's topic weights."""
+        joint = np.repeat(_exp_digamma(gamma), self.lengths, axis=1)
+        joint *= self.affinity
+        joint *= self.counts / joint.sum(axis=0)
+        return joint
+
+    def per_text(self, values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(values, np.cumsum(self.lengths) - self.lengths, axis=1)
+
+
+def mixtures(
+    common: pa.Table, totals: np.ndarray, tokens: pa.Array, rare: pa.Array | None = None
+) -> pa.Array:
+    """Each text's topic probabilities; null for a text without any known term."""
+    known, _, bags = _to_bags(_term_table(common, rare), totals, tokens)
+    gamma = _infer(bags)
+    probabilities = (gamma / gamma.sum(axis=0)).T.ravel()
+    offsets = pa.array(np.r_[0, np.cumsum(known)] * len(totals), pa.int32())
+    return pa.ListArray.from_arrays(offsets, probabilities, mask=pa.array(~known))
+
+
+def expected_counts(
+    common: pa.Table, totals: np.ndarray, tokens: pa.Array, rare: pa.Array | None = None
+) -> pa.Table:
+    """A term table of how often each topic is expected to have produced the texts' terms."""
+    terms = _term_table(common, rare)
+    _, rows, bags = _to_bags(terms, totals, tokens)
+    used, slots = np.unique(rows, return_inverse=True)
+    counts = [np.bincount(slots, share).astype(float) for share in bags.assigned(_infer(bags))]
+    return pa.table(terms.select(TERM_COLUMNS).take(used).columns + counts, terms.column_names)
+
+
+def _term_table(common: pa.Table, rare: pa.Array | None) -> pa.Table:
+    if rare is None:
+        return common
+    attached = pa.Table.from_struct_array(rare.flatten())
+    return pa.concat_tables([common, attached], promote_options="permissive")
+
+
+def _to_bags(
+    terms: pa.Table, totals: np.ndarray, tokens: pa.Array
+) -> tuple[np.ndarray, np.ndarray, _Bags]:
+    """Which texts have a known term, each entry's row in ``terms``, and those texts' bags."""
+    rows = pc.index_in(tokens.flatten(), terms["term"]).fill_null(-1).to_numpy()
+    texts = np.repeat(np.arange(len(tokens)), tokens.value_lengths().to_numpy())
+    pairs, counts = np.unique((texts * len(terms) + rows)[rows >= 0], return_counts=True)
+    texts, rows = np.divmod(pairs, max(len(terms), 1))
+    lengths = np.bincount(texts, minlength=len(tokens))
+
+    used, slots = np.unique(rows, return_inverse=True)
+    weights = np.array([topic.to_numpy()[used] for topic in terms.columns[len(TERM_COLUMNS) :]])
+    affinity = (_exp_digamma(weights) / _exp_digamma(totals)[:, None]).take(slots, axis=1)
+    return lengths > 0, rows, _Bags(lengths[lengths > 0], counts.astype(float), affinity)
+
+
+def _infer(bags: _Bags) -> np.ndarray:
+    """Dirichlet parameters per topic and text. Each text stops on its own, whatever its batch."""
+    n_topics = len(bags.affinity)
+    gamma = np.ones((n_topics, len(bags.lengths)))
+    active = np.arange(len(bags.lengths))
+    for _ in range(_MAX_UPDATES):
+        if not active.size:
+            break
+        previous = gamma.take(active, axis=1)
+        updated = 1 / n_topics + bags.per_text(bags.assigned(previous))
+        gamma[:, active] = updated
+        moving = np.abs(updated - previous).mean(axis=0) > _TOLERANCE
+        if not moving.all():
+            active, bags = active[moving], bags.only(moving)
+    return gamma
+
+
+def _exp_digamma(x: np.ndarray) -> np.ndarray:
+    """exp(digamma(x)) to eight digits: four steps of the recurrence, then the asymptotic series."""
+    shifted = x + 4
+    inverse_square = 1 / (shifted * shifted)
+    series = inverse_square * (1 / 12 - inverse_square * (1 / 120 - inverse_square / 252))
+    steps = 1 / x + 1 / (x + 1) + 1 / (x + 2) + 1 / (x + 3)
+    return shifted * np.exp(-0.5 / shifted - series - steps)

@@ -1,0 +1,73 @@
+"""File listings and working folders, on any file system that Spark can reach."""
+
+import hashlib
+import tempfile
+import uuid
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+from reviewlens.session import is_single_process
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in absolute form, with its scheme."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, sorted; none if its folder is missing."""
+    file_system, location = _locate(spark, pattern)
+    return sorted(found.getPath().toString() for found in file_system.globStatus(location) or ())
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file unless it exists."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
+
+
+def change_stamp(spark: SparkSession, *paths: str) -> str:
+    """A short text that changes when files at the paths are added, removed or replaced."""
+    digest = hashlib.sha256()
+    for path in paths:
+        file_system, location = _locate(spark, path)
+        content = file_system.getContentSummary(location)
+        modified = file_system.getFileStatus(location).getModificationTime()
+        digest.update(f"{path} {content.getFileCount()} {content.getLength()} {modified}".encode())
+    return digest.hexdigest()[:16]
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
+
+    Only a single-process session may leave the setting out; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not is_single_process(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="reviewlens-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark).rstrip('/')}/reviewlens-{purpose}-{uuid.uuid4().hex}"
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """Create a new folder for intermediate results, which is removed when the application ends."""
+    path = new_folder(spark, "scratch")
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path

@@ -1,0 +1,38 @@
+"""Saved models. Each save gets a new folder, which becomes the current one once it is complete."""
+
+import uuid
+from typing import Protocol
+
+from pyspark.sql import functions as F
+
+from reviewlens.schemas import STRING, layout
+from reviewlens.sources.formats import JSON_LINES
+from reviewlens.sources.tables import Table
+from reviewlens.sources.warehouse import Warehouse
+
+
+class Model(Protocol):
+    """Anything that can write itself to a folder."""
+
+    def save(self, path: str) -> None:
+        """Write the model to a folder that does not exist yet."""
+
+
+def save_model(warehouse: Warehouse, name: str, model: Model) -> None:
+    """Save a model and make it the current one of its name."""
+    version = uuid.uuid4().hex
+    model.save(warehouse.path(f"models/{name}/{version}"))
+    one_row = warehouse.spark.range(1, numPartitions=1)
+    _current(warehouse, name).replace(one_row.select(F.lit(version).alias("version")))
+
+
+def model_path(warehouse: Warehouse, name: str) -> str | None:
+    """The folder of the current model of this name, if one has been saved."""
+    current = _current(warehouse, name)
+    if not current.exists():
+        return None
+    return warehouse.path(f"models/{name}/{current.read().first().version}")
+
+
+def _current(warehouse: Warehouse, name: str) -> Table:
+    return warehouse.table(f"models/{name}/current", layout(version=STRING), JSON_LINES)
