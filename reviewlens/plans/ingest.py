@@ -60,7 +60,8 @@ def bank_keyed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def append_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the fetched reviews to the JSON history, repeats included, and return the history."""
-    history = stored.history(Warehouse(spark, out_dir), data_dir)
+    warehouse = Warehouse(spark, out_dir)
+    history = stored.history(warehouse, data_dir)
     for load in pending_loads(warehouse, data_dir, history):
         load.add_to(history, load.reviews)
     return history.read()
