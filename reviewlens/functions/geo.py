@@ -47,21 +47,11 @@ def cartesian() -> dict[str, Column]:
 
 
 def cell(edge_m: Column | float) -> Column:
-    """Name of the cube with the given edge that holds the point ``x``, ``y``, ``z``."""
-    return F.concat_ws(",", *(F.floor(F.col(axis) / edge_m) for axis in AXES))
+    """The three indexes of the cube with the given edge that holds the point ``x, y, z``."""
+    return F.array(*(F.floor(F.col(axis) / edge_m) for axis in AXES))
 
 
-def cells_in_reach(reach_m: Column | float, edge_m: Column | float) -> Column:
-    """Names of the cubes that may hold a point within ``reach_m`` of ``x``, ``y``, ``z``."""
-    reach = reach_m + _SLACK_M
-    xs, ys, zs = (
-        F.sequence(F.floor((F.col(axis) - reach) / edge_m), F.floor((F.col(axis) + reach) / edge_m))
-        for axis in AXES
-    )
-
-    def extend(names: Column, indexes: Column) -> Column:
-        return F.flatten(
-            F.transform(names, lambda name: F.transform(indexes, lambda i: F.concat_ws(",", name, i)))
-        )
-
-    return extend(extend(xs, ys), zs)
+def indexes_in_reach(axis: str, reach_m: Column | float, edge_m: Column | float) -> Column:
+    """Along one axis, the indexes of the cubes that may hold a point within reach."""
+    position, reach = F.col(axis), reach_m + _SLACK_M
+    return F.sequence(F.floor((position - reach) / edge_m), F.floor((position + reach) / edge_m))

@@ -11,12 +11,17 @@ def surrogate_key(*columns: str) -> Column:
     return F.md5(F.concat_ws("-", *(or_empty(F.col(name).cast("string")) for name in columns)))
 
 
+def digest(text: Column | str) -> Column:
+    """32 bytes that stand in for a text wherever only its equality matters; null for null."""
+    return F.unhex(F.sha2(text, 256))
+
+
 def fingerprint(*columns: str) -> Column:
-    """32 bytes that stand in for the values wherever only their equality matters.
+    """One `digest` for several values.
 
     Each value is prefixed with its length, so null differs from ``''`` and no text can pose as
     a boundary between two columns.
     """
     texts = [F.col(name).cast("string") for name in columns]
     framed = [or_empty(F.concat(F.octet_length(text), F.lit(":"), text)) for text in texts]
-    return F.unhex(F.sha2(F.concat_ws("|", *framed), 256))
+    return digest(F.concat_ws("|", *framed))

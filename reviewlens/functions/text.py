@@ -8,8 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # White space: the Unicode separators and the control characters that act as spaces.
-SPACE = r"\p{Z}\t-\r\x1c-\x1f\x85"
-PUNCTUATION = rf"[^\p{{L}}\p{{N}}_{SPACE}]+"
+SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
+
+# With the inner brackets, the JVM decides on a letter after one test instead of one per member.
+_WORD = r"[\p{L}[\p{N}_]]+"
+_PUNCTUATION = rf"[^\p{{L}}[{SPACE}\p{{N}}_]]+"
 
 
 def or_empty(text: Column | str) -> Column:
@@ -34,13 +37,13 @@ def is_blank(text: Column | str) -> Column:
 
 def clean(text: Column | str) -> Column:
     """Keep only letters, numbers, underscores and white space, in lower case. Null stays null."""
-    return F.lower(F.regexp_replace(text, PUNCTUATION, ""))
+    return F.lower(F.regexp_replace(text, _PUNCTUATION, ""))
 
 
 def tokens(text: Column | str) -> Column:
     """The lower-case words of a text, in order. Punctuation vanishes: L'agence gives lagence."""
-    letters = F.regexp_replace(F.lower(or_empty(text)), PUNCTUATION, "")
-    return F.regexp_extract_all(letters, F.lit(f"[^{SPACE}]+"), 0)
+    letters = F.regexp_replace(F.lower(or_empty(text)), _PUNCTUATION, "")
+    return F.regexp_extract_all(letters, F.lit(_WORD), 0)
 
 
 def written_words(text: Column | str) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.operators import legacy
 from reviewlens.operators.indicators import add_up_by_bank, avg_rating, rating_totals
-from reviewlens.operators.staging import has_comment, review_key
+from reviewlens.operators.staging import REVIEW_IDENTITY, has_comment, without_text
 
 
 def unresolved_places(reviews: DataFrame, raw_branches: DataFrame, places: DataFrame) -> DataFrame:
@@ -27,7 +27,8 @@ def unresolved_places(reviews: DataFrame, raw_branches: DataFrame, places: DataF
 
 def dropped_in_staging(raw_reviews: DataFrame, branches: DataFrame) -> DataFrame:
     """Per bank, the raw rows that are repeats, uncommented or staged, and their mean ratings."""
-    reviews = raw_reviews.groupBy(review_key(), "banque_id", has_comment().alias("staged")).agg(
+    copies = without_text(raw_reviews.withColumn("staged", has_comment()))
+    reviews = copies.groupBy(*REVIEW_IDENTITY, "staged").agg(
         F.count("*").alias("n_copies"), F.min_by("note", "id").alias("note")
     )
     classes = {"uncommented": ~F.col("staged"), "staged": F.col("staged")}
@@ -52,7 +53,7 @@ def dropped_in_staging(raw_reviews: DataFrame, branches: DataFrame) -> DataFrame
 
 def copy_groups(raw_reviews: DataFrame) -> DataFrame:
     """One row per review that is stored more than once, and whether its rating changed."""
-    groups = raw_reviews.groupBy(review_key(), "banque_id").agg(
+    groups = without_text(raw_reviews).groupBy(*REVIEW_IDENTITY).agg(
         F.min("id").alias("first_id"),
         F.max("id").alias("last_id"),
         F.count("*").alias("n_copies"),

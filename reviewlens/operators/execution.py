@@ -7,6 +7,8 @@ from reviewlens.sources.formats import PARQUET
 
 # Stored bytes that are worth a task of their own when each row is expensive to process.
 _BYTES_WORTH_A_TASK = 64 * 1024
+# From this size on, an input has enough row groups to keep many cores busy as it is.
+_LARGE_INPUT_BYTES = 1024**3
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -20,18 +22,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share a small input between the cores ahead of expensive per-row work.
+    """Share an input of a few small files between the cores, ahead of expensive per-row work.
 
-    An input large enough to give every core a file split of its own is not shuffled, and
-    neither is a stream, whose size is unknown.
+    Any other input is left as it is, and so is a stream, whose size is unknown.
     """
     if rows.isStreaming:
         return rows
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
     size = estimated_bytes(rows)
-    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    if tasks < 2 or size >= cores * spark._jconf.filesMaxPartitionBytes():
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+    if size >= _LARGE_INPUT_BYTES or tasks < 2 * max(len(rows.inputFiles()), 1):
         return rows
     return rows.repartition(tasks)
 

@@ -60,7 +60,7 @@ def listing_groups(branches: DataFrame, radius_m: float = 50) -> DataFrame:
     A bank's places in one small cell are all linked, so they enter the graph as a single node.
     A node has a bounded number of neighbouring cells, however dense the area is.
     """
-    node = F.concat_ws(" ", geo.cell(block_edge_m(radius_m)), "layer")
+    node = F.concat(geo.cell(block_edge_m(radius_m)).cast("string"), "layer")
     positions = place_positions(branches).withColumn("layer", F.col("bank_name"))
     places = materialize(positions.withColumns(geo.cartesian()).withColumn("node", node))
     blocks = blocks_in_radius(places, radius_m, {"node": F.min})

@@ -4,20 +4,28 @@ Adaptive execution splits a skewed join only if both sides come straight from a
 that was just grouped by the join key does not, so hot keys are split explicitly.
 """
 
+import functools
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.operators.execution import fits_broadcast, materialize
 
+# Repetitive rows shrink to almost nothing in a file, so a stored lookup's rows are counted too.
+_MAX_BROADCAST_ROWS = 1_000_000
 # Any key outside the most frequent thousand holds under 0.1% of the rows.
 _KEYS_PROFILED = 1_000
 # Slices land on partitions by hash, so several small ones per partition even out better than one.
 _SLICES_PER_PARTITION = 8
 
 
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more frames that have the same columns."""
+    return functools.reduce(DataFrame.unionByName, frames)
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -34,17 +42,18 @@ def join_lookup(
     if how not in ("left", "inner"):
         raise ValueError(f"a lookup is a left or inner join, not {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
-    if not fits_broadcast(lookup):
-        # The estimate for a grouped or joined lookup is far too high; storing it tells its size.
-        lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
+    # The estimate for a grouped or joined lookup is far too high; storing it tells its size.
+    lookup = materialize(lookup)
+    if fits_broadcast(lookup) and lookup.count() <= _MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), keys, how)
 
     slices = _slices_per_key(rows if profile is None else profile, keys)
     # The salt derives from the row itself, so a task that runs again sends it to the same place.
     salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), slices))
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+    return salted.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
 def _slices_per_key(rows: DataFrame, keys: list[str]) -> Column:

@@ -12,14 +12,16 @@ from reviewlens.operators.joins import join_lookup
 from reviewlens.operators.staging import staged_reviews
 
 
-def place_keys(branches: DataFrame) -> DataFrame:
-    """Per ``banque_id``, one row of dimension keys for each fact row that its reviews get."""
+def review_fact(reviews: DataFrame, branches: DataFrame, sentiments: DataFrame) -> DataFrame:
+    """The legacy fact of staged reviews. Rows multiply only after the last shuffle."""
     namesakes = star.branch_dimension(branches).select("branch_name", "branch_id")
+    numbered = star.with_sentiment_id(reviews, sentiments)
+    listed = join_lookup(numbered, _listings(branches), "banque_id", profile=reviews)
+    copies = F.sequence(F.lit(1), F.coalesce("n_copies", F.lit(1)))
     return (
-        join_lookup(_listings(branches), namesakes, "branch_name")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "n_copies")))
-        .withColumns({"banque_id": F.col("place_id"), "bank_id": F.col("place_id")})
-        .select("banque_id", *star.PLACE_KEYS)
+        join_lookup(listed, namesakes, "branch_name")
+        .withColumn("copy", F.explode(copies))
+        .select(*star.FACT_COLUMNS)
     )
 
 
@@ -29,8 +31,8 @@ def rows_per_review(branches: DataFrame) -> DataFrame:
     namesakes = named.groupBy("branch_name").agg(F.count("*").alias("n_namesakes"))
     n_rows = F.sum(F.col("n_copies") * F.coalesce("n_namesakes", F.lit(1)))
     return (
-        join_lookup(_listings(branches), namesakes, "branch_name")
-        .groupBy(F.col("place_id").alias("banque_id"))
+        join_lookup(_listings(branches), namesakes, "branch_name", profile=branches)
+        .groupBy("banque_id")
         .agg(n_rows.alias("n_rows"))
     )
 
@@ -55,5 +57,9 @@ def _listings(branches: DataFrame) -> DataFrame:
     places = banks.join(locations, F.col("place_id") == F.col("location_id"), "left")
     n_copies = F.col("n_staged") * F.col("n_banks") * F.coalesce("n_locations", F.lit(1))
     return join_lookup(names, places, "place_id").select(
-        "place_id", "branch_name", "location_id", n_copies.alias("n_copies")
+        F.col("place_id").alias("banque_id"),
+        F.col("place_id").alias("bank_id"),
+        "branch_name",
+        "location_id",
+        n_copies.alias("n_copies"),
     )

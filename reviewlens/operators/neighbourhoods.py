@@ -7,7 +7,6 @@ only the blocks that the circle's edge cuts are opened. A site's work then grows
 root of its neighbours.
 """
 
-import functools
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions import geo
 from reviewlens.operators.execution import materialize, spread
-from reviewlens.operators.joins import join_lookup
+from reviewlens.operators.joins import join_lookup, stack
 
 SITE = ("layer", "latitude", "longitude")
 
@@ -26,6 +25,15 @@ _SPLIT = 4
 Summaries = Mapping[str, Callable[[str], Column]]
 
 
+def cells_in_reach(points: DataFrame, reach_m: Column, edge_m: Column | float) -> DataFrame:
+    """Repeat each point ``x, y, z`` for every ``cell`` that may hold a point within reach."""
+    for axis in geo.AXES:
+        indexes = geo.indexes_in_reach(axis, reach_m, edge_m)
+        points = points.withColumn(f"cell_{axis}", F.explode(indexes))
+    parts = [f"cell_{axis}" for axis in geo.AXES]
+    return points.withColumn("cell", F.array(*parts)).drop(*parts)
+
+
 def block_edge_m(radius_m: float) -> float:
     """Edge of the largest cells that are summarised. All sites in one are within the radius."""
     return 2 * radius_m / _SPLIT
@@ -46,8 +54,7 @@ def blocks_in_radius(
     nearest, farthest = _distances_to_box()
 
     edge = 2.0 * radius_m
-    probe = F.explode(geo.cells_in_reach(reach, edge)).alias("cell")
-    visits = spread(sites).select(*SITE, *geo.AXES, probe)
+    visits = cells_in_reach(spread(sites).select(*SITE, *geo.AXES), reach, edge)
     found = []
     while True:
         blocks, sites = _open_cells(sites, edge, summaries, sites_per_cell)
@@ -60,7 +67,7 @@ def blocks_in_radius(
         if visits.isEmpty():
             break
         edge /= _SPLIT
-    return functools.reduce(DataFrame.unionByName, found)
+    return stack(found)
 
 
 def _open_cells(

@@ -39,7 +39,7 @@ def unseen_places(hits: DataFrame, places: DataFrame) -> DataFrame:
     return first_sightings(sightings(hits)).drop(*HIT_ORDER).join(places, "id", "left_anti")
 
 
-def placeholder_places(reviews: DataFrame, places: DataFrame) -> DataFrame:
+def placeholders(reviews: DataFrame, places: DataFrame) -> DataFrame:
     """A stand-in row for each reviewed place that the place table lacks."""
     reviewed = reviews.select(F.col("banque_id").alias("id")).distinct()
     return reviewed.join(places, "id", "left_anti").withColumns(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reviewlens.functions import geo, text
 from reviewlens.operators.execution import spread
 from reviewlens.operators.joins import join_lookup
+from reviewlens.operators.neighbourhoods import cells_in_reach
 from reviewlens.operators.ordering import first_per_key
 
 # Cell edges are powers of this number, in metres, so 14 grids cover every radius on Earth.
@@ -44,12 +45,8 @@ def within_radius(queries: DataFrame, branches: DataFrame) -> DataFrame:
     edge = F.pow(F.lit(_GRID_STEP), F.ceil(F.log(_GRID_STEP, F.greatest(reach * 2, F.lit(1.0)))))
     circles = queries.where(geo.on_globe() & (F.col("radius_m") >= 0)).withColumn("edge", edge)
     edges = [row.edge for row in circles.select("edge").distinct().collect()]
-    probes = circles.withColumns(geo.cartesian()).select(
-        "query_id",
-        "radius_m",
-        F.struct("latitude", "longitude").alias("centre"),
-        "edge",
-        F.explode(geo.cells_in_reach(reach, F.col("edge"))).alias("cell"),
+    probes = cells_in_reach(circles.withColumns(geo.cartesian()), reach, F.col("edge")).select(
+        "query_id", "radius_m", F.struct("latitude", "longitude").alias("centre"), "edge", "cell"
     )
     places = (
         branches.where(F.isnotnull("place_id") & geo.on_globe())

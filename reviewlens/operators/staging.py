@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions import geo, text
-from reviewlens.functions.keys import fingerprint
-from reviewlens.operators.ordering import first_per_key
+from reviewlens.functions.keys import digest, fingerprint
 
 REVIEW_IDENTITY = ("date_review", "banque_id", "auteur", "commentaire")
 
@@ -24,20 +23,22 @@ def has_comment() -> Column:
     return F.isnotnull("commentaire") & (F.col("commentaire") != "")
 
 
+def without_text(reviews: DataFrame) -> DataFrame:
+    """Replace each comment by its SHA-256 digest, which is enough to recognise copies."""
+    return reviews.withColumn("commentaire", digest("commentaire"))
+
+
 def distinct_reviews(reviews: DataFrame, *columns: str) -> DataFrame:
     """The copy with the lowest id of each review, with the named columns or all of them.
 
-    Unless the comment is asked for, only a fingerprint of the text is shuffled.
+    Each task sends on one row per review. Unless the comment is asked for, that row holds only
+    its digest.
     """
     wanted = columns or reviews.columns
-    keys = REVIEW_IDENTITY
     if "commentaire" not in wanted:
-        reviews = reviews.withColumn("text_key", fingerprint("auteur", "commentaire"))
-        keys = ("text_key", "date_review", "banque_id")
-    if set(wanted) <= set(keys):
-        return reviews.select(*keys).distinct().select(*wanted)
-    needed = dict.fromkeys([*keys, "id", *wanted])
-    return first_per_key(reviews.select(*needed), keys, ["id"]).select(*wanted)
+        reviews = without_text(reviews)
+    firsts = [F.min_by(name, "id").alias(name) for name in wanted if name not in REVIEW_IDENTITY]
+    return reviews.groupBy(*REVIEW_IDENTITY).agg(F.count("*"), *firsts).select(*wanted)
 
 
 def merge_copies(reviews: DataFrame) -> DataFrame:

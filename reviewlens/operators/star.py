@@ -65,11 +65,8 @@ def place_keys(branches: DataFrame) -> DataFrame:
     )
 
 
-def review_fact(reviews: DataFrame, keys: DataFrame, sentiments: DataFrame) -> DataFrame:
-    """Give the staged reviews their place ``keys`` and their key in the sentiment dimension.
-
-    The three place dimensions are resolved per place beforehand, so reviews move at most once.
-    """
+def with_sentiment_id(reviews: DataFrame, sentiments: DataFrame) -> DataFrame:
+    """What the fact takes from staged reviews, with their key in the sentiment dimension."""
     narrow = reviews.select(
         F.col("id").alias("review_id"),
         "note",
@@ -77,8 +74,17 @@ def review_fact(reviews: DataFrame, keys: DataFrame, sentiments: DataFrame) -> D
         "banque_id",
         F.lower("sentiment").alias("sentiment_label"),
     )
-    labelled = join_lookup(narrow, sentiments, "sentiment_label").drop("sentiment_label")
-    return join_lookup(labelled, keys, "banque_id", profile=reviews).select(*FACT_COLUMNS)
+    return join_lookup(narrow, sentiments, "sentiment_label").drop("sentiment_label")
+
+
+def review_fact(reviews: DataFrame, branches: DataFrame, sentiments: DataFrame) -> DataFrame:
+    """Exactly one row per staged review, with its four dimension keys.
+
+    The three place dimensions are resolved per place beforehand, so reviews move at most once.
+    """
+    numbered = with_sentiment_id(reviews, sentiments)
+    placed = join_lookup(numbered, place_keys(branches), "banque_id", profile=reviews)
+    return placed.select(*FACT_COLUMNS)
 
 
 def with_topic_label(rows: DataFrame, topic_labels: DataFrame) -> DataFrame:

@@ -4,6 +4,6 @@ Each pass is one Spark job: tasks infer the topic mixtures of their texts, and a
 expected counts per term. The model is a table with a row per term. Its common terms are
 broadcast, and any others are joined to the texts that use them.
 
-Spark ML's LDA is not used because it needs the whole vocabulary in one matrix, numbers its topics
-differently when the partitioning changes, and takes several times as long on short texts.
+Spark ML's LDA is not used because it needs the whole vocabulary in one matrix, while reviews keep
+bringing new words, and because it numbers its topics differently when the partitioning changes.
 """

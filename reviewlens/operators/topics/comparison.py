@@ -9,29 +9,35 @@ from pyspark.sql import functions as F
 from reviewlens.functions import text
 from reviewlens.functions.labels import TOPIC_PREFIX
 from reviewlens.operators.classifier import held_out
+from reviewlens.operators.execution import materialize
 from reviewlens.operators.joins import join_lookup
-from reviewlens.operators.topics.fitting import Corpus, fit_topic_model
+from reviewlens.operators.topics.fitting import fit_topic_models
 from reviewlens.operators.topics.model import TopicModel
-from reviewlens.session import run_together
+from reviewlens.schemas import BIGINT, BOOLEAN, DOUBLE, INT, STRING, layout
+from reviewlens.session import local_rows, run_together
 
 TOPIC_COUNTS = (3, 4, 5, 6, 8)
 
 
-def perplexity(model: TopicModel, reviews: DataFrame) -> tuple[int, float | None]:
-    """The number of tokens predicted, and the model's perplexity on them; lower is better.
-
-    A review's mixture is inferred from every second token and must predict the others, so more
-    topics gain nothing by fitting the very words they are judged on. Unknown terms are skipped.
-    """
+def halved(reviews: DataFrame) -> DataFrame:
+    """Every second token of a comment as ``commentaire``, and the others as ``hidden``."""
     words = reviews.select(text.tokens("commentaire").alias("words"))
-    halves = words.select(
-        F.filter("words", lambda _, i: i % 2 == 0).alias("tokens"),
+    return words.select(
+        F.array_join(F.filter("words", lambda _, i: i % 2 == 0), " ").alias("commentaire"),
         F.filter("words", lambda _, i: i % 2 == 1).alias("hidden"),
     )
+
+
+def perplexity(model: TopicModel, halves: DataFrame) -> tuple[int, float | None]:
+    """The number of hidden tokens predicted, and the model's perplexity on them; lower is better.
+
+    A mixture is inferred from one half of a `halved` comment and must predict the other, so more
+    topics gain nothing by fitting the very words they are judged on. Unknown terms are skipped.
+    """
     hidden = model.with_mixture(halves).select("mixture", F.explode("hidden").alias("term"))
-    likelihood = sum(F.get("mixture", i) * F.get("weights", i) for i in range(len(model.totals)))
+    likelihood = sum(F.get("mixture", i) * F.get("weights", i) for i in range(len(model.topics)))
     known = join_lookup(hidden, model.term_probabilities(), "term", "inner")
-    return tuple(known.agg(F.count("*"), F.exp(-F.avg(F.log(likelihood)))).first())
+    return tuple(known.agg(F.count(likelihood), F.exp(-F.avg(F.log(likelihood)))).first())
 
 
 def compare_topic_counts(
@@ -41,35 +47,35 @@ def compare_topic_counts(
 
     The smallest model within ``tolerance`` of the best is recommended, as each topic needs a name.
     """
-    spark, sizes = reviews.sparkSession, sorted(candidates)
+    spark, sizes = reviews.sparkSession, sorted(set(candidates))
     unseen = held_out(reviews)
-    corpus = Corpus.of(reviews.where(~unseen))
-
-    def trial(n_topics: int) -> tuple[int, int, float | None]:
-        return n_topics, *perplexity(fit_topic_model(corpus, n_topics), reviews.where(unseen))
+    models = fit_topic_models(reviews.where(~unseen), sizes)
+    halves = materialize(halved(reviews.where(unseen)))
+    trials = run_together(spark, *(partial(perplexity, model, halves) for model in models))
 
-    trials = run_together(spark, *(partial(trial, size) for size in sizes))
-    measured = {size: value for size, _, value in trials if value is not None}
+    measured = {size: value for size, (_, value) in zip(sizes, trials) if value is not None}
     good_enough = min(measured.values(), default=0) * (1 + tolerance)
     chosen = next((size for size, value in measured.items() if value <= good_enough), None)
-    return spark.createDataFrame(
-        [(size, n_tokens, value, size == chosen) for size, n_tokens, value in trials],
-        "n_topics INT, n_test_tokens BIGINT, perplexity DOUBLE, recommended BOOLEAN",
+    return local_rows(
+        spark,
+        layout(n_topics=INT, n_test_tokens=BIGINT, perplexity=DOUBLE, recommended=BOOLEAN),
+        [(size, *trial, size == chosen) for size, trial in zip(sizes, trials)],
     )
 
 
 def match_stored_topics(reviews: DataFrame, model: TopicModel) -> DataFrame:
     """Count reviews per stored ``topic`` and new topic, and pair the two so that most agree."""
-    numbers = range(len(model.totals))
+    numbers = range(len(model.topics))
     names = [f"{TOPIC_PREFIX}{number}" for number in numbers]
     stored = reviews.where(F.col("topic").isin(names)).withColumnRenamed("topic", "stored_topic")
     cells = model.with_topic(stored).groupBy("stored_topic", "topic_id").count().collect()
     counts = {(name, number): n_reviews for name, number, n_reviews in cells}
     overlap = [[counts.get((name, number), 0) for number in numbers] for name in names]
     partners = best_pairing(overlap)
-    return reviews.sparkSession.createDataFrame(
+    return local_rows(
+        reviews.sparkSession,
+        layout(stored_topic=STRING, new_topic_id=INT, n_reviews=BIGINT, matched=BOOLEAN),
         [(names[i], j, overlap[i][j], partners[i] == j) for i in numbers for j in numbers],
-        "stored_topic STRING, new_topic_id INT, n_reviews BIGINT, matched BOOLEAN",
     )
 
 

@@ -5,7 +5,6 @@ can be repeated, or stopped and started again, without adding anything twice.
 """
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,7 +62,7 @@ def append_history(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     warehouse = Warehouse(spark, out_dir)
     history = stored.history(warehouse, data_dir)
     for load in pending_loads(warehouse, data_dir, history):
-        load.add_to(history, load.reviews)
+        history.append_once(load.reviews(), load.tag)
     return history.read()
 
 
@@ -88,22 +87,29 @@ def _load_weekly(
     load: Load, warehouse: Warehouse, registered: Table, history: Table, reviews: Table
 ) -> None:
     set_aside = warehouse.table("set_aside/loaded_responses")
-    new_places = partial(places.unseen_places, load.hits(), registered.read())
+    new_places = places.unseen_places(load.hits(), registered.read())
+    fetched, _, _ = run_together(
+        warehouse.spark,
+        lambda: fetching.with_ids(load.reviews(), next_id(reviews.read())),
+        lambda: set_aside.append_once(load.unusable_responses(), load.tag),
+        lambda: registered.append_once(new_places, load.tag),
+    )
     run_together(
         warehouse.spark,
-        partial(load.add_to, set_aside, load.unusable_responses),
-        partial(load.add_to, history, load.reviews),
-        partial(load.add_to, registered, new_places),
+        lambda: history.append_once(fetched, load.tag),
+        lambda: reviews.append_once(fetching.with_timestamp(fetched), load.tag),
     )
-    load.add_to(reviews, partial(_numbered, load.reviews(), reviews))
-    n_new = reviews.read([part for part in reviews.parts() if part.tag == load.tag]).count()
-    log.info("%s: %d new reviews, %d in total", load.tag, n_new, reviews.read().count())
+    log.info("%s: %d new reviews, %d in total", load.tag, fetched.count(), reviews.read().count())
 
 
 def _load_daily(load: Load, warehouse: Warehouse, registered: Table, reviews: Table) -> None:
     snapshot = warehouse.table("avis_snapshot", file_format=JSON_LINES).replace(load.reviews())
-    load.add_to(registered, partial(places.placeholder_places, snapshot, registered.read()))
-    load.add_to(reviews, partial(_numbered, snapshot, reviews))
+    numbered, _ = run_together(
+        warehouse.spark,
+        lambda: fetching.with_ids(snapshot, next_id(reviews.read())),
+        lambda: registered.append_once(places.placeholders(snapshot, registered.read()), load.tag),
+    )
+    reviews.append_once(fetching.with_timestamp(numbered), load.tag)
 
 
 def _load_by_bank(load: Load, warehouse: Warehouse, banks: Table, reviews: Table) -> None:
@@ -112,12 +118,8 @@ def _load_by_bank(load: Load, warehouse: Warehouse, banks: Table, reviews: Table
     export = warehouse.table("avis_par_banque_csv", file_format=CSV)
     run_together(
         warehouse.spark,
-        partial(load.add_to, export, partial(wide.select, *WIDE_REVIEWS.names)),
-        partial(load.add_to, banks, partial(places.unseen_banks, wide, banks.read())),
+        lambda: export.append_once(wide.select(*WIDE_REVIEWS.names), load.tag),
+        lambda: banks.append_once(places.unseen_banks(wide, banks.read()), load.tag),
     )
     dated = fetching.with_timestamp(wide, "review_date")
-    load.add_to(reviews, partial(places.with_bank_id, dated, banks.read()))
-
-
-def _numbered(fetched: DataFrame, reviews: Table) -> DataFrame:
-    return fetching.with_timestamp(fetching.with_ids(fetched, next_id(reviews.read())))
+    reviews.append_once(places.with_bank_id(dated, banks.read()), load.tag)

@@ -55,12 +55,12 @@ def dim_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the review fact: exactly one row per staged review, with its four dimension keys."""
-    return _fact(spark, data_dir, star.place_keys(inputs.staged_branches(spark, data_dir)))
+    return star.review_fact(*_fact_sources(spark, data_dir))
 
 
 def fact_reviews_literal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the legacy fact, which repeats a review for every branch of the same name."""
-    return _fact(spark, data_dir, legacy.place_keys(inputs.staged_branches(spark, data_dir)))
+    return legacy.review_fact(*_fact_sources(spark, data_dir))
 
 
 def review_mart(
@@ -113,12 +113,13 @@ def publish_star_schema(
         dim_location=star.location_dimension(places),
         dim_sentiment=star.sentiment_dimension(reviews),
     )
-    write(fact_reviews=star.review_fact(reviews, star.place_keys(places), models["dim_sentiment"]))
+    write(fact_reviews=star.review_fact(reviews, places, models["dim_sentiment"]))
     for name, rows in models.items():
         warehouse.publish(name, rows.schema)
     return models
 
 
-def _fact(spark: SparkSession, data_dir: str, place_keys: DataFrame) -> DataFrame:
+def _fact_sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Staged reviews and branches, and the sentiment dimension. Reviews are staged only once."""
     reviews = materialize(inputs.staged_reviews(spark, data_dir, *star.FACT_SOURCE))
-    return star.review_fact(reviews, place_keys, star.sentiment_dimension(reviews))
+    return reviews, inputs.staged_branches(spark, data_dir), star.sentiment_dimension(reviews)

@@ -8,6 +8,8 @@ branch, not a bank. Timestamps carry no zone and mean UTC.
 from pyspark.sql import types as T
 
 BIGINT = T.LongType()
+BINARY = T.BinaryType()
+BOOLEAN = T.BooleanType()
 DATE = T.DateType()
 DOUBLE = T.DoubleType()
 INT = T.IntegerType()

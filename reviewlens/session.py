@@ -1,11 +1,14 @@
 """The Spark session: recommended settings, and running independent steps side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # No result depends on these settings, so the jobs also run in a session built elsewhere.
 SETTINGS = {
@@ -35,6 +38,12 @@ def is_single_process(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def local_rows(spark: SparkSession, schema: StructType, rows: Iterable[Sequence] = ()) -> DataFrame:
+    """A few rows, or none, as a DataFrame whose size the optimizer knows."""
+    named = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps as concurrent Spark jobs and return their results in order.
 

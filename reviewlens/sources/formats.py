@@ -6,6 +6,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from reviewlens.session import local_rows
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -22,7 +24,7 @@ class FileFormat:
     def read(self, spark: SparkSession, schema: StructType | None, *paths: str) -> DataFrame:
         """Read files or folders; without a schema, that of the files is used."""
         if not paths:
-            return spark.createDataFrame([], schema).limit(0)
+            return local_rows(spark, schema)
         return spark.read.load(list(paths), self.source, schema, **self.options)
 
 

@@ -65,6 +65,11 @@ class Table:
         """Add rows, wholly or not at all, and return them as written."""
         return self._write(rows, "append", tag)
 
+    def append_once(self, rows: DataFrame, tag: str) -> None:
+        """Add rows, unless a write with this tag finished before a stop."""
+        if not self.has(tag):
+            self.append(rows, tag)
+
     def replace(self, rows: DataFrame, tag: str = UNTAGGED) -> DataFrame:
         """Swap in new rows, which may derive from the current ones, and return them as written."""
         return self._write(rows, "replace", tag)

@@ -32,8 +32,7 @@ def incremental_reviews(spark: SparkSession, data_dir: str, out_dir: str | None
 
     def write(batch: DataFrame, tag: str) -> None:
         lookups = materialize(responses.parse_lookups(batch))
-        if not set_aside.has(tag):
-            set_aside.append(responses.unusable(lookups), tag)
+        set_aside.append_once(responses.unusable(lookups), tag)
         reviews = fetching.with_timestamp(fetching.lookup_reviews(lookups))
         first_id = max(above_stored, next_id(appended.read()))
         appended.append(number_rows(reviews, ["detail_id", "review_pos"], "id", first_id), tag)
