@@ -1,11 +1,13 @@
 """Audits of what collection, staging and the branch list do to the figures."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewlens.functions import geo, text
 from reviewlens.operators import legacy
-from reviewlens.operators.indicators import add_up_by_bank, avg_rating, rating_totals
-from reviewlens.operators.staging import REVIEW_IDENTITY, has_comment, without_text
+from reviewlens.operators.indicators import add_up, add_up_by_bank, avg_rating, rating_totals
+from reviewlens.operators.joins import join_lookup
+from reviewlens.operators.staging import REVIEW_IDENTITY, has_comment, place_banks, without_text
 
 
 def unresolved_places(reviews: DataFrame, raw_branches: DataFrame, places: DataFrame) -> DataFrame:
@@ -109,6 +111,59 @@ def rating_gaps(reviews: DataFrame, published: DataFrame) -> DataFrame:
     )
 
 
+def hit_ownership(hits: DataFrame, branches: DataFrame) -> DataFrame:
+    """Per bank searched for, whose branches the hits are according to the staged branches."""
+    is_own = text.clean("bank") == F.col("bank_name")
+    classes = {"n_own": is_own, "n_other": ~is_own, "n_unlisted": F.isnull("bank_name")}
+    counts = {name: F.when(fits, F.col("n_hits")).otherwise(0) for name, fits in classes.items()}
+    per_place = (
+        hits.groupBy("bank", F.col("place_id").alias("banque_id"))
+        .agg(F.count("*").alias("n_hits"))
+        .join(place_banks(branches), "banque_id", "left")
+        .withColumns(counts)
+    )
+    totals = add_up(per_place.select("bank", "n_hits", *counts), "bank")
+    return totals.withColumn("own_share", F.try_divide("n_own", F.col("n_own") + F.col("n_other")))
+
+
+def name_variants(branches: DataFrame) -> DataFrame:
+    """The staged bank names that differ from a more common one only in accents or white space."""
+    squeezed = F.regexp_replace("bank_name", f"[{text.SPACE}]+", "")
+    spellings = Window.partitionBy(F.collate(squeezed, "UNICODE_CI_AI"))
+    usual = F.first("bank_name").over(spellings.orderBy(F.desc("n_places"), "bank_name"))
+    return (
+        place_banks(branches)
+        .groupBy("bank_name")
+        .agg(F.count("*").alias("n_places"))
+        .withColumn("usual_name", usual)
+        .where(F.col("bank_name") != F.col("usual_name"))
+    )
+
+
+def doubtful_positions(branches: DataFrame, odds: int = 3) -> DataFrame:
+    """The staged positions that are ``off_globe``, at the ``origin``, or probably ``mirrored``.
+
+    A latitude looks mirrored if the one-degree cell across the equator holds at least ``odds``
+    times as many positions as its own.
+    """
+    positions = branches.select("place_id", "latitude", "longitude").distinct()
+    located = positions.where(F.isnotnull("latitude") & F.isnotnull("longitude"))
+    north, latitude = F.col("latitude") >= 0, F.abs("latitude")
+    cell = F.when(geo.on_globe(), F.array(F.floor(latitude), F.floor("longitude")))
+    placed = located.withColumn("cell", cell)
+    sides = placed.groupBy("cell").agg(
+        F.count_if(north).alias("n_north"), F.count_if(~north).alias("n_south")
+    )
+    across = F.when(north, F.try_divide("n_south", "n_north"))
+    problem = (
+        F.when(~geo.on_globe(), "off_globe")
+        .when((latitude == 0) & (F.col("longitude") == 0), "origin")
+        .when(across.otherwise(F.try_divide("n_north", "n_south")) >= odds, "mirrored")
+    )
+    marked = join_lookup(placed, sides, "cell").select(*positions.columns, problem.alias("problem"))
+    return marked.where(F.isnotnull("problem"))
+
+
 def body_health(source: str, parsed: DataFrame) -> DataFrame:
     """Bodies and their elements per batch and status, for one source of parsed JSON."""
     n_elements = F.when(F.col("status") == "ok", F.size("elements")).otherwise(0)

@@ -42,7 +42,7 @@ def latest_lookups(lookups: DataFrame, per: Sequence[str] = ("batch_id", "place_
 
 
 def lookup_summaries(lookups: DataFrame) -> DataFrame:
-    """The `latest_lookups` per batch and place, with the number of reviews instead of their text."""
+    """The `latest_lookups` per batch and place, with their reviews counted instead of listed."""
     sized = lookups.withColumn("elements", F.zeroifnull(F.array_size("elements")))
     return latest_lookups(sized).withColumnRenamed("elements", "n_reviews")
 

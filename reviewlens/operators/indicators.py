@@ -155,6 +155,29 @@ def rolling_ratings(reviews: DataFrame) -> DataFrame:
     )
 
 
+def rating_shifts(reviews: DataFrame, since: Column, min_ratings: int = 5) -> DataFrame:
+    """Each place's mean rating from the day ``since`` on beside that before, if both have enough.
+
+    ``z_score`` is the difference in standard errors, null if all the place's ratings are equal.
+    """
+    is_recent, note = F.col("is_recent"), F.col("note")
+    before, recent = F.when(~is_recent, note), F.when(is_recent, note)
+    error = F.stddev(note) * F.sqrt(F.try_divide(F.count(note), F.count(before) * F.count(recent)))
+    return (
+        reviews.where(F.isnotnull("date_review"))
+        .withColumn("is_recent", F.to_date("date_review") >= since)
+        .groupBy("banque_id")
+        .agg(
+            F.count(before).alias("n_before"),
+            F.avg(before).alias("avg_before"),
+            F.count(recent).alias("n_recent"),
+            F.avg(recent).alias("avg_recent"),
+            F.try_divide(F.avg(recent) - F.avg(before), error).alias("z_score"),
+        )
+        .where(F.least("n_before", "n_recent") >= min_ratings)
+    )
+
+
 def best_and_worst_places(
     reviews: DataFrame, branches: DataFrame, count: int = 10, min_ratings: int = 5
 ) -> DataFrame:

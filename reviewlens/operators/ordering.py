@@ -29,9 +29,9 @@ def number_rows(
     return pinned.withColumn(name, F.get(F.expr(f"array({firsts})"), partition) + position)
 
 
-def next_id(stored: DataFrame) -> int:
-    """The highest ``id`` plus one, or 1 for an empty table."""
-    (highest,) = stored.agg(F.max("id")).first()
+def next_id(stored: DataFrame, column: str = "id") -> int:
+    """The highest id plus one, or 1 for an empty table."""
+    (highest,) = stored.agg(F.max(column)).first()
     return 1 if highest is None else highest + 1
 
 

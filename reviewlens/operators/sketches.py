@@ -45,7 +45,7 @@ def author_counts(reviews: DataFrame, branches: DataFrame) -> DataFrame:
 
 def fetch_delays(lookups: DataFrame) -> DataFrame:
     """Per batch, percentiles of the seconds between a review's publication and its fetch."""
-    fetches = lookups.select("batch_id", to_epoch_seconds("fetched_at").alias("fetched"), "elements")
+    fetches = lookups.withColumn("fetched", to_epoch_seconds("fetched_at"))
     times = fetches.withColumn("published", F.explode("elements.time"))
     delay = F.col("fetched") - F.col("published")
     estimates = F.percentile_approx(delay, [0.5, 0.9, 0.99], _RANK_ACCURACY)

@@ -12,6 +12,8 @@ from reviewlens.operators.staging import place_banks, staged_reviews
 
 # So many of the most frequent terms may be sent to every task. They cover nearly all tokens.
 COMMON_TERMS = 2**18
+# A term is weighed as if so many reviews with an ordinary rating held it too.
+_NEUTRAL_REVIEWS = 20
 
 
 def tokenized(reviews: DataFrame) -> DataFrame:
@@ -28,9 +30,9 @@ def dictionary(reviews: DataFrame) -> DataFrame:
     """Every term with its frequencies and an id from 0, the most frequent first."""
     documents = reviews.select(once(text.tokens("commentaire")).alias("tokens"))
     # A review's tokens are followed by its distinct tokens, so one grouping gives both counts.
-    uses = documents.select(
-        F.size("tokens").alias("n_tokens"), F.concat("tokens", F.array_distinct("tokens")).alias("all")
-    ).select("n_tokens", F.posexplode("all").alias("position", "term"))
+    both = F.concat("tokens", F.array_distinct("tokens"))
+    sized = documents.select(F.size("tokens").alias("n_tokens"), both.alias("terms"))
+    uses = sized.select("n_tokens", F.posexplode("terms").alias("position", "term"))
     counted = uses.groupBy("term").agg(
         F.count_if(F.col("position") < F.col("n_tokens")).alias("n_occurrences"),
         F.count_if(F.col("position") >= F.col("n_tokens")).alias("n_reviews"),
@@ -88,3 +90,27 @@ def complaint_terms(enriched: DataFrame, branches: DataFrame, count: int = 10) -
     )
     ranked = top_per_key(terms, ["bank_name"], [F.desc("ratio"), F.desc("n_low"), "term"], count)
     return ranked.select("bank_name", "rank", "term", "n_low", "n_high", "ratio")
+
+
+def missing_opinion_words(reviews: DataFrame, lexicon: DataFrame, count: int = 20) -> DataFrame:
+    """Per language of the lexicon, the terms outside it that go with the most unusual ratings.
+
+    ``lift`` is how far the mean rating of the reviews that hold a term lies from that of the
+    language, drawn towards zero for terms with few reviews.
+    """
+    rated = reviews.where(F.isnotnull("note")).withColumnRenamed("langue", "lang")
+    # No token is empty, so the empty term can stand for all reviews of a language.
+    held = F.array_append(F.array_distinct(text.tokens("commentaire")), "")
+    by_term = rated.withColumn("term", F.explode(held)).groupBy("lang", "term")
+    means = materialize(
+        by_term.agg(F.count("*").alias("n_reviews"), F.avg("note").alias("avg_rating"))
+    )
+    overall = means.where("term = ''").join(lexicon, "lang", "left_semi")
+    baselines = overall.select("lang", F.col("avg_rating").alias("baseline"))
+    missing = means.where("term <> ''").join(lexicon, ["lang", "term"], "left_anti")
+
+    trust = F.col("n_reviews") / (F.col("n_reviews") + _NEUTRAL_REVIEWS)
+    lift = (F.col("avg_rating") - F.col("baseline")) * trust
+    lifted = join_lookup(missing, baselines, "lang", "inner").withColumn("lift", lift)
+    ranked = top_per_key(lifted, ["lang"], [F.abs("lift").desc(), "term"], count)
+    return ranked.select("lang", "rank", "term", "n_reviews", "avg_rating", "lift")

@@ -32,7 +32,7 @@ def perplexity(model: TopicModel, halves: DataFrame) -> tuple[int, float | None]
     """The number of hidden tokens predicted, and the model's perplexity on them; lower is better.
 
     A mixture is inferred from one half of a `halved` comment and must predict the other, so more
-    topics gain nothing by fitting the very words they are judged on. Unknown terms are skipped.
+    topics gain nothing by fitting the very words they are tested on. Unknown terms are skipped.
     """
     hidden = model.with_mixture(halves).select("mixture", F.explode("hidden").alias("term"))
     likelihood = sum(F.get("mixture", i) * F.get("weights", i) for i in range(len(model.topics)))

@@ -65,6 +65,22 @@ def published_rating_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def search_hit_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count how often the search for a bank finds other banks' branches instead of its own."""
+    hits = inputs.hits(spark, data_dir)
+    return audits.hit_ownership(hits, inputs.staged_branches(spark, data_dir))
+
+
+def bank_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the spellings that split one bank into several rows of the indicators."""
+    return audits.name_variants(inputs.staged_branches(spark, data_dir))
+
+
+def doubtful_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the branch positions that are impossible, zero, or on the wrong side of the equator."""
+    return audits.doubtful_positions(inputs.staged_branches(spark, data_dir))
+
+
 def input_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count sound, empty, failed and damaged JSON bodies, so that silent losses show."""
     history = inputs.history(spark, data_dir).withColumn("batch_id", F.lit(None).cast("bigint"))

@@ -3,9 +3,11 @@
 from reviewlens.plans.inputs_sql import (
     BANKED_REVIEWS,
     DISTINCT_REVIEWS,
+    HITS,
     SAME_REVIEW,
+    SPACE,
     STAGED_BRANCHES,
-    STAGED_REVIEWS,
+    clean,
     with_bank,
     with_document,
 )
@@ -90,6 +92,40 @@ PUBLISHED_RATING_GAP = f"""
     WHERE is_rated GROUP BY place_id, rating, user_ratings_total
 """
 
+SEARCH_HIT_OWNERSHIP = f"""
+    SELECT bank, count(*) AS n_hits, count(*) FILTER (bank_name = {clean("bank")}) AS n_own,
+           count(bank_name) - n_own AS n_other, count(*) - count(bank_name) AS n_unlisted,
+           n_own / nullif(count(bank_name), 0) AS own_share
+    FROM {with_bank(f"(SELECT bank, place_id AS banque_id FROM {HITS})")} GROUP BY bank
+"""
+
+BANK_NAME_VARIANTS = f"""
+    SELECT bank_name, n_places, first(bank_name) OVER (
+               PARTITION BY strip_accents(regexp_replace(bank_name, '[{SPACE}]', '', 'g'))
+               ORDER BY n_places DESC, bank_name
+           ) AS usual_name
+    FROM (SELECT bank_name, count(*) AS n_places
+          FROM (SELECT min(bank_name) AS bank_name FROM {STAGED_BRANCHES} GROUP BY place_id)
+          GROUP BY bank_name)
+    QUALIFY bank_name <> usual_name
+"""
+
+DOUBTFUL_COORDINATES = f"""
+    WITH located AS (
+        SELECT DISTINCT place_id, latitude, longitude,
+               abs(latitude) <= 90 AND abs(longitude) <= 180 AS on_globe,
+               [floor(abs(latitude)), floor(longitude)] AS cell
+        FROM {STAGED_BRANCHES} WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+    )
+    SELECT place_id, latitude, longitude,
+           CASE WHEN NOT on_globe THEN 'off_globe'
+                WHEN latitude = 0 AND longitude = 0 THEN 'origin'
+                WHEN 4 * count(*) OVER (PARTITION BY on_globe, cell, latitude >= 0)
+                     <= count(*) OVER (PARTITION BY on_globe, cell) THEN 'mirrored'
+           END AS problem
+    FROM located QUALIFY problem IS NOT NULL
+"""
+
 INPUT_HEALTH_REPORT = " UNION ALL ".join(
     f"""
     SELECT '{source}' AS source, {batch} AS batch_id,

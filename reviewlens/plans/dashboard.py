@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewlens.operators import indicators
 from reviewlens.plans import inputs
@@ -10,6 +11,15 @@ from reviewlens.session import run_together
 from reviewlens.sources.inputs import read_input
 from reviewlens.sources.warehouse import Warehouse
 
+# The published indicator tables, each a function of the staged reviews and branches.
+INDICATORS = {
+    "avg_rating_by_bank": indicators.bank_ratings,
+    "satisfaction_trend": indicators.rating_trend,
+    "sentiment_distribution": indicators.sentiment_shares,
+    "review_volume": lambda reviews, _: indicators.volume(reviews),
+    "bank_months": indicators.bank_months,
+}
+
 
 def avg_rating_by_bank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each bank's review count and mean rating."""
@@ -47,6 +57,14 @@ def rolling_branch_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame
     return indicators.rolling_ratings(reviews)
 
 
+def recent_rating_shifts(spark: SparkSession, data_dir: str, days: int = 180) -> DataFrame:
+    """Show which branches are rated better or worse in the latest half year than before."""
+    enriched = read_input(spark, data_dir, "enriched_reviews")
+    since = enriched.select(F.date_sub(F.to_date(F.max("date_review")), days - 1)).scalar()
+    reviews = inputs.staged_reviews(spark, data_dir, "banque_id", "note", "date_review")
+    return indicators.rating_shifts(reviews, since)
+
+
 def branch_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each bank's ten best and ten worst branches among those with five or more ratings."""
     reviews = inputs.staged_reviews(spark, data_dir, "banque_id", "note")
@@ -70,12 +88,6 @@ def rating_sentiment_by_language(spark: SparkSession, data_dir: str) -> DataFram
 
 def publish_indicators(warehouse: Warehouse, reviews: DataFrame, branches: DataFrame) -> None:
     """Publish the four headline indicators and the monthly figures from the staging models."""
-    tables = {
-        "avg_rating_by_bank": indicators.bank_ratings(reviews, branches),
-        "satisfaction_trend": indicators.rating_trend(reviews, branches),
-        "sentiment_distribution": indicators.sentiment_shares(reviews, branches),
-        "review_volume": indicators.volume(reviews),
-        "bank_months": indicators.bank_months(reviews, branches),
-    }
+    tables = {name: indicator(reviews, branches) for name, indicator in INDICATORS.items()}
     steps = (partial(warehouse.replace, name, rows) for name, rows in tables.items())
     run_together(warehouse.spark, *steps)

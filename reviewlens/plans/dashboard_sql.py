@@ -67,6 +67,17 @@ ROLLING_BRANCH_SATISFACTION = f"""
     WINDOW recent AS (PARTITION BY banque_id ORDER BY review_day RANGE INTERVAL 89 DAYS PRECEDING)
 """
 
+RECENT_RATING_SHIFTS = f"""
+    SELECT banque_id, count(note) FILTER (age >= 180) AS n_before,
+           avg(note) FILTER (age >= 180) AS avg_before, count(note) FILTER (age < 180) AS n_recent,
+           avg(note) FILTER (age < 180) AS avg_recent,
+           (avg_recent - avg_before)
+               / nullif(stddev(note), 0) / sqrt(1 / n_before + 1 / n_recent) AS z_score
+    FROM (SELECT *, (SELECT max(date_review) FROM enriched_reviews)::DATE - date_review::DATE AS age
+          FROM {STAGED_REVIEWS} WHERE date_review IS NOT NULL)
+    GROUP BY banque_id HAVING n_before >= 5 AND n_recent >= 5
+"""
+
 BRANCH_RANKING = " UNION ALL ".join(
     f"""
     SELECT bank_name, '{side}' AS side, (row_number() OVER standing)::INT AS rank, banque_id,

@@ -35,7 +35,9 @@ def flatten_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetching.with_timestamp(fetching.fetched_reviews(hits, lookups))
 
 
-def read_review_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def read_review_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Read JSON history files, counting missing and damaged ones as empty."""
     history = inputs.history(spark, data_dir)
     _set_aside(responses.unusable(history), out_dir, "history_files")

@@ -56,12 +56,12 @@ READ_PLACE_RATINGS = f"""
         FROM {_records("ratings", 5)}
         WHERE place_id IS NOT NULL AND {_is_whole("fields[5]")}
           AND (fields[4] IS NULL OR regexp_full_match(fields[4], '[-+.0-9eE]+') AND stated NOTNULL)
-    ), judged AS (
+    ), marked AS (
         SELECT *, stated IS NOT NULL AND coalesce(votes, 0) > 0 AS is_rated FROM accepted
     )
     SELECT place_id, bank_name, address, if(is_rated, stated, NULL) AS rating,
            votes AS user_ratings_total, is_rated
-    FROM judged QUALIFY record_id = max(record_id) OVER (PARTITION BY place_id)
+    FROM marked QUALIFY record_id = max(record_id) OVER (PARTITION BY place_id)
 """
 
 READ_REVIEW_CSV = f"""

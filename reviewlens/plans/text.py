@@ -48,3 +48,9 @@ def complaint_terms_by_bank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ten words that most set each bank's bad reviews apart from its good ones."""
     enriched = read_input(spark, data_dir, "enriched_reviews")
     return terms.complaint_terms(enriched, inputs.staged_branches(spark, data_dir))
+
+
+def lexicon_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest twenty opinion words per language that the sentiment lexicon lacks."""
+    reviews = inputs.staged_reviews(spark, data_dir, "langue", "note", "commentaire")
+    return terms.missing_opinion_words(reviews, read_input(spark, data_dir, "lexicon"))

@@ -1,6 +1,12 @@
 """The results of the text jobs in DuckDB SQL."""
 
-from reviewlens.plans.inputs_sql import BANKED_REVIEWS, DISTINCT_REVIEWS, SPACE, tokens
+from reviewlens.plans.inputs_sql import (
+    BANKED_REVIEWS,
+    DISTINCT_REVIEWS,
+    SPACE,
+    STAGED_REVIEWS,
+    tokens,
+)
 
 
 def with_sentiment(reviews: str, language: str = "'en'") -> str:
@@ -48,6 +54,7 @@ def with_sentiment(reviews: str, language: str = "'en'") -> str:
     )"""
 
 
+_EDGE_SPACE = f"^[{SPACE}]+|[{SPACE}]+$"
 _TOKENS = tokens("commentaire")
 _WITH_LEXICON_LANG = """(
     SELECT id, commentaire, if(langue IN (SELECT lang FROM lexicon), langue, 'en') AS lexicon_lang
@@ -55,8 +62,7 @@ _WITH_LEXICON_LANG = """(
 )"""
 
 TOKENIZE_REVIEWS = f"""
-    SELECT id,
-           regexp_replace(coalesce(commentaire, ''), '^[{SPACE}]+|[{SPACE}]+$', '', 'g') AS stripped,
+    SELECT id, regexp_replace(coalesce(commentaire, ''), '{_EDGE_SPACE}', '', 'g') AS stripped,
            stripped = '' AS is_blank, {_TOKENS} AS tokens
     FROM reviews
 """
@@ -95,3 +101,17 @@ COMPLAINT_TERMS_BY_BANK = f"""
     WINDOW standing AS (PARTITION BY bank_name ORDER BY ratio DESC, n_low DESC, term)
     QUALIFY rank <= 10
 """
+
+LEXICON_CANDIDATES = f"""
+    WITH rated AS (
+        SELECT langue AS lang, note, commentaire, avg(note) OVER (PARTITION BY langue) AS baseline
+        FROM {STAGED_REVIEWS} WHERE note IS NOT NULL AND langue IN (SELECT lang FROM lexicon)
+    )
+    SELECT lang, (row_number() OVER standing)::INT AS rank, term, n_reviews, avg_rating, lift
+    FROM (SELECT lang, term, count(*) AS n_reviews, avg(note) AS avg_rating,
+                 (avg_rating - baseline) * (n_reviews / (n_reviews + 20)) AS lift
+          FROM (SELECT *, unnest(list_distinct({_TOKENS})) AS term FROM rated)
+          ANTI JOIN lexicon USING (lang, term) GROUP BY lang, term, baseline)
+    WINDOW standing AS (PARTITION BY lang ORDER BY abs(lift) DESC, term)
+    QUALIFY rank <= 20
+"""

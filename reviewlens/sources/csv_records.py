@@ -7,7 +7,7 @@ records but headers, with a ``rejection`` that is null for the accepted ones.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType
 
 from reviewlens.functions.dates import from_epoch_seconds
 from reviewlens.functions.evaluation import once
@@ -23,6 +23,7 @@ RATINGS = layout(
 WIDE_REVIEWS = layout(
     bank=STRING, branch=STRING, address=STRING, review=STRING, rating=INT, review_date=TIMESTAMP
 )
+LAYOUTS = {"directory": DIRECTORY, "ratings": RATINGS, "reviews": WIDE_REVIEWS}
 
 # Possessive quantifiers keep matching linear, and off the stack, for fields of any length.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
@@ -32,19 +33,19 @@ _DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\
 
 def parse_directory(records: DataFrame) -> DataFrame:
     """The records of branch directory files."""
-    return _parse(records, "directory", DIRECTORY)
+    return _parse(records, "directory")
 
 
 def parse_ratings(records: DataFrame) -> DataFrame:
     """The records of published rating files; those without a place id are rejected too."""
     no_place = F.when(F.isnull("place_id"), "missing place_id")
-    parsed = _parse(records, "ratings", RATINGS)
+    parsed = _parse(records, "ratings")
     return parsed.withColumn("rejection", F.coalesce("rejection", no_place))
 
 
 def parse_wide_reviews(records: DataFrame) -> DataFrame:
     """The records of wide review files, whose dates are written as epoch seconds."""
-    return _parse(records, "reviews", WIDE_REVIEWS)
+    return _parse(records, "reviews")
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -59,7 +60,8 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return unsound.select("record_id", "file_name", "record_no", "raw_text", "rejection")
 
 
-def _parse(records: DataFrame, layout_name: str, schema: StructType) -> DataFrame:
+def _parse(records: DataFrame, layout_name: str) -> DataFrame:
+    schema = LAYOUTS[layout_name]
     as_text = ", ".join(f"{name} STRING" for name in schema.names)
     options = {option: str(value) for option, value in CSV_DIALECT.items()}
     texts = {name: F.col("fields")[name] for name in schema.names}

@@ -1,6 +1,5 @@
 """File listings and working folders, on any file system that Spark can reach."""
 
-import hashlib
 import tempfile
 import uuid
 
@@ -27,21 +26,13 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or ())
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file unless it exists."""
+def change_stamp(spark: SparkSession, path: str) -> str:
+    """A text that changes when a file is rewritten, or a folder's files change in count or size."""
     file_system, location = _locate(spark, path)
-    file_system.createNewFile(location)
-
-
-def change_stamp(spark: SparkSession, *paths: str) -> str:
-    """A short text that changes when files at the paths are added, removed or replaced."""
-    digest = hashlib.sha256()
-    for path in paths:
-        file_system, location = _locate(spark, path)
-        content = file_system.getContentSummary(location)
-        modified = file_system.getFileStatus(location).getModificationTime()
-        digest.update(f"{path} {content.getFileCount()} {content.getLength()} {modified}".encode())
-    return digest.hexdigest()[:16]
+    content, status = file_system.getContentSummary(location), file_system.getFileStatus(location)
+    # Object stores make up the modification time of a folder.
+    modified = status.getModificationTime() if status.isFile() else None
+    return f"{path} {content.getFileCount()} {content.getLength()} {modified}"
 
 
 def shared_folder(spark: SparkSession) -> str:

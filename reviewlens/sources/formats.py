@@ -4,9 +4,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reviewlens.session import local_rows
+from reviewlens.sources import files
 
 
 @dataclass(frozen=True)
@@ -48,11 +50,21 @@ QUOTED_CSV = FileFormat(
 )
 
 
-def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """The ``first_field`` and exact text, ``line``, of each data record of CSV with several columns.
+def read_csv_records(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
+    """The ``file_name``, ``first_field`` and exact text, ``line``, of each record of CSV files.
 
     A record may span lines, so it takes the CSV parser to find its end. Asked for fewer fields than
-    there are, the parser hands over each record's raw text.
+    there are, the parser hands over the record's raw text. A lone field is only unquoted.
     """
     reader = spark.read.options(**_CSV_FILES, columnNameOfCorruptRecord="line")
-    return reader.schema("first_field STRING, line STRING").csv(path)
+    return reader.csv(path, "first_field STRING, line STRING", header=header).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        "first_field",
+        F.coalesce("line", "first_field", F.lit("")).alias("line"),
+    )
+
+
+def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name`` and text, ``body``, of each file; a missing location has none."""
+    texts = spark.read.text(files.matching(spark, path), wholetext=True)
+    return texts.select("_metadata.file_path", "value").toDF("file_name", "body")

@@ -12,14 +12,13 @@ Nothing is salvaged from a malformed body. ``body`` is kept only where the statu
 first three, so that those rows can be set aside without carrying every sound body along.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType
+from pyspark.sql.types import ArrayType, DataType
 
 from reviewlens.functions.evaluation import once
 from reviewlens.operators.execution import spread
-from reviewlens.schemas import BIGINT, INT, STRING, layout
-from reviewlens.sources import files
+from reviewlens.schemas import BIGINT, BOOLEAN, INT, STRING, layout
 
 HIT = layout(place_id=STRING, name=STRING, formatted_address=STRING)
 REVIEW = layout(author_name=STRING, rating=INT, text=STRING, time=BIGINT)
@@ -71,23 +70,12 @@ def unusable(parsed: DataFrame) -> DataFrame:
     return parsed.where(~is_usable()).drop("name", "address", "elements")
 
 
-def read_history_folder(spark: SparkSession, path: str) -> DataFrame:
-    """History files on disk as rows for `parse_history`; a missing location has none."""
-    if files.matching(spark, path):
-        texts = spark.read.text(path, wholetext=True).select("_metadata.file_path", "value")
-    else:
-        texts = spark.createDataFrame([], layout(file_path=STRING, value=STRING))
-    return texts.select(
-        F.xxhash64("file_path").alias("file_id"), "file_path", F.col("value").alias("body")
-    )
-
-
 def _parsed(rows: DataFrame, shape: DataType) -> DataFrame:
     # from_json stops after the first value and would accept trailing text. Inside an envelope,
     # anything but exactly one complete value breaks the envelope or lengthens its array.
     envelope = F.from_json(
         F.concat(F.lit('{"values":['), "body", F.lit('],"closed":true}')),
-        layout(values=ArrayType(shape), closed=BooleanType(), damage=STRING),
+        layout(values=ArrayType(shape), closed=BOOLEAN, damage=STRING),
         _STRICT_JSON,
     )
     intact = (

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from reviewlens.sources import files
 from reviewlens.sources.formats import PARQUET, FileFormat
 
-_MARKER = re.compile(r"(?P<path>.*/(?P<number>\d+)-(?P<mode>replace|append)-(?P<tag>\w+)-\w+)/[^/]+")
+_MARKER = re.compile(r"(?P<path>.*/(?P<number>\d+)-(?P<mode>\w+)-(?P<tag>\w+)-\w+)/_SUCCESS")
 UNTAGGED = "run"
 
 

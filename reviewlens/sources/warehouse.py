@@ -46,12 +46,14 @@ class Warehouse:
         """The name under which SQL readers find a published table or view."""
         return f"{_identifier(self.database)}.{_identifier(name)}"
 
-    def publish(self, name: str, schema: StructType) -> None:
-        """Point the catalog table of this name at the table's last replacement.
+    def publish(self, name: str, schema: StructType | None = None) -> None:
+        """Point the catalog table of this name at the table's last replacement, without appends.
 
         While the columns stay the same only the location changes, so views on it keep working.
+        A known ``schema`` saves reading it from the files.
         """
-        (part,) = self.table(name).parts()
+        table = self.table(name)
+        schema, part = schema or table.read().schema, table.parts()[0]
         catalog, sql_name = self.spark.catalog, self.sql_name(name)
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {_identifier(self.database)} "

@@ -15,7 +15,7 @@ _MAX_APPENDED_SHARE = 0.5
 
 @dataclass(frozen=True)
 class MergedTable:
-    """A table with one row per key, where ``combine`` reduces a key's rows to one of the same layout.
+    """A table with one row per key; ``combine`` reduces a key's rows to one of the same layout.
 
     ``combine`` must give the same result in any order and grouping, as a sum or a minimum does.
     A batch is then simply reduced and appended, and readers combine the parts. Rewriting only

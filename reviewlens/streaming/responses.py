@@ -22,8 +22,10 @@ _PLACE_IN_BATCH = layout(batch_id=BIGINT, place_id=STRING)
 _RETRY_LIST = layout(_PLACE_IN_BATCH, n_hits=BIGINT, n_failed=BIGINT)
 
 
-def incremental_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append the reviews of each new lookup once, with ids above all others; return all appended."""
+def incremental_reviews(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Append the reviews of each new lookup once, with new ids, and return all appended."""
     warehouse = Warehouse(spark, out_dir)
     schema = layout(layout(detail_id=BIGINT, review_pos=INT), REVIEWS)
     appended = warehouse.table("streamed/avis", schema)

@@ -6,21 +6,20 @@ depend on how the files are split, ordered, or spread over runs.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from reviewlens.operators import indicators, sentiment, staging, star
 from reviewlens.operators.execution import materialize, spread
 from reviewlens.operators.joins import join_lookup
 from reviewlens.operators.ordering import first_per_key
 from reviewlens.plans import inputs
-from reviewlens.schemas import BIGINT, DATE, DOUBLE, INT, REVIEWS, STRING, TIMESTAMP, layout
+from reviewlens.schemas import BIGINT, BINARY, DATE, DOUBLE, INT, REVIEWS, STRING, TIMESTAMP, layout
 from reviewlens.sources.inputs import read_input, stream_input
 from reviewlens.sources.warehouse import Warehouse
 from reviewlens.streaming.merging import MergedTable
 from reviewlens.streaming.runner import catch_up
 
 _SCORED = layout(id=BIGINT, banque_id=STRING, date_review=TIMESTAMP, score=DOUBLE, sentiment=STRING)
-_KEYED = layout(review_key=BinaryType(), id=BIGINT, note=INT, date_review=TIMESTAMP)
+_KEYED = layout(review_key=BINARY, id=BIGINT, note=INT, date_review=TIMESTAMP)
 _FACT = layout(_KEYED, bank_id=STRING, branch_id=STRING, location_id=STRING, sentiment=STRING)
 _COUNTED = layout(_KEYED, bank_name=STRING, sentiment=STRING)
 _TOTALS = ("n_reviews", "n_rated", "stars", "n_positive", "n_neutral", "n_negative")
@@ -86,7 +85,8 @@ def stream_bank_indicators(
     banks = staging.place_banks(inputs.staged_branches(spark, data_dir))
 
     def write(batch: DataFrame, tag: str) -> None:
-        arrived = materialize(_first_copies(join_lookup(batch, banks, "banque_id").drop("banque_id")))
+        banked = join_lookup(batch, banks, "banque_id").drop("banque_id")
+        arrived = materialize(_first_copies(banked))
         if not figures.has(tag):
             before = counted.read_keys(arrived.select("review_key"))
             after = _first_copies(before.unionByName(arrived))
@@ -113,5 +113,6 @@ def _updated_figures(figures: DataFrame, removed: DataFrame, added: DataFrame) -
     changes = indicators.monthly_totals(added, "bank_name").unionByName(
         indicators.monthly_totals(removed, "bank_name").withColumns(negated)
     )
-    totals = indicators.add_up(figures.drop("avg_rating").unionByName(changes), "bank_name", "period")
+    entries = figures.drop("avg_rating").unionByName(changes)
+    totals = indicators.add_up(entries, "bank_name", "period")
     return totals.where(F.col("n_reviews") > 0).select("*", indicators.avg_rating())
