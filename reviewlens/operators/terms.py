@@ -30,9 +30,8 @@ def dictionary(reviews: DataFrame) -> DataFrame:
     """Every term with its frequencies and an id from 0, the most frequent first."""
     documents = reviews.select(once(text.tokens("commentaire")).alias("tokens"))
     # A review's tokens are followed by its distinct tokens, so one grouping gives both counts.
-    both = F.concat("tokens", F.array_distinct("tokens"))
-    sized = documents.select(F.size("tokens").alias("n_tokens"), both.alias("terms"))
-    uses = sized.select("n_tokens", F.posexplode("terms").alias("position", "term"))
+    each = F.posexplode(F.concat("tokens", F.array_distinct("tokens"))).alias("position", "term")
+    uses = documents.withColumn("n_tokens", F.size("tokens")).select("n_tokens", each)
     counted = uses.groupBy("term").agg(
         F.count_if(F.col("position") < F.col("n_tokens")).alias("n_occurrences"),
         F.count_if(F.col("position") >= F.col("n_tokens")).alias("n_reviews"),

@@ -11,7 +11,7 @@ from reviewlens.operators.joins import join_lookup
 from reviewlens.operators.ordering import next_id, number_rows
 from reviewlens.schemas import BIGINT, INPUTS
 from reviewlens.sources.database import Database
-from reviewlens.sources.formats import CSV, read_csv_records, read_whole_files
+from reviewlens.sources.formats import FOREIGN_CSV, read_csv_records, read_whole_files
 from reviewlens.sources.inputs import input_path, read_optional_input
 
 
@@ -26,8 +26,7 @@ def import_database_table(
 
 def import_csv_table(spark: SparkSession, data_dir: str, name: str, path: str) -> None:
     """Make the input table ``name`` from CSV files with its header; any bad record is an error."""
-    reader = spark.read.options(**CSV.options, enforceSchema=False, mode="FAILFAST")
-    reader = reader.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+    reader = spark.read.options(**FOREIGN_CSV.options, enforceSchema=False, mode="FAILFAST")
     _write(reader.csv(path, INPUTS[name]), data_dir, name)
 
 
@@ -41,7 +40,7 @@ def land_csv_files(spark: SparkSession, data_dir: str, layout: str, path: str) -
     """Add the unparsed records of CSV files to ``csv_records``, except of files landed before."""
     landed = read_optional_input(spark, data_dir, "csv_records")
     # One task reads each file from start to end, so these numbers follow the order of its records.
-    records = read_csv_records(spark, path, header=False)
+    records = read_csv_records(spark, path, FOREIGN_CSV, header=False)
     records = materialize(records.withColumn("position", F.monotonically_increasing_id()))
     new_files = (
         records.groupBy("file_name")

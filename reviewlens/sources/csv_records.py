@@ -63,7 +63,7 @@ def rejected(parsed: DataFrame) -> DataFrame:
 def _parse(records: DataFrame, layout_name: str) -> DataFrame:
     schema = LAYOUTS[layout_name]
     as_text = ", ".join(f"{name} STRING" for name in schema.names)
-    options = {option: str(value) for option, value in CSV_DIALECT.items()}
+    options = {option: str(value) for option, value in CSV_DIALECT.items()} | {"lineSep": "\n"}
     texts = {name: F.col("fields")[name] for name in schema.names}
     values = {field.name: _typed(texts[field.name], field.dataType) for field in schema}
 

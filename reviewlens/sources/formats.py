@@ -30,33 +30,32 @@ class FileFormat:
         return spark.read.load(list(paths), self.source, schema, **self.options)
 
 
-# Spark's defaults would trim values, escape quotes with a backslash and cut times to milliseconds.
+# Spark's defaults would trim values and escape quotes with a backslash.
 CSV_DIALECT = {
     "encoding": "UTF-8",
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "lineSep": "\n",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 # A CSV file with line breaks inside fields cannot be split between tasks, so files are kept short.
 _CSV_FILES = {**CSV_DIALECT, "header": True, "multiLine": True, "maxRecordsPerFile": 1_000_000}
+_TIME = "yyyy-MM-dd HH:mm:ss"
 
 PARQUET = FileFormat("parquet")
 JSON_LINES = FileFormat("json")
-CSV = FileFormat("csv", _CSV_FILES)
-QUOTED_CSV = FileFormat(
-    "csv", {**_CSV_FILES, "quoteAll": True, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
-)
+CSV = FileFormat("csv", {**_CSV_FILES, "lineSep": "\n", "timestampNTZFormat": f"{_TIME}.SSSSSS"})
+QUOTED_CSV = FileFormat("csv", {**CSV.options, "quoteAll": True, "timestampNTZFormat": _TIME})
+# For reading only: other tools' files, with any line ends and optional fractions of a second.
+FOREIGN_CSV = FileFormat("csv", {**_CSV_FILES, "timestampNTZFormat": f"{_TIME}[.SSSSSS]"})
 
 
-def read_csv_records(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
+def read_csv_records(spark: SparkSession, path: str, csv: FileFormat, header: bool) -> DataFrame:
     """The ``file_name``, ``first_field`` and exact text, ``line``, of each record of CSV files.
 
     A record may span lines, so it takes the CSV parser to find its end. Asked for fewer fields than
     there are, the parser hands over the record's raw text. A lone field is only unquoted.
     """
-    reader = spark.read.options(**_CSV_FILES, columnNameOfCorruptRecord="line")
+    reader = spark.read.options(**csv.options, columnNameOfCorruptRecord="line")
     return reader.csv(path, "first_field STRING, line STRING", header=header).select(
         F.col("_metadata.file_path").alias("file_name"),
         "first_field",
