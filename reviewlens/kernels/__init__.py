@@ -1,6 +1,6 @@
-"""The arithmetic of the learned models, on one Arrow batch of lower-cased texts inside a task.
+"""Steps that run on Arrow batches inside a task. Those on texts expect them in lower case.
 
-Spark partitions the texts and adds up what the batches return; see `reviewlens.operators`.
+Spark partitions the rows and combines what the tasks return; see `reviewlens.operators`.
 """
 
 import sys

@@ -1,0 +1,23 @@
+"""Joining up the links that one task holds."""
+
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+
+
+def lowest_connected(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each ``node`` of the links from ``a`` to ``b``, with the ``lowest`` one connected to it."""
+    parents: dict[str, str] = {}
+
+    def root(node: str) -> str:
+        while parents.setdefault(node, node) != node:
+            parents[node] = parents[parents[node]]
+            node = parents[node]
+        return node
+
+    for batch in batches:
+        for ends in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+            lower, higher = sorted(map(root, ends))
+            parents[higher] = lower
+    if parents:
+        yield pa.record_batch({"node": list(parents), "lowest": [root(node) for node in parents]})

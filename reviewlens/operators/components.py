@@ -3,39 +3,49 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.kernels.links import lowest_connected
 from reviewlens.operators.execution import materialize
+from reviewlens.operators.joins import join_lookup
+
+_HASH_DIGITS = 32
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each ``node`` that has a link to another one a ``component``, one of its members.
 
-    ``links`` has the columns ``a`` and ``b``, in either direction. Each step merges every node
-    into the neighbour that comes first in a new pseudo-random order. The graph shrinks by a
-    steady factor, so even a long chain takes a logarithmic number of steps.
+    ``links`` has the text columns ``a`` and ``b``, in either direction. Each step puts the nodes
+    in a new pseudo-random order, and merges every node into the first one that some task can
+    connect it to. That shrinks the graph by a steady factor at least, so even a long chain takes
+    a logarithmic number of steps, and far fewer if linked nodes have similar names.
     """
     merges = []
-    links = materialize(_simplified(links))
+    links = _stored(links)
     while not links.isEmpty():
-        merge = _first_neighbours(links, seed=len(merges))
+        merge = materialize(_first_connected(links, seed=len(merges)))
         merges.append(merge)
         for end in ("a", "b"):
-            merged = links.join(merge.withColumnRenamed("node", end), end)
+            merged = join_lookup(links, merge.withColumnRenamed("node", end), end)
             links = merged.drop(end).withColumnRenamed("component", end)
-        links = materialize(_simplified(links))
+        links = _stored(links)
 
-    components = links.toDF("node", "component")
+    components = merges.pop() if merges else links.toDF("node", "component")
     for merge in reversed(merges):
-        followed = merge.join(components.toDF("component", "final"), "component", "left")
+        followed = join_lookup(merge, components.toDF("component", "final"), "component")
         components = followed.select("node", F.coalesce("final", "component").alias("component"))
     return components
 
 
-def _simplified(links: DataFrame) -> DataFrame:
+def _stored(links: DataFrame) -> DataFrame:
+    """Each link between different nodes once, sorted so that a task reads neighbouring ones."""
     proper = links.where(F.col("a") != F.col("b"))
-    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    ordered = proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return materialize(ordered.distinct().repartitionByRange("a", "b"))
 
 
-def _first_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    a, b = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in "ab")
-    ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("first"))
-    return ends.groupBy("node").agg(F.min("first")["node"].alias("component"))
+def _first_connected(links: DataFrame, seed: int) -> DataFrame:
+    """Each node's ``component`` for one step. A hash in front of the names sets their order."""
+    ranked = {end: F.concat(F.md5(F.concat(F.lit(f"{seed} "), end)), end) for end in ("a", "b")}
+    found = links.withColumns(ranked).mapInArrow(lowest_connected, "node STRING, lowest STRING")
+    firsts = found.groupBy("node").agg(F.min("lowest").alias("component"))
+    names = {column: F.substr(column, F.lit(_HASH_DIGITS + 1)) for column in firsts.columns}
+    return firsts.withColumns(names)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 from reviewlens.sources import files
-from reviewlens.sources.formats import PARQUET
 
 # Stored bytes that are worth a task of their own when each row is expensive to process.
 _BYTES_WORTH_A_TASK = 64 * 1024
@@ -35,12 +34,12 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute the rows once, into the shared checkpoint folder, and read them from there.
 
     This cuts the lineage, survives the loss of executors, and gives later steps a measured size
     and column pruning. The files last until the application ends.
     """
     path = f"{files.scratch_folder(rows.sparkSession)}/rows"
-    PARQUET.write(rows, path)
-    return PARQUET.read(rows.sparkSession, rows.schema, path)
+    rows.write.parquet(path, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -15,7 +15,7 @@ from reviewlens.operators.execution import fits_broadcast, materialize
 
 # Repetitive rows shrink to almost nothing in a file, so a stored lookup's rows are counted too.
 _MAX_BROADCAST_ROWS = 1_000_000
-# Any key outside the most frequent thousand holds under 0.1% of the rows.
+# At most this many keys can each hold a thousandth of the rows; only such keys are split.
 _KEYS_PROFILED = 1_000
 # Slices land on partitions by hash, so several small ones per partition even out better than one.
 _SLICES_PER_PARTITION = 8
@@ -50,8 +50,8 @@ def join_lookup(
         return rows.join(F.broadcast(lookup), keys, how)
 
     slices = _slices_per_key(rows if profile is None else profile, keys)
-    # The salt derives from the row itself, so a task that runs again sends it to the same place.
-    salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), slices))
+    # Nothing in the salt depends on chance or row order, so a task that runs again repeats it.
+    salted = rows.withColumn("salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), slices))
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     return salted.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
 
@@ -63,7 +63,8 @@ def _slices_per_key(rows: DataFrame, keys: list[str]) -> Column:
     n_rows, frequent = rows.select(key.alias("key")).agg(F.count("*"), sketch).first()
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slice_rows = max(n_rows / (partitions * _SLICES_PER_PARTITION), 1)
-    hot = [f"{item}L, {math.ceil(n / slice_rows)}" for item, n in frequent if n > slice_rows]
+    hot_rows = max(slice_rows, n_rows / _KEYS_PROFILED)
+    hot = [f"{item}L, {math.ceil(n / slice_rows)}" for item, n in frequent if n > hot_rows]
     if not hot:
         return F.lit(1)
     return F.coalesce(F.try_element_at(F.expr(f"map({', '.join(hot)})"), key), F.lit(1))

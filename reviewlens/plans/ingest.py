@@ -86,12 +86,11 @@ def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _load_weekly(
     load: Load, warehouse: Warehouse, registered: Table, history: Table, reviews: Table
 ) -> None:
-    set_aside = warehouse.table("set_aside/loaded_responses")
     new_places = places.unseen_places(load.hits(), registered.read())
     fetched, _, _ = run_together(
         warehouse.spark,
         lambda: fetching.with_ids(load.reviews(), next_id(reviews.read())),
-        lambda: set_aside.append_once(load.unusable_responses(), load.tag),
+        lambda: warehouse.set_aside("loaded_responses", load.unusable_responses(), load.tag),
         lambda: registered.append_once(new_places, load.tag),
     )
     run_together(

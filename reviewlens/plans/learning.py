@@ -13,12 +13,11 @@ from reviewlens.operators.joins import join_lookup
 from reviewlens.plans import inputs
 from reviewlens.session import run_together
 from reviewlens.sources.inputs import read_input
-from reviewlens.sources.models import save_model
 from reviewlens.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-LANGUAGE_MODEL = "language"
+LANGUAGE_MODEL = "models/language"
 
 
 def detect_language(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -57,7 +56,7 @@ def learn_topic_labels(spark: SparkSession, data_dir: str, out_dir: str | None =
 def train_language_model(warehouse: Warehouse, data_dir: str) -> CommentClassifier:
     """Fit language detection to the enriched input reviews, and save it."""
     model = language.fit_language_model(read_input(warehouse.spark, data_dir, "enriched_reviews"))
-    save_model(warehouse, LANGUAGE_MODEL, model)
+    warehouse.table(LANGUAGE_MODEL).replace(model.rows())
     return model
 
 
@@ -71,7 +70,7 @@ def _fit_and_report(
     predictions, _ = run_together(
         warehouse.spark,
         lambda: warehouse.table(f"{name}_predictions").replace(predicted),
-        lambda: save_model(warehouse, name, model),
+        lambda: warehouse.table(f"models/{name}").replace(model.rows()),
     )
     report = warehouse.table(f"{name}_accuracy").replace(classifier.accuracy(predictions))
     for label, n_held_out, accuracy in report.collect():

@@ -18,14 +18,14 @@ from reviewlens.sources.warehouse import Warehouse
 def read_place_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read saved place searches into one row per hit."""
     searches = inputs.searches(spark, data_dir)
-    _set_aside(responses.unusable(searches), out_dir, "search_responses")
+    Warehouse(spark, out_dir).set_aside("search_responses", responses.unusable(searches))
     return fetching.search_hits(searches)
 
 
 def read_place_details(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read saved place lookups, keeping the last usable one per batch and place."""
     lookups = inputs.lookups(spark, data_dir)
-    _set_aside(responses.unusable(lookups), out_dir, "detail_responses")
+    Warehouse(spark, out_dir).set_aside("detail_responses", responses.unusable(lookups))
     return fetching.lookup_summaries(lookups)
 
 
@@ -40,7 +40,7 @@ def read_review_history(
 ) -> DataFrame:
     """Read JSON history files, counting missing and damaged ones as empty."""
     history = inputs.history(spark, data_dir)
-    _set_aside(responses.unusable(history), out_dir, "history_files")
+    Warehouse(spark, out_dir).set_aside("history_files", responses.unusable(history))
     return fetching.history_reviews(history)
 
 
@@ -71,9 +71,5 @@ def _read_csv(
     name: str,
 ) -> DataFrame:
     parsed = parse(read_input(spark, data_dir, "csv_records"))
-    _set_aside(csv_records.rejected(parsed), out_dir, name)
+    Warehouse(spark, out_dir).set_aside(name, csv_records.rejected(parsed))
     return csv_records.accepted(parsed)
-
-
-def _set_aside(rows: DataFrame, out_dir: str | None, name: str) -> None:
-    Warehouse(rows.sparkSession, out_dir).table(f"set_aside/{name}").replace(rows)

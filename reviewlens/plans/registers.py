@@ -37,7 +37,7 @@ def upsert_branch_directory(
     """Merge landed directory files into the branch table; ``action`` tells each row's fate."""
     warehouse = Warehouse(spark, out_dir)
     records = csv_records.parse_directory(read_input(spark, data_dir, "csv_records"))
-    warehouse.table("set_aside/directory_records").replace(csv_records.rejected(records))
+    warehouse.set_aside("directory_records", csv_records.rejected(records))
 
     table = warehouse.table("banquees")
     branches = table.read() if table.exists() else read_input(spark, data_dir, "branches")

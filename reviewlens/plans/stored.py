@@ -40,7 +40,7 @@ def history(warehouse: Warehouse, data_dir: str) -> Table:
     table = warehouse.table("avis_history", HISTORY, JSON_LINES)
     if not table.exists():
         parsed = inputs.history(warehouse.spark, data_dir)
-        warehouse.table("set_aside/history_files").replace(responses.unusable(parsed))
+        warehouse.set_aside("history_files", responses.unusable(parsed))
         table.replace(fetching.history_reviews(parsed).withColumn("batch_id", F.lit(None)))
     return table
 

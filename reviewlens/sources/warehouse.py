@@ -1,6 +1,7 @@
 """A job's output location: its written tables, and their names for SQL readers."""
 
 import hashlib
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -9,6 +10,8 @@ from reviewlens.sources import files
 from reviewlens.sources.formats import PARQUET, FileFormat
 from reviewlens.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 
 class Warehouse:
     """A folder of tables and the catalog database in which they are published.
@@ -42,6 +45,18 @@ class Warehouse:
             table.replace(rows, "initial")
         return table
 
+    def set_aside(self, name: str, rows: DataFrame, tag: str | None = None) -> None:
+        """Store and report rows that could not be used.
+
+        With a tag they are added to the earlier ones, once; without, they replace them.
+        """
+        table = self.table(f"set_aside/{name}")
+        if tag and table.has(tag):
+            return
+        written = table.append(rows, tag) if tag else table.replace(rows)
+        if n_rows := written.count():
+            log.warning("%d rows could not be used; see %s", n_rows, table.path)
+
     def sql_name(self, name: str) -> str:
         """The name under which SQL readers find a published table or view."""
         return f"{_identifier(self.database)}.{_identifier(name)}"

@@ -29,12 +29,11 @@ def incremental_reviews(
     warehouse = Warehouse(spark, out_dir)
     schema = layout(layout(detail_id=BIGINT, review_pos=INT), REVIEWS)
     appended = warehouse.table("streamed/avis", schema)
-    set_aside = warehouse.table("set_aside/streamed_lookups")
     above_stored = next_id(read_input(spark, data_dir, "reviews"))
 
     def write(batch: DataFrame, tag: str) -> None:
         lookups = materialize(responses.parse_lookups(batch))
-        set_aside.append_once(responses.unusable(lookups), tag)
+        warehouse.set_aside("streamed_lookups", responses.unusable(lookups), tag)
         reviews = fetching.with_timestamp(fetching.lookup_reviews(lookups))
         first_id = max(above_stored, next_id(appended.read()))
         appended.append(number_rows(reviews, ["detail_id", "review_pos"], "id", first_id), tag)

@@ -9,7 +9,6 @@ from reviewlens.operators import classifier, language
 from reviewlens.operators.classifier import CommentClassifier
 from reviewlens.plans import learning
 from reviewlens.sources.inputs import read_input
-from reviewlens.sources.models import model_path
 from reviewlens.sources.warehouse import Warehouse
 from tests.support.awkward import COMMENTS
 from tests.support.comparing import assert_rows, rows_of
@@ -51,8 +50,8 @@ def test_detected_languages_and_the_saved_model(spark, sample_dir, out_dir):
     arabic = [code for found, code in letters if len(found) >= 10 and min(found) >= "\u0600"]
     assert arabic.count("ar") >= 0.95 * len(arabic) > 0
 
-    path = model_path(Warehouse(spark, out_dir), learning.LANGUAGE_MODEL)
-    assert_rows(language.with_language(reviews, CommentClassifier.load(spark, path)), detected)
+    saved = Warehouse(spark, out_dir).table(learning.LANGUAGE_MODEL).read()
+    assert_rows(language.with_language(reviews, CommentClassifier.from_rows(saved)), detected)
 
 
 @pytest.mark.parametrize("feature_set", ["words", "phrases", "spelling"])

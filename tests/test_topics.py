@@ -103,11 +103,10 @@ def test_a_fit_depends_neither_on_the_layout_nor_on_other_fits_in_its_passes(spa
 
 
 @pytest.mark.usefixtures("without_broadcasts")
-def test_terms_beyond_the_broadcast_limit_give_the_same_model(spark, out_dir):
+def test_terms_beyond_the_broadcast_limit_give_the_same_model(spark):
     reviews = comments(spark, planted_texts(60) + ["queue1", *COMMENTS])
     whole = fit_topic_model(reviews, 3, passes=2)
-    fit_topic_model(reviews, 3, passes=2, common_terms=30).save(out_dir)
-    split = TopicModel.load(spark, out_dir)
+    split = TopicModel.from_rows(fit_topic_model(reviews, 3, passes=2, common_terms=30).rows())
     assert len(split.common) == 30
     assert weights_of(split) == pytest.approx(weights_of(whole), rel=1e-5)
 
