@@ -35,7 +35,7 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _run(args: argparse.Namespace) -> int:
-    """Run a job and show the first rows of its result."""
+    """Run a job, store its result where asked, and show the first rows."""
     spark, job = build_session(), JOBS[args.job]
     offered = {"out_dir": args.output, "database": args.database, "connection": args.connection}
     taken = inspect.signature(job).parameters
@@ -43,8 +43,10 @@ def _run(args: argparse.Namespace) -> int:
 
     if args.output and "out_dir" not in taken:
         result = Warehouse(spark, args.output, args.database).replace(args.job, result)
-    elif job is quality_report:
+    elif args.connection or job is quality_report:
         result = materialize(result)
+    if args.connection and "connection" not in taken:
+        args.connection.reload(args.job, result)
     result.show(args.rows, truncate=40)
     failed = job is quality_report and not quality.all_passed(result)
     return EXIT_FAILED_TESTS if failed else EXIT_OK

@@ -14,16 +14,17 @@ class Tokens(NamedTuple):
     terms: np.ndarray
     vocabulary: pa.Array
 
-    def respelt(self, spellings: pa.Array) -> "Tokens":
-        """Give each term of the vocabulary a new spelling; one that gets null is dropped."""
-        encoded = spellings.dictionary_encode()
+    def only(self, wanted: pa.Array) -> "Tokens":
+        """The tokens of the terms for which ``wanted`` is true, with equal terms merged."""
+        encoded = pc.if_else(wanted, self.vocabulary, None).dictionary_encode()
         terms = encoded.indices.fill_null(-1).to_numpy()[self.terms]
         kept = terms >= 0
         return Tokens(self.rows[kept], terms[kept], encoded.dictionary)
 
-    def only(self, wanted: pa.Array) -> "Tokens":
-        """The tokens of the terms for which ``wanted`` is true."""
-        return self.respelt(pc.if_else(wanted, self.vocabulary, None))
+    def positions_in(self, known: pa.ChunkedArray) -> pa.Array:
+        """Where each term stands in a long list, or null. Only the short vocabulary is hashed."""
+        shared = pc.indices_nonzero(pc.is_in(known, self.vocabulary).combine_chunks())
+        return shared.take(pc.index_in(self.vocabulary, known.take(shared)))
 
 
 def tokenize(texts: pa.Array) -> Tokens:
@@ -44,6 +45,6 @@ def term_counts(texts: pa.Array) -> pa.RecordBatch:
 def unknown_terms(texts: pa.Array, known: pa.ChunkedArray) -> pa.Array:
     """For each text, the list of its tokens that are not among the known terms."""
     tokens = tokenize(texts)
-    unknown = tokens.only(pc.invert(pc.is_in(tokens.vocabulary, known)))
+    unknown = tokens.only(tokens.positions_in(known).is_null())
     offsets = pa.array(np.searchsorted(unknown.rows, np.arange(len(texts) + 1)), pa.int32())
     return pa.ListArray.from_arrays(offsets, unknown.vocabulary.take(unknown.terms))

@@ -85,9 +85,9 @@ def volume(reviews: DataFrame, grains: Sequence[str] = GRAINS) -> DataFrame:
     return add_up(daily.select(F.inline(F.array(*periods)), "n_reviews"), "grain", "period")
 
 
-def monthly_totals(reviews: DataFrame, key: str) -> DataFrame:
-    """Rating and sentiment totals per ``key`` and month."""
-    by_month = reviews.groupBy(key, period_start("date_review", "month").alias("period"))
+def monthly_totals(reviews: DataFrame, *keys: str) -> DataFrame:
+    """Rating and sentiment totals per key and month."""
+    by_month = reviews.groupBy(*keys, period_start("date_review", "month").alias("period"))
     return by_month.agg(*rating_totals(), *sentiment_totals())
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators import fetching, geography, search
+from reviewlens.operators.execution import materialize
 from reviewlens.plans import inputs
 from reviewlens.sources.inputs import read_input
 
@@ -23,7 +24,7 @@ def area_review_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the current reviews of the places that a query finds by its text and optional area."""
     queries = read_input(spark, data_dir, "place_queries")
     found = search.matching_text_and_area(queries, read_input(spark, data_dir, "branches"))
-    return fetching.current_reviews(found, inputs.lookups(spark, data_dir))
+    return fetching.current_reviews(materialize(found), inputs.lookups(spark, data_dir))
 
 
 def rating_map_grid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,10 +27,14 @@ class MergedTable:
 
     def merge(self, rows: DataFrame, tag: str) -> None:
         """Take in rows, wholly or not at all."""
+        self.merge_combined(self.combine(rows), tag)
+
+    def merge_combined(self, rows: DataFrame, tag: str) -> None:
+        """Like `merge`, for rows that already have one row per key."""
         if self._is_due_for_rewrite():
             self.table.replace(self.combine(self.table.read().unionByName(rows)), tag)
         else:
-            self.table.append(self.combine(rows), tag)
+            self.table.append(rows, tag)
 
     def read(self) -> DataFrame:
         """One row per key."""

@@ -81,7 +81,7 @@ def stream_missed_lookups(
         missed = touched.where((F.col("n_hits") > 0) & (F.col("n_usable") == 0)).drop("n_usable")
         untouched = retry_list.read().join(arrived, keys, "left_anti")
         retry_list.replace(untouched.unionByName(missed), tag)
-        tallies.merge(arrived, tag)
+        tallies.merge_combined(arrived, tag)
 
     searches = responses.parse_searches(stream_input(spark, data_dir, "search_responses"))
     lookups = responses.parse_lookups(stream_input(spark, data_dir, "detail_responses"))

@@ -88,10 +88,9 @@ def stream_bank_indicators(
         banked = join_lookup(batch, banks, "banque_id").drop("banque_id")
         arrived = materialize(_first_copies(banked))
         if not figures.has(tag):
-            before = counted.read_keys(arrived.select("review_key"))
-            after = _first_copies(before.unionByName(arrived))
-            figures.replace(_updated_figures(figures.read(), before, after), tag)
-        counted.merge(arrived, tag)
+            changes = _changes(arrived, counted.read_keys(arrived.select("review_key")))
+            figures.replace(_updated_figures(figures.read(), changes), tag)
+        counted.merge_combined(arrived, tag)
 
     catch_up(_commented_reviews(spark, data_dir), counted.table, write)
     return indicators.monthly_figures(figures.read())
@@ -108,11 +107,21 @@ def _first_copies(reviews: DataFrame) -> DataFrame:
     return first_per_key(reviews, ["review_key"], ["id"])
 
 
-def _updated_figures(figures: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
-    negated = {name: -F.col(name) for name in _TOTALS}
-    changes = indicators.monthly_totals(added, "bank_name").unionByName(
-        indicators.monthly_totals(removed, "bank_name").withColumns(negated)
-    )
-    entries = figures.drop("avg_rating").unionByName(changes)
+def _changes(arrived: DataFrame, counted: DataFrame) -> DataFrame:
+    """The copies to count from now on, with ``sign`` 1, and those that they displace, with -1."""
+
+    def signed(copies: DataFrame, name: str, sign: int) -> DataFrame:
+        copy = F.struct(*_COUNTED.names, F.lit(sign).alias("sign"))
+        return copies.select("review_key", copy.alias(name))
+
+    pairs = signed(arrived, "new", 1).join(signed(counted, "old", -1), "review_key", "left")
+    changed = pairs.where(F.isnull("old") | (F.col("new.id") < F.col("old.id")))
+    return changed.select(F.inline(F.array("new", "old"))).where(F.isnotnull("sign"))
+
+
+def _updated_figures(figures: DataFrame, changes: DataFrame) -> DataFrame:
+    signed = {name: F.col("sign") * F.col(name) for name in _TOTALS}
+    differences = indicators.monthly_totals(changes, "bank_name", "sign").withColumns(signed)
+    entries = figures.drop("avg_rating").unionByName(differences.drop("sign"))
     totals = indicators.add_up(entries, "bank_name", "period")
     return totals.where(F.col("n_reviews") > 0).select("*", indicators.avg_rating())

@@ -54,6 +54,15 @@ def test_a_table_is_imported_from_a_database(spark, awkward_dir, tmp_path):
     assert_rows(read_input(spark, str(tmp_path), "reviews"), stored)
 
 
+def test_a_result_is_loaded_into_a_database(spark, inputs, tmp_path):
+    database = Database.in_process(spark, str(tmp_path))
+    connection = tmp_path / "connection.json"
+    connection.write_text(json.dumps({"url": database.url}))
+    data_dir = inputs.land(branches=[("P1", "Lune!")])
+    command("run", "dim_bank", "--input", data_dir, "--connection", connection)
+    assert_rows(database.scan(spark, "dim_bank"), [("P1", "lune", None)])
+
+
 def test_a_table_is_imported_from_csv_but_never_replaced(spark, tmp_path):
     source = tmp_path / "labels.csv"
     source.write_bytes(b'topic,label\r\nTopic 0,"Queues, ""long"""\r\nTopic 1,Staff\r\n')
