@@ -1,11 +1,15 @@
 """The tokens of `reviewlens.functions.text.tokens`, as numbers."""
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+CHUNK_SCHEMA = "vocabulary ARRAY<STRUCT<term: STRING, n: BIGINT>>, lengths BINARY, terms BINARY"
+_PACKED = np.dtype("<i4")
+
 
 class Tokens(NamedTuple):
     """A batch's tokens in order: the row that each is in, and its position in ``vocabulary``."""
@@ -16,8 +20,10 @@ class Tokens(NamedTuple):
 
     def only(self, wanted: pa.Array) -> "Tokens":
         """The tokens of the terms for which ``wanted`` is true, with equal terms merged."""
-        encoded = pc.if_else(wanted, self.vocabulary, None).dictionary_encode()
-        terms = encoded.indices.fill_null(-1).to_numpy()[self.terms]
+        encoded = self.vocabulary.filter(wanted).dictionary_encode()
+        renumbered = np.full(len(wanted), -1)
+        renumbered[np.flatnonzero(wanted)] = encoded.indices
+        terms = renumbered[self.terms]
         kept = terms >= 0
         return Tokens(self.rows[kept], terms[kept], encoded.dictionary)
 
@@ -36,10 +42,27 @@ def tokenize(texts: pa.Array) -> Tokens:
     return Tokens(rows, encoded.indices.to_numpy(), bare).only(pc.not_equal(bare, ""))
 
 
-def term_counts(texts: pa.Array) -> pa.RecordBatch:
-    """Each ``term`` of the texts with its number of uses, ``n``."""
-    tokens = tokenize(texts)
-    return pa.record_batch({"term": tokens.vocabulary, "n": np.bincount(tokens.terms)})
+def to_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tokenize each batch's ``text`` into a single row, which is cheap to read again and again."""
+    for batch in batches:
+        rows, terms, vocabulary = tokenize(batch["text"])
+        counted = pa.StructArray.from_arrays([vocabulary, np.bincount(terms)], ["term", "n"])
+        yield pa.record_batch(
+            {
+                "vocabulary": pa.ListArray.from_arrays([0, len(counted)], counted),
+                "lengths": [np.bincount(rows).astype(_PACKED).tobytes()],
+                "terms": [terms.astype(_PACKED).tobytes()],
+            }
+        )
+
+
+def from_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[Tokens]:
+    """The tokens in each row that `to_chunks` made."""
+    for batch in batches:
+        for vocabulary, *packed in zip(*batch.columns):
+            lengths, terms = (np.frombuffer(numbers.as_buffer(), _PACKED) for numbers in packed)
+            rows = np.repeat(np.arange(len(lengths)), lengths)
+            yield Tokens(rows, terms, vocabulary.values.field("term"))
 
 
 def unknown_terms(texts: pa.Array, known: pa.ChunkedArray) -> pa.Array:

@@ -34,12 +34,12 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks)
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None, **options: str) -> DataFrame:
     """Compute the rows once, into the shared checkpoint folder, and read them from there.
 
     This cuts the lineage, survives the loss of executors, and gives later steps a measured size
     and column pruning. The files last until the application ends.
     """
     path = f"{files.scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path, partitionBy=partition_by)
+    rows.write.options(**options).parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
