@@ -20,7 +20,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, max_tasks: int | None = None) -> DataFrame:
     """Share an input of a few small files between the cores, ahead of expensive per-row work.
 
     Any other input is left as it is, and so is a stream, whose size is unknown.
@@ -28,7 +28,8 @@ def spread(rows: DataFrame) -> DataFrame:
     if rows.isStreaming:
         return rows
     size = estimated_bytes(rows)
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(max_tasks or cores, size // _BYTES_WORTH_A_TASK)
     if size >= _LARGE_INPUT_BYTES or tasks < 2 * max(len(rows.inputFiles()), 1):
         return rows
     return rows.repartition(tasks)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reviewlens.operators.execution import materialize
 from reviewlens.operators.joins import join_lookup
 from reviewlens.operators.ordering import next_id, number_rows
-from reviewlens.schemas import BIGINT, INPUTS
+from reviewlens.schemas import INPUTS
 from reviewlens.sources.database import Database
 from reviewlens.sources.formats import FOREIGN_CSV, read_csv_records, read_whole_files
 from reviewlens.sources.inputs import input_path, read_optional_input
@@ -19,9 +19,7 @@ def import_database_table(
     spark: SparkSession, data_dir: str, name: str, connection: Database, table: str
 ) -> None:
     """Make the input table ``name`` from a database table that has its columns."""
-    first = INPUTS[name][0]
-    key = first.name if first.dataType == BIGINT else None
-    _write(connection.scan(spark, table, key), data_dir, name)
+    _write(connection.scan(spark, table, INPUTS[name]), data_dir, name)
 
 
 def import_csv_table(spark: SparkSession, data_dir: str, name: str, path: str) -> None:

@@ -7,6 +7,7 @@ import pytest
 from reviewlens import cli
 from reviewlens.jobs import JOBS
 from reviewlens.plans import reading, storage
+from reviewlens.schemas import STRING, layout
 from reviewlens.sources.database import Database
 from reviewlens.sources.inputs import read_input
 from tests.support.comparing import assert_rows, rows_of
@@ -60,7 +61,7 @@ def test_a_result_is_loaded_into_a_database(spark, inputs, tmp_path):
     connection.write_text(json.dumps({"url": database.url}))
     data_dir = inputs.land(branches=[("P1", "Lune!")])
     command("run", "dim_bank", "--input", data_dir, "--connection", connection)
-    assert_rows(database.scan(spark, "dim_bank"), [("P1", "lune", None)])
+    assert_rows(database.scan(spark, "dim_bank", layout(bank_name=STRING)), [("lune",)])
 
 
 def test_a_table_is_imported_from_csv_but_never_replaced(spark, tmp_path):

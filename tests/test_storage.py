@@ -1,6 +1,7 @@
 """Written tables, CSV exports and database copies."""
 
 import csv
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -8,12 +9,13 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from reviewlens.plans import storage, storage_sql
+from reviewlens.schemas import BIGINT, layout
 from reviewlens.sources import files
 from reviewlens.sources.database import Database
 from reviewlens.sources.tables import Table
 from reviewlens.sources.warehouse import Warehouse
 from tests.support.comparing import assert_matches_sql, assert_rows, sql_rows
-from tests.support.tables import stopped_while_writing
+from tests.support.tables import frame, stopped_while_writing
 
 
 def csv_files(table: Table) -> list[Path]:
@@ -97,9 +99,26 @@ def test_loading_a_database_again_leaves_each_row_once(spark, inputs):
 
 def test_a_database_reload_keeps_the_table_as_it_was_declared(spark, out_dir):
     database = Database.in_process(spark, out_dir)
-    database.reload("numbers", spark.range(2).withColumn("extra", F.lit(1).try_cast("short")))
+    database.reload("numbers", frame(spark, "id BIGINT, extra INT", [(1, 1)]))
     database.reload("numbers", spark.range(5, 6))
-    assert_rows(database.scan(spark, "numbers"), [(5, None)])
+    assert_rows(database.scan(spark, "numbers", layout(id=BIGINT, extra=BIGINT)), [(5, None)])
+
+
+@pytest.fixture
+def jvm_in_new_york(spark):
+    zones = spark._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/New_York"))
+    yield
+    zones.setDefault(before)
+
+
+@pytest.mark.usefixtures("jvm_in_new_york")
+def test_times_around_clock_changes_survive_the_database(spark, inputs):
+    times = [datetime(2024, *day, hour, 30) for day in ((3, 10), (11, 3)) for hour in range(24)]
+    data_dir = inputs.land(reviews=[(n, "P1", 5, time) for n, time in enumerate([*times, None])])
+    copy = storage.database_review_copy(spark, data_dir)
+    assert_matches_sql(copy, storage_sql.DATABASE_REVIEW_COPY, data_dir)
 
 
 def test_a_connection_does_not_show_its_secrets():
