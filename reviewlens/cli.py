@@ -5,9 +5,9 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from reviewlens.execution import materialize
 from reviewlens.jobs import JOBS
 from reviewlens.operators import quality
-from reviewlens.operators.execution import materialize
 from reviewlens.plans import importing
 from reviewlens.plans.audits import quality_report
 from reviewlens.schemas import INPUTS

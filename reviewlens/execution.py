@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from reviewlens.sources import files
+from reviewlens import files
 
 # Stored bytes that are worth a task of their own when each row is expensive to process.
 _BYTES_WORTH_A_TASK = 64 * 1024

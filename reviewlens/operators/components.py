@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.execution import materialize
 from reviewlens.kernels.links import lowest_connected
-from reviewlens.operators.execution import materialize
 from reviewlens.operators.joins import join_lookup
 
 _HASH_DIGITS = 32

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.execution import materialize
 from reviewlens.functions import geo
 from reviewlens.operators.components import connected_components
-from reviewlens.operators.execution import materialize
 from reviewlens.operators.indicators import add_up, avg_rating, rating_totals, sentiment_totals
 from reviewlens.operators.joins import join_lookup
 from reviewlens.operators.neighbourhoods import SITE, block_edge_m, blocks_in_radius

@@ -11,7 +11,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.operators.execution import fits_broadcast, materialize
+from reviewlens.execution import fits_broadcast, materialize
 
 # Repetitive rows shrink to almost nothing in a file, so a stored lookup's rows are counted too.
 _MAX_BROADCAST_ROWS = 1_000_000

@@ -12,8 +12,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.execution import materialize, spread
 from reviewlens.functions import geo
-from reviewlens.operators.execution import materialize, spread
 from reviewlens.operators.joins import join_lookup, stack
 
 SITE = ("layer", "latitude", "longitude")

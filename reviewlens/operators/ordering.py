@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlens.operators.execution import materialize
+from reviewlens.execution import materialize
 
 # monotonically_increasing_id holds the position in the partition in its lower 33 bits.
 _POSITION_BITS = 33

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.execution import spread
 from reviewlens.functions import geo, text
-from reviewlens.operators.execution import spread
 from reviewlens.operators.joins import join_lookup
 from reviewlens.operators.neighbourhoods import cells_in_reach
 from reviewlens.operators.ordering import first_per_key

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.execution import fits_broadcast, materialize, spread
 from reviewlens.functions import text
 from reviewlens.functions.evaluation import once
-from reviewlens.operators.execution import fits_broadcast, materialize, spread
 from reviewlens.operators.joins import join_lookup
 from reviewlens.operators.ordering import number_rows, top_per_key
 from reviewlens.operators.staging import place_banks, staged_reviews

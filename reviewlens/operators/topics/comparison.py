@@ -6,10 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.execution import materialize
 from reviewlens.functions import text
 from reviewlens.functions.labels import TOPIC_PREFIX
 from reviewlens.operators.classifier import held_out
-from reviewlens.operators.execution import materialize
 from reviewlens.operators.joins import join_lookup
 from reviewlens.operators.topics.fitting import fit_topic_models
 from reviewlens.operators.topics.model import TopicModel

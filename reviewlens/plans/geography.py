@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewlens.execution import materialize
 from reviewlens.operators import fetching, geography, search
-from reviewlens.operators.execution import materialize
 from reviewlens.plans import inputs
 from reviewlens.sources.inputs import read_input
 

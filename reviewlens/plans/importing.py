@@ -6,7 +6,7 @@ An existing input table is never replaced. Only landed CSV records can be added
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.operators.execution import materialize
+from reviewlens.execution import materialize
 from reviewlens.operators.joins import join_lookup
 from reviewlens.operators.ordering import next_id, number_rows
 from reviewlens.schemas import INPUTS

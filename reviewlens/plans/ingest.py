@@ -9,8 +9,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlens.execution import materialize
 from reviewlens.operators import fetching, places
-from reviewlens.operators.execution import materialize
 from reviewlens.operators.ordering import next_id
 from reviewlens.plans import inputs, stored
 from reviewlens.plans.loads import Load, pending_loads

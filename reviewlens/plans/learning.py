@@ -5,10 +5,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlens.execution import materialize, spread
 from reviewlens.functions.labels import SENTIMENTS
 from reviewlens.operators import classifier, language
 from reviewlens.operators.classifier import CommentClassifier
-from reviewlens.operators.execution import materialize, spread
 from reviewlens.operators.joins import join_lookup
 from reviewlens.plans import inputs
 from reviewlens.session import run_together

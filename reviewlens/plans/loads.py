@@ -13,8 +13,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.execution import materialize
 from reviewlens.operators import fetching
-from reviewlens.operators.execution import materialize
 from reviewlens.schemas import BIGINT, layout
 from reviewlens.session import run_together
 from reviewlens.sources import responses

@@ -4,7 +4,7 @@ import hashlib
 import logging
 from collections.abc import Callable, Iterable
 
-from reviewlens.sources import files
+from reviewlens import files
 from reviewlens.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

@@ -4,8 +4,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewlens.execution import materialize
 from reviewlens.operators import legacy, quality, staging, star
-from reviewlens.operators.execution import materialize
 from reviewlens.plans import inputs
 from reviewlens.session import run_together
 from reviewlens.sources.inputs import read_input

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewlens.execution import spread
 from reviewlens.operators import sentiment, star, terms
-from reviewlens.operators.execution import spread
 from reviewlens.plans import inputs
 from reviewlens.sources.inputs import read_input
 

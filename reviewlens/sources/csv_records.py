@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from reviewlens.execution import spread
 from reviewlens.functions.dates import from_epoch_seconds
 from reviewlens.functions.evaluation import once
-from reviewlens.operators.execution import spread
 from reviewlens.schemas import BIGINT, DOUBLE, INT, STRING, TIMESTAMP, layout
 from reviewlens.sources.formats import CSV_DIALECT
 

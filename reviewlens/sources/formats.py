@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reviewlens import files
 from reviewlens.session import local_rows
-from reviewlens.sources import files
 
 
 @dataclass(frozen=True)

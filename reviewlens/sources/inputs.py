@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewlens import files
 from reviewlens.schemas import INPUTS
-from reviewlens.sources import files
 from reviewlens.sources.formats import PARQUET
 
 # Bounds the work that a restarted stream has to repeat.

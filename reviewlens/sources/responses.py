@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
+from reviewlens.execution import spread
 from reviewlens.functions.evaluation import once
-from reviewlens.operators.execution import spread
 from reviewlens.schemas import BIGINT, BOOLEAN, INT, STRING, layout
 
 HIT = layout(place_id=STRING, name=STRING, formatted_address=STRING)

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from reviewlens.sources import files
+from reviewlens import files
 from reviewlens.sources.formats import PARQUET, FileFormat
 
 _MARKER = re.compile(r"(?P<path>.*/(?P<number>\d+)-(?P<mode>\w+)-(?P<tag>\w+)-\w+)/_SUCCESS")

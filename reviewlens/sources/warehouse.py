@@ -6,7 +6,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from reviewlens.sources import files
+from reviewlens import files
 from reviewlens.sources.formats import PARQUET, FileFormat
 from reviewlens.sources.tables import Table
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from reviewlens.operators.execution import estimated_bytes
+from reviewlens.execution import estimated_bytes
 from reviewlens.sources.tables import Table
 
 # The table is rewritten once the appended parts are this many, or this large against the rest.

@@ -7,8 +7,8 @@ the values of new review ids.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlens.execution import materialize
 from reviewlens.operators import fetching, places
-from reviewlens.operators.execution import materialize
 from reviewlens.operators.indicators import add_up
 from reviewlens.operators.ordering import next_id, number_rows
 from reviewlens.schemas import BIGINT, INT, PLACES, REVIEWS, STRING, layout

@@ -7,8 +7,8 @@ depend on how the files are split, ordered, or spread over runs.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlens.execution import materialize, spread
 from reviewlens.operators import indicators, sentiment, staging, star
-from reviewlens.operators.execution import materialize, spread
 from reviewlens.operators.joins import join_lookup
 from reviewlens.operators.ordering import first_per_key
 from reviewlens.plans import inputs

@@ -16,7 +16,7 @@ from tests.support.comparing import assert_rows, rows_of
 from tests.support.tables import comments, frame, settings
 
 WHITE_SPACE = [chr(point) for point in range(sys.maxunicode) if chr(point).isspace()]
-TEXTS = [*COMMENTS, "İ ΟΔΟΣ", "a\u200bb\u180ec", *(f"{c}a{c}b{c}" for c in WHITE_SPACE)]
+TEXTS = [*COMMENTS, "İ ΟΔΟΣ 𐐀𝒜", "a\u200bb\u180ec", *(f"{c}a{c}b{c}" for c in WHITE_SPACE)]
 
 
 def python_tokens(comment: str | None) -> list[str]:

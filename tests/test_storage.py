@@ -8,9 +8,9 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from reviewlens import files
 from reviewlens.plans import storage, storage_sql
 from reviewlens.schemas import BIGINT, layout
-from reviewlens.sources import files
 from reviewlens.sources.database import Database
 from reviewlens.sources.tables import Table
 from reviewlens.sources.warehouse import Warehouse
