@@ -34,6 +34,11 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name:<30}{inspect.getdoc(job).splitlines()[0]}")
 
 
+def _describe(args: argparse.Namespace) -> None:
+    """Explain one job and its result."""
+    print(inspect.getdoc(JOBS[args.job]))
+
+
 def _run(args: argparse.Namespace) -> int:
     """Run a job, store its result where asked, and show the first rows."""
     spark, job = build_session(), JOBS[args.job]
@@ -79,13 +84,15 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reviewlens", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     commands = {}
-    for command in (_list, _run, _locate, _import, _land):
+    for command in (_list, _describe, _run, _locate, _import, _land):
         name, summary = command.__name__.lstrip("_"), command.__doc__
         commands[name] = subparsers.add_parser(name, help=summary, description=summary)
         commands[name].set_defaults(command=command)
 
+    for name in ("describe", "run"):
+        commands[name].add_argument("job", choices=JOBS, metavar="JOB", help="a name from 'list'")
+
     run = commands["run"]
-    run.add_argument("job", choices=JOBS, metavar="JOB", help="one of the names from 'list'")
     run.add_argument("--output", help="folder for written tables and models; reuse it to resume")
     run.add_argument("--database", help="catalog database in which tables are published")
     run.add_argument("--rows", type=int, default=20, help="rows to show (default: %(default)s)")

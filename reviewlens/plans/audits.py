@@ -16,7 +16,10 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the keys that repeat in the sources, the staged branches or the legacy fact."""
+    """List the keys that repeat in the sources, the staged branches or the legacy fact.
+
+    The legacy fact's repeats are counted without building its rows.
+    """
     branches = inputs.staged_branches(spark, data_dir)
     keys = [*_source_keys(spark, data_dir), quality.Key("stage_branches", branches, "place_id")]
     fact_rows = legacy.fact_row_counts(read_input(spark, data_dir, "enriched_reviews"), branches)
@@ -25,13 +28,20 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test the keys of both sources and of the fact for nulls and repeats."""
+    """Test the keys of both sources and of the fact for nulls and repeats.
+
+    Every test gets a row, whatever the others find. `quality.all_passed` sums up the report, and
+    the command line turns that into its exit status.
+    """
     fact = quality.Key("fact_reviews", fact_reviews(spark, data_dir), "review_id")
     return quality.key_report([*_source_keys(spark, data_dir), fact])
 
 
 def orphan_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the reviewed places that the branch list leaves without a bank."""
+    """Find the reviewed places that the branch list leaves without a bank.
+
+    ``reason`` tells a place that is not listed from one that is listed without a bank name.
+    """
     return audits.unresolved_places(
         inputs.staged_reviews(spark, data_dir, "banque_id", "date_review"),
         read_input(spark, data_dir, "branches"),
@@ -40,7 +50,11 @@ def orphan_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staging_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per bank the rows that staging drops, and compare their ratings with those kept."""
+    """Count per bank the rows that staging drops, and compare their ratings with those kept.
+
+    Reviews without a comment never reach the indicators, which skews them if those reviews are
+    rated differently.
+    """
     enriched = read_input(spark, data_dir, "enriched_reviews")
     return audits.dropped_in_staging(enriched, inputs.staged_branches(spark, data_dir))
 
@@ -51,13 +65,20 @@ def repeated_review_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def name_join_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per bank how far the legacy fact inflates counts and shifts mean ratings."""
+    """Measure per bank how far the legacy fact inflates counts and shifts mean ratings.
+
+    The legacy fact's rows are counted, not built, since there can be very many.
+    """
     reviews = inputs.staged_reviews(spark, data_dir, "banque_id", "note")
     return audits.legacy_bias(reviews, inputs.staged_branches(spark, data_dir))
 
 
 def published_rating_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each place's collected reviews with its published rating and vote count."""
+    """Compare each place's collected reviews with its published rating and vote count.
+
+    A lookup returns only a few reviews, so ``coverage`` and ``gap`` show how far the collection
+    stands for all votes.
+    """
     ratings = csv_records.parse_ratings(read_input(spark, data_dir, "csv_records"))
     return audits.rating_gaps(
         inputs.distinct_reviews(spark, data_dir, "banque_id", "note"),
@@ -66,23 +87,36 @@ def published_rating_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_hit_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how often the search for a bank finds other banks' branches instead of its own."""
+    """Count how often the search for a bank finds other banks' branches instead of its own.
+
+    `bank_keyed_ingest` credits every hit to the bank searched for; ``own_share`` shows how often
+    that is right.
+    """
     hits = inputs.hits(spark, data_dir)
     return audits.hit_ownership(hits, inputs.staged_branches(spark, data_dir))
 
 
 def bank_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the spellings that split one bank into several rows of the indicators."""
+    """List the spellings that split one bank into several rows of the indicators.
+
+    Staging keeps accents and spaces. Each variant comes with the spelling that most places use.
+    """
     return audits.name_variants(inputs.staged_branches(spark, data_dir))
 
 
 def doubtful_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the branch positions that are impossible, zero, or on the wrong side of the equator."""
+    """List the branch positions that are impossible, zero, or on the wrong side of the equator.
+
+    Such branches go missing from searches by distance, or show up far away on the map.
+    """
     return audits.doubtful_positions(inputs.staged_branches(spark, data_dir))
 
 
 def input_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count sound, empty, failed and damaged JSON bodies, so that silent losses show."""
+    """Count sound, empty, failed and damaged JSON bodies, so that silent losses show.
+
+    There is one row per source, batch and status; see `reviewlens.sources.responses`.
+    """
     history = inputs.history(spark, data_dir).withColumn("batch_id", F.lit(None).cast("bigint"))
     return (
         audits.body_health("search_responses", inputs.searches(spark, data_dir))

@@ -22,43 +22,66 @@ INDICATORS = {
 
 
 def avg_rating_by_bank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each bank's review count and mean rating."""
+    """Give each bank's review count and mean rating.
+
+    Reviews of places that the branch list does not resolve form one row with a null bank.
+    """
     reviews = inputs.staged_reviews(spark, data_dir, "banque_id", "note")
     return indicators.bank_ratings(reviews, inputs.staged_branches(spark, data_dir))
 
 
 def satisfaction_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the monthly mean rating and its change, overall and per bank."""
+    """Follow the monthly mean rating and its change, overall and per bank.
+
+    ``change`` compares a month with the last one before it that has rated reviews.
+    """
     reviews = inputs.staged_reviews(spark, data_dir, "banque_id", "note", "date_review")
     return indicators.rating_trend(reviews, inputs.staged_branches(spark, data_dir))
 
 
 def sentiment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each sentiment's count and share, overall and per bank."""
+    """Give each sentiment's count and share, overall and per bank.
+
+    ``scope`` is ``all`` or ``bank``, which tells the overall rows from those of the null bank.
+    """
     reviews = inputs.staged_reviews(spark, data_dir, "banque_id", "sentiment")
     return indicators.sentiment_shares(reviews, inputs.staged_branches(spark, data_dir))
 
 
 def review_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count reviews per day, week, month, quarter and year."""
+    """Count reviews per day, week, month, quarter and year.
+
+    ``period`` is the first day; weeks start on Monday. Undated reviews count under null.
+    """
     return indicators.volume(inputs.staged_reviews(spark, data_dir, "date_review"))
 
 
 def indicator_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precompute counts and mean ratings for every filter on bank, year and sentiment."""
+    """Precompute counts and mean ratings for every filter on bank, year and sentiment.
+
+    Null is also a value, so ``rolled_up`` marks the subtotals: it adds 4 where banks are summed
+    over, 2 for years and 1 for sentiments.
+    """
     columns = ("banque_id", "note", "date_review", "sentiment")
     reviews = inputs.staged_reviews(spark, data_dir, *columns)
     return indicators.cube(reviews, inputs.staged_branches(spark, data_dir))
 
 
 def rolling_branch_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each branch's trailing 90-day and all-time mean rating."""
+    """Follow each branch's trailing 90-day and all-time mean rating.
+
+    There is one row per place and day with rated reviews. Means weigh reviews, not days.
+    """
     reviews = inputs.staged_reviews(spark, data_dir, "banque_id", "note", "date_review")
     return indicators.rolling_ratings(reviews)
 
 
 def recent_rating_shifts(spark: SparkSession, data_dir: str, days: int = 180) -> DataFrame:
-    """Show which branches are rated better or worse in the latest half year than before."""
+    """Show which branches are rated better or worse in the latest half year than before.
+
+    The period ends at the newest review. A branch needs five ratings on each side, and a
+    ``z_score`` beyond 2 either way is worth a look.
+    """
     enriched = read_input(spark, data_dir, "enriched_reviews")
     since = enriched.select(F.date_sub(F.to_date(F.max("date_review")), days - 1)).scalar()
     reviews = inputs.staged_reviews(spark, data_dir, "banque_id", "note", "date_review")
@@ -66,13 +89,19 @@ def recent_rating_shifts(spark: SparkSession, data_dir: str, days: int = 180) ->
 
 
 def branch_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each bank's ten best and ten worst branches among those with five or more ratings."""
+    """List each bank's ten best and ten worst branches among those with five or more ratings.
+
+    Ties go to the branch with more ratings. In a small bank, a branch can be on both sides.
+    """
     reviews = inputs.staged_reviews(spark, data_dir, "banque_id", "note")
     return indicators.best_and_worst_places(reviews, inputs.staged_branches(spark, data_dir))
 
 
 def topic_sentiment_by_bank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what each bank's customers write about, and which topics draw negative reviews."""
+    """Show what each bank's customers write about, and which topics draw negative reviews.
+
+    Reviews whose topic has no name are grouped under a null label.
+    """
     return indicators.topic_opinions(
         inputs.staged_reviews(spark, data_dir, "banque_id", "note", "sentiment", "topic"),
         inputs.staged_branches(spark, data_dir),
@@ -81,7 +110,11 @@ def topic_sentiment_by_bank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_sentiment_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the language mix, and per language how often sentiment and stars agree."""
+    """Give the language mix, and per language how often sentiment and stars agree.
+
+    Under three stars counts as negative and above three as positive. Low agreement shows where the
+    sentiment labels should not be trusted.
+    """
     reviews = inputs.staged_reviews(spark, data_dir, "langue", "note", "sentiment")
     return indicators.language_agreement(reviews)
 

@@ -9,36 +9,55 @@ from reviewlens.sources.inputs import read_input
 
 
 def search_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the places whose names and address hold every word of an analyst's query."""
+    """Find the places whose names and address hold every word of an analyst's query.
+
+    Whole words must be equal. Case, punctuation and order do not matter; accents do.
+    """
     queries = read_input(spark, data_dir, "place_queries")
     return search.matching_text(queries, read_input(spark, data_dir, "branches"))
 
 
 def places_within_radius(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the places within the radius of an analyst's query, with their distances."""
+    """Find the places within the radius of an analyst's query, with their distances.
+
+    Distances are metres along a great circle. The query's text is ignored.
+    """
     queries = read_input(spark, data_dir, "place_queries")
     return search.within_radius(queries, read_input(spark, data_dir, "branches"))
 
 
 def area_review_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the current reviews of the places that a query finds by its text and optional area."""
+    """List the current reviews of the places that a query finds by its text and optional area.
+
+    A place's current reviews are those in its newest usable lookup.
+    """
     queries = read_input(spark, data_dir, "place_queries")
     found = search.matching_text_and_area(queries, read_input(spark, data_dir, "branches"))
     return fetching.current_reviews(materialize(found), inputs.lookups(spark, data_dir))
 
 
 def rating_map_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum reviews into map cells of a quarter of a degree."""
+    """Sum reviews into map cells of a quarter of a degree.
+
+    A cell is named by latitude and longitude times four, taken down to whole numbers. Reviews of
+    places without a valid position are left out.
+    """
     reviews = inputs.staged_reviews(spark, data_dir, "banque_id", "note", "sentiment")
     return geography.map_cells(reviews, inputs.staged_branches(spark, data_dir))
 
 
 def nearby_competitor_rating(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each branch's rating with that of other banks' branches within a kilometre."""
+    """Compare each branch's rating with that of other banks' branches within a kilometre.
+
+    Only branches with a position and a rating take part. ``rival_rating`` weighs reviews.
+    """
     reviews = inputs.staged_reviews(spark, data_dir, "banque_id", "note")
     return geography.rival_ratings(reviews, inputs.staged_branches(spark, data_dir))
 
 
 def duplicate_branch_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the place ids that are probably one branch: same bank, in steps of up to 50 m."""
+    """Group the place ids that are probably one branch: same bank, in steps of up to 50 m.
+
+    Every place with a position gets a row. A group is named by its smallest place id.
+    """
     return geography.listing_groups(inputs.staged_branches(spark, data_dir))

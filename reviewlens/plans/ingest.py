@@ -28,7 +28,11 @@ HITS_PER_SEARCH = 5
 
 
 def weekly_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Register found places, extend the JSON history and append the reviews; return all reviews."""
+    """Register found places, extend the JSON history and append the reviews; return all reviews.
+
+    Nothing is deduplicated here; staging does that. New ids follow the highest stored one in the
+    order of batch, search, hit and review. Places are written before their reviews.
+    """
     warehouse = Warehouse(spark, out_dir)
     registered, history, reviews = stored.open_tables(
         warehouse, data_dir, stored.places, stored.history, stored.reviews
@@ -39,7 +43,11 @@ def weekly_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def daily_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load reviews through a JSON snapshot, with stand-ins for unknown places; report per place."""
+    """Load reviews through a JSON snapshot, with stand-ins for unknown places; report per place.
+
+    The snapshot holds no place names, so a reviewed place that is not registered yet gets a
+    placeholder name. ``n_added`` counts a place's loaded reviews and ``n_reviews`` all of them.
+    """
     warehouse = Warehouse(spark, out_dir)
     registered, reviews = stored.open_tables(warehouse, data_dir, stored.places, stored.reviews)
     for load in pending_loads(warehouse, data_dir, reviews):
@@ -48,7 +56,11 @@ def daily_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def bank_keyed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the reviews of each search's first five hits as wide rows keyed by bank."""
+    """Load the reviews of each search's first five hits as wide rows keyed by bank.
+
+    A review is credited to the bank that was searched for. A name that the bank table lacks gets
+    the next free id. The wide rows are also written as CSV.
+    """
     warehouse = Warehouse(spark, out_dir)
     banks = stored.banks(warehouse, data_dir)
     reviews = warehouse.table("avis_par_banque", layout(layout(bank_id=BIGINT), WIDE_REVIEWS))
@@ -58,7 +70,10 @@ def bank_keyed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def append_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Add the fetched reviews to the JSON history, repeats included, and return the history."""
+    """Add the fetched reviews to the JSON history, repeats included, and return the history.
+
+    ``batch_id`` is null for the reviews that came from the older history files.
+    """
     warehouse = Warehouse(spark, out_dir)
     history = stored.history(warehouse, data_dir)
     for load in pending_loads(warehouse, data_dir, history):
@@ -67,7 +82,11 @@ def append_history(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def merge_new_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Insert only the fetched reviews that the review table lacks, and return those."""
+    """Insert only the fetched reviews that the review table lacks, and return those.
+
+    Unlike `weekly_ingest`, this keeps refetched reviews from piling up. Stored rows never change,
+    so a review keeps the rating that it was first stored with.
+    """
     reviews = stored.reviews(Warehouse(spark, out_dir), data_dir)
     known = reviews.read()
     new = materialize(fetching.not_yet_stored(flatten_reviews(spark, data_dir), known))
@@ -75,7 +94,10 @@ def merge_new_reviews(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each batch's fetched reviews, and the history's size after it."""
+    """Count each batch's fetched reviews, and the history's size after it.
+
+    A batch whose responses are all unreadable still gets its row, with no new reviews.
+    """
     return fetching.batch_counts(
         inputs.searches(spark, data_dir),
         inputs.lookups(spark, data_dir),

@@ -21,7 +21,10 @@ LANGUAGE_MODEL = "models/language"
 
 
 def detect_language(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Learn languages from the enriched reviews, save the model, and label every raw review."""
+    """Learn languages from the enriched reviews, save the model, and label every raw review.
+
+    Only blank comments are ``unknown``; any other gets the most likely of the learned codes.
+    """
     model = train_language_model(Warehouse(spark, out_dir), data_dir)
     reviews = spread(read_input(spark, data_dir, "reviews"))
     return language.with_language(reviews, model).select("id", "langue")
@@ -30,7 +33,11 @@ def detect_language(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def evaluate_language_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Measure language detection on labelled comments that it was not trained on."""
+    """Measure language detection on labelled comments that it was not trained on.
+
+    A fifth of the distinct comments is ``held_out``. Every labelled staged review is returned with
+    its prediction, and the accuracy per language is logged and written.
+    """
     reviews = inputs.staged_reviews(spark, data_dir, "id", "commentaire", "langue")
     examples = language.language_examples(reviews)
     return _fit_and_report(examples, language.FEATURE_SET, out_dir, "language_trial")
@@ -39,7 +46,10 @@ def evaluate_language_model(
 def learn_sentiment_labels(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Learn sentiment for all languages from labelled reviews, and test it on unseen comments."""
+    """Learn sentiment for all languages from labelled reviews, and test it on unseen comments.
+
+    This is the alternative to a lexicon. It sees only the comment, never the stars.
+    """
     reviews = inputs.staged_reviews(spark, data_dir, "id", "commentaire", "sentiment")
     labelled = reviews.withColumn("label", F.lower("sentiment"))
     examples = labelled.where(F.col("label").isin(*SENTIMENTS))
@@ -47,7 +57,10 @@ def learn_sentiment_labels(
 
 
 def learn_topic_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Learn the named topics from labelled reviews, so that new ones get them without a refit."""
+    """Learn the named topics from labelled reviews, so that new ones get them without a refit.
+
+    Reviews whose topic has no name are left out. Accuracy is measured on held-out comments.
+    """
     reviews = inputs.staged_reviews(spark, data_dir, "id", "commentaire", "topic")
     examples = join_lookup(reviews, read_input(spark, data_dir, "topic_labels"), "topic", "inner")
     return _fit_and_report(examples, "words", out_dir, "topic_labels")

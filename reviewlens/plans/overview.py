@@ -28,16 +28,26 @@ def one_star_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_reviewer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different people reviewed each bank, per year and overall."""
+    """Estimate how many different people reviewed each bank, per year and overall.
+
+    People are told apart by name. Copies of a review cannot change the estimate, so the raw table
+    is read without staging.
+    """
     reviews = read_input(spark, data_dir, "reviews")
     return sketches.author_counts(reviews, inputs.staged_branches(spark, data_dir))
 
 
 def approx_collection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate per batch how old reviews are when they are fetched."""
+    """Estimate per batch how old reviews are when they are fetched.
+
+    The percentiles and the maximum are in seconds. They show how late data can arrive.
+    """
     return sketches.fetch_delays(inputs.lookups(spark, data_dir))
 
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each language's most frequent words, the candidates for a stop list."""
+    """Estimate each language's most frequent words, the candidates for a stop list.
+
+    Every word that makes up half a percent of its language's tokens is reported.
+    """
     return sketches.frequent_terms(inputs.staged_reviews(spark, data_dir, "langue", "commentaire"))

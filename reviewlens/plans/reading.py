@@ -16,21 +16,32 @@ from reviewlens.sources.warehouse import Warehouse
 
 
 def read_place_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Read saved place searches into one row per hit."""
+    """Read saved place searches into one row per hit.
+
+    A place found by several searches appears each time. Hits without a place id are skipped, and a
+    missing address becomes ``''``.
+    """
     searches = inputs.searches(spark, data_dir)
     Warehouse(spark, out_dir).set_aside("search_responses", responses.unusable(searches))
     return fetching.search_hits(searches)
 
 
 def read_place_details(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Read saved place lookups, keeping the last usable one per batch and place."""
+    """Read saved place lookups, keeping the last usable one per batch and place.
+
+    A later failure never hides an earlier success. ``n_reviews`` counts the lookup's reviews.
+    """
     lookups = inputs.lookups(spark, data_dir)
     Warehouse(spark, out_dir).set_aside("detail_responses", responses.unusable(lookups))
     return fetching.lookup_summaries(lookups)
 
 
 def flatten_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give one row per search hit and review in its place's lookup."""
+    """Give one row per search hit and review in its place's lookup.
+
+    A hit takes the last usable lookup of its own batch. This is what the loading jobs store, so a
+    place that is found twice gives its reviews twice.
+    """
     hits, lookups = inputs.hits(spark, data_dir), inputs.lookups(spark, data_dir)
     return fetching.with_timestamp(fetching.fetched_reviews(hits, lookups))
 
@@ -38,7 +49,10 @@ def flatten_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_review_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Read JSON history files, counting missing and damaged ones as empty."""
+    """Read JSON history files, counting missing and damaged ones as empty.
+
+    There is one row per review in a file, repeats included, with its date as epoch seconds.
+    """
     history = inputs.history(spark, data_dir)
     Warehouse(spark, out_dir).set_aside("history_files", responses.unusable(history))
     return fetching.history_reviews(history)
@@ -47,19 +61,29 @@ def read_review_history(
 def read_branch_directory(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Read branch directory CSV files into the branch table's layout."""
+    """Read branch directory CSV files into the branch table's layout.
+
+    Every accepted record stays, even if its place repeats. The files have no coordinates.
+    """
     records = _read_csv(spark, data_dir, out_dir, csv_records.parse_directory, "directory_records")
     return places.directory_branches(records)
 
 
 def read_place_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Read CSV files of published ratings, keeping each place's latest figures."""
+    """Read CSV files of published ratings, keeping each place's latest figures.
+
+    The files show an unrated place as 0.0 with no votes. That becomes a null ``rating``, so that it
+    cannot pull a mean down.
+    """
     records = _read_csv(spark, data_dir, out_dir, csv_records.parse_ratings, "rating_records")
     return places.published_ratings(records)
 
 
 def read_review_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Read wide review CSV files, whose quoted text may span lines."""
+    """Read wide review CSV files, whose quoted text may span lines.
+
+    Only an empty field is null: a review that says ``None`` or ``NA`` stays text.
+    """
     return _read_csv(spark, data_dir, out_dir, csv_records.parse_wide_reviews, "review_records")
 
 

@@ -15,26 +15,39 @@ def search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def register_branches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Add the places first seen in search responses to the place table, and return the table."""
+    """Add the places first seen in search responses to the place table, and return the table.
+
+    A new place takes name and address from its first hit. Stored places never change.
+    """
     table = stored.places(Warehouse(spark, out_dir), data_dir)
     table.append(places.unseen_places(inputs.hits(spark, data_dir), table.read()))
     return stored.with_is_new(table)
 
 
 def latest_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each place's most recently seen name and address."""
+    """Give each place's most recently seen name and address.
+
+    Batches decide what is recent, so a response that landed late cannot bring back an old name.
+    """
     return places.latest_names(inputs.hits(spark, data_dir))
 
 
 def place_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each place's name from batch to batch, which the insert-only place table cannot."""
+    """Track each place's name from batch to batch, which the insert-only place table cannot.
+
+    There is one row per version of a name; ``to_batch`` is null for the current one.
+    """
     return places.name_versions(inputs.hits(spark, data_dir))
 
 
 def upsert_branch_directory(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge landed directory files into the branch table; ``action`` tells each row's fate."""
+    """Merge landed directory files into the branch table; ``action`` tells each row's fate.
+
+    A place's last record counts. It updates names and address, never the coordinates, and its empty
+    fields erase nothing.
+    """
     warehouse = Warehouse(spark, out_dir)
     records = csv_records.parse_directory(read_input(spark, data_dir, "csv_records"))
     warehouse.set_aside("directory_records", csv_records.rejected(records))

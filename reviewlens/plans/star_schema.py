@@ -24,17 +24,26 @@ MODEL_KEYS = {
 
 
 def stage_branches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the raw branch list and drop its repeated and unidentified rows."""
+    """Clean the raw branch list and drop its repeated and unidentified rows.
+
+    Names lose punctuation and capitals. A place whose rows still differ keeps them all.
+    """
     return inputs.staged_branches(spark, data_dir)
 
 
 def stage_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the first copy of each commented review, with its text cleaned."""
+    """Keep the first copy of each commented review, with its text cleaned.
+
+    Copies are recognised by their raw text. Cleaning drops punctuation and capitals only.
+    """
     return staging.cleaned_reviews(read_input(spark, data_dir, "enriched_reviews"))
 
 
 def dim_bank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the bank dimension."""
+    """Build the bank dimension.
+
+    It has a row per staged branch, and ``bank_id`` is that branch's place id.
+    """
     return star.bank_dimension(inputs.staged_branches(spark, data_dir))
 
 
@@ -44,29 +53,44 @@ def dim_branch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the dimension of geocoded branches."""
+    """Build the dimension of geocoded branches.
+
+    ``location_id`` is the MD5 of the place id. Coordinates must be present but are not checked.
+    """
     return star.location_dimension(inputs.staged_branches(spark, data_dir))
 
 
 def dim_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the dimension of sentiment labels."""
+    """Build the dimension of sentiment labels.
+
+    The labels that staged reviews have are lower-cased and numbered alphabetically from 1.
+    """
     return star.sentiment_dimension(inputs.staged_reviews(spark, data_dir, "sentiment"))
 
 
 def fact_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the review fact: exactly one row per staged review, with its four dimension keys."""
+    """Build the review fact: exactly one row per staged review, with its four dimension keys.
+
+    A key is null where the branch list lacks the place, its name or its coordinates.
+    """
     return star.review_fact(*_fact_sources(spark, data_dir))
 
 
 def fact_reviews_literal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the legacy fact, which repeats a review for every branch of the same name."""
+    """Build the legacy fact, which repeats a review for every branch of the same name.
+
+    It is for comparison with old dashboards during a migration; use `fact_reviews` otherwise.
+    """
     return legacy.review_fact(*_fact_sources(spark, data_dir))
 
 
 def review_mart(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
-    """Publish ``review_mart``, one wide table for dashboards."""
+    """Publish ``review_mart``, one wide table for dashboards.
+
+    It has a row per staged review, with the language and topic that the fact does not carry.
+    """
     mart = star.wide_reviews(
         read_input(spark, data_dir, "enriched_reviews"),
         inputs.staged_branches(spark, data_dir),
@@ -78,7 +102,10 @@ def review_mart(
 def build_star_schema(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
-    """Publish the staging models, dimensions and fact; return their row, key and null counts."""
+    """Publish the staging models, dimensions and fact; return their row, key and null counts.
+
+    Where ``n_keys`` is below ``n_rows``, the branch list has conflicting rows for some place.
+    """
     models = publish_star_schema(
         Warehouse(spark, out_dir, database),
         read_input(spark, data_dir, "enriched_reviews"),

@@ -9,48 +9,76 @@ from reviewlens.sources.inputs import read_input
 
 
 def tokenize_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trim each comment, flag blank ones, and split it into tokens."""
+    """Trim each comment, flag blank ones, and split it into tokens.
+
+    Tokens are lower-case words without punctuation, in any script. None is stemmed or dropped.
+    """
     return terms.tokenized(read_input(spark, data_dir, "reviews"))
 
 
 def vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every word of the distinct reviews an id and its frequencies."""
+    """Give every word of the distinct reviews an id and its frequencies.
+
+    Ids count from 0, the most frequent word first. Storing a review again changes nothing.
+    """
     return terms.dictionary(inputs.distinct_reviews(spark, data_dir, "commentaire"))
 
 
 def bag_of_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each review into counts of vocabulary terms."""
+    """Turn each review into counts of vocabulary terms.
+
+    There is one row per review and distinct word, with the word's id in `vocabulary`.
+    """
     return terms.bags_of_words(read_input(spark, data_dir, "reviews"), vocabulary(spark, data_dir))
 
 
 def sentiment_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score and label every raw comment with the English lexicon."""
+    """Score and label every raw comment with the English lexicon.
+
+    Scores lie between -1 and 1, and up to 0.1 either way is ``Neutral``. The raw text is used
+    because capitals and punctuation add emphasis.
+    """
     reviews = spread(read_input(spark, data_dir, "reviews"))
     scored = sentiment.with_sentiment(reviews, read_input(spark, data_dir, "lexicon"))
     return scored.select("id", "score", "sentiment")
 
 
 def sentiment_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rescore enriched reviews with the lexicon of their own language."""
+    """Rescore enriched reviews with the lexicon of their own language.
+
+    The English lexicon leaves other languages neutral. It is used only for the languages that the
+    lexicon does not cover.
+    """
     reviews = spread(read_input(spark, data_dir, "enriched_reviews"))
     scored = sentiment.with_sentiment_by_language(reviews, read_input(spark, data_dir, "lexicon"))
     return scored.select("id", "lexicon_lang", "score", "sentiment")
 
 
 def label_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each enriched review's topic its business name."""
+    """Give each enriched review's topic its business name.
+
+    A topic without a name, such as ``Inconnu``, gets a null label.
+    """
     reviews = read_input(spark, data_dir, "enriched_reviews").select("id", "topic")
     labelled = star.with_topic_label(reviews, read_input(spark, data_dir, "topic_labels"))
     return labelled.select("id", "topic", "topic_label")
 
 
 def complaint_terms_by_bank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ten words that most set each bank's bad reviews apart from its good ones."""
+    """Find the ten words that most set each bank's bad reviews apart from its good ones.
+
+    Words rank by the ``ratio`` of the reviews under three stars that hold them to those above
+    three, with one added to both counts.
+    """
     enriched = read_input(spark, data_dir, "enriched_reviews")
     return terms.complaint_terms(enriched, inputs.staged_branches(spark, data_dir))
 
 
 def lexicon_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest twenty opinion words per language that the sentiment lexicon lacks."""
+    """Suggest twenty opinion words per language that the sentiment lexicon lacks.
+
+    They are the words whose reviews are rated furthest from the language's mean. The sign of
+    ``lift`` suggests that of the valence.
+    """
     reviews = inputs.staged_reviews(spark, data_dir, "langue", "note", "commentaire")
     return terms.missing_opinion_words(reviews, read_input(spark, data_dir, "lexicon"))

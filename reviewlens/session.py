@@ -32,12 +32,6 @@ def build_session(
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def is_single_process(spark: SparkSession) -> bool:
-    """Whether all tasks run in this application's own process."""
-    master = spark.sparkContext.master
-    return master == "local" or master.startswith("local[")
-
-
 def local_rows(spark: SparkSession, schema: StructType, rows: Iterable[Sequence] = ()) -> DataFrame:
     """A few rows, or none, as a DataFrame whose size the optimizer knows."""
     named = [dict(zip(schema.names, row)) for row in rows]

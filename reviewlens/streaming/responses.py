@@ -25,7 +25,10 @@ _RETRY_LIST = layout(_PLACE_IN_BATCH, n_hits=BIGINT, n_failed=BIGINT)
 def incremental_reviews(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Append the reviews of each new lookup once, with new ids, and return all appended."""
+    """Append the reviews of each new lookup once, with new ids, and return all appended.
+
+    Lookups need no search hit here, and none is too old. Unusable ones are set aside.
+    """
     warehouse = Warehouse(spark, out_dir)
     schema = layout(layout(detail_id=BIGINT, review_pos=INT), REVIEWS)
     appended = warehouse.table("streamed/avis", schema)

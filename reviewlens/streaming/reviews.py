@@ -31,7 +31,10 @@ _BANK_MONTHS = layout(
 def stream_review_sentiment(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Score each arriving review with the English lexicon, and return all scored so far."""
+    """Score each arriving review with the English lexicon, and return all scored so far.
+
+    The scores equal those of the batch job, without waiting for the weekly enrichment.
+    """
     scored = Warehouse(spark, out_dir).table("streamed/review_sentiment", _SCORED)
     lexicon = read_input(spark, data_dir, "lexicon")
 

@@ -10,6 +10,7 @@ from reviewlens.plans import reading, storage
 from reviewlens.schemas import STRING, layout
 from reviewlens.sources.database import Database
 from reviewlens.sources.inputs import read_input
+from tests.support.catalogue import documented_columns
 from tests.support.comparing import assert_rows, rows_of
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -19,10 +20,15 @@ def command(*arguments: object) -> int:
     return cli.main([str(argument) for argument in arguments])
 
 
-def test_every_job_is_listed_with_its_purpose(capsys):
+def test_every_job_is_listed_with_its_purpose_and_documented(capsys):
     command("list")
     lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
-    assert [name for name, _ in lines] == list(JOBS)
+    assert [name for name, _ in lines] == list(JOBS) == list(documented_columns())
+
+
+def test_a_job_is_described_by_its_docstring(capsys):
+    command("describe", "review_volume")
+    assert "weeks start on Monday" in capsys.readouterr().out
 
 
 def test_a_result_is_written_where_locate_finds_it(spark, inputs, out_dir, capsys):

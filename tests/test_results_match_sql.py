@@ -1,23 +1,12 @@
 """Every job whose result SQL can state returns exactly that result."""
 
-import importlib
-import importlib.util
-
 import pytest
 
 from reviewlens.jobs import JOBS
+from tests.support.catalogue import documented_columns, stated_sql
 from tests.support.comparing import assert_matches_sql
 from tests.support.tables import settings
 
-
-def stated_sql(name: str) -> str | None:
-    """The constant named after the job in the ``*_sql`` module beside it."""
-    module = f"{JOBS[name].__module__}_sql"
-    if importlib.util.find_spec(module) is None:
-        return None
-    return getattr(importlib.import_module(module), name.upper(), None)
-
-
 pytestmark = pytest.mark.parametrize("name", [name for name in JOBS if stated_sql(name)])
 
 
@@ -32,4 +21,6 @@ def test_on_awkward_tables_without_broadcasts_outside_utc(spark, awkward_dir, na
 
 
 def test_on_empty_tables(spark, inputs, name):
-    assert_matches_sql(JOBS[name](spark, inputs.path), stated_sql(name), inputs.path)
+    result = JOBS[name](spark, inputs.path)
+    assert_matches_sql(result, stated_sql(name), inputs.path)
+    assert result.columns == documented_columns()[name]
