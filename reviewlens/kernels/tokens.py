@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 
 CHUNK_SCHEMA = "vocabulary ARRAY<STRUCT<term: STRING, n: BIGINT>>, lengths BINARY, terms BINARY"
 _PACKED = np.dtype("<i4")
+_PORTION_BYTES = 2 * 1024**2
 
 
 class Tokens(NamedTuple):
@@ -33,6 +34,13 @@ class Tokens(NamedTuple):
         return shared.take(pc.index_in(self.vocabulary, known.take(shared)))
 
 
+def portions(texts: pa.Array) -> list[pa.Array]:
+    """The texts in order, a few megabytes at a time, which bounds the memory for long ones."""
+    filled = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()) // _PORTION_BYTES
+    runs = np.split(np.arange(len(texts)), np.flatnonzero(np.diff(filled)) + 1)
+    return [texts.take(rows) for rows in runs]
+
+
 def tokenize(texts: pa.Array) -> Tokens:
     """Split the texts on white space, then rid each distinct piece of its punctuation."""
     pieces = pc.utf8_split_whitespace(texts)
@@ -43,9 +51,9 @@ def tokenize(texts: pa.Array) -> Tokens:
 
 
 def to_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tokenize each batch's ``text`` into a single row, which is cheap to read again and again."""
-    for batch in batches:
-        rows, terms, vocabulary = tokenize(batch["text"])
+    """Tokenize each portion of ``text`` into one row, which is cheap to read again and again."""
+    for texts in (portion for batch in batches for portion in portions(batch["text"])):
+        rows, terms, vocabulary = tokenize(texts)
         counted = pa.StructArray.from_arrays([vocabulary, np.bincount(terms)], ["term", "n"])
         yield pa.record_batch(
             {

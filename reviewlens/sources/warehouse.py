@@ -25,6 +25,8 @@ class Warehouse:
     ) -> None:
         self.spark = spark
         self.location = files.qualified(spark, location or files.new_folder(spark, "output"))
+        if location is None:
+            log.info("no output location was given; writing to %s", self.location)
         digest = hashlib.sha256(self.location.encode()).hexdigest()
         self.database = database or f"reviewlens_{digest[:12]}"
 

@@ -59,9 +59,10 @@ def test_any_comment_gets_a_label_and_line_breaks_count_as_spaces(spark, feature
     labelled = [("slow queue", "wait"), ("queue", "wait"), ("kind staff", "team"), ("", "team")]
     examples = frame(spark, "commentaire STRING, label STRING", labelled)
     model = CommentClassifier.fit(examples, feature_set)
-    reviews = comments(spark, ["SLOW\r\nqueue", "kind\nstaff", *COMMENTS])
+    decided_by_its_end = "xyz " * 600_000 + "slow queue"
+    reviews = comments(spark, ["SLOW\r\nqueue", decided_by_its_end, "kind\nstaff", *COMMENTS])
     predicted = [label for _, label in sorted(rows_of(reviews.select("id", model.prediction())))]
-    assert predicted[:2] == ["wait", "team"] and set(predicted) == {"wait", "team"}
+    assert predicted[:3] == ["wait", "wait", "team"] and set(predicted) == {"wait", "team"}
 
 
 def test_a_wrong_label_does_not_win_by_being_copied(spark):

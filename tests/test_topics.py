@@ -133,6 +133,11 @@ class TestInference:
     def test_a_mixture_is_the_same_to_the_last_digit_in_any_batch(self):
         assert self.infer(self.texts) == [self.infer([text])[0] for text in self.texts]
 
+    def test_a_batch_of_very_long_texts_is_inferred_whole(self):
+        texts = ["queue1 " * 200_000 + "loan1 " * 200_000, "card1", "queue1 " * 400_000, "?"]
+        assert self.infer(texts) == [self.infer([text])[0] for text in texts]
+        assert self.infer(texts)[0] != self.infer(texts)[2]
+
     def test_mixtures_follow_the_textbook_updates(self):
         digamma = np.vectorize(lambda x: (math.lgamma(x + 1e-5) - math.lgamma(x - 1e-5)) / 2e-5)
         log_beta = digamma(self.counts) - digamma(self.counts.sum(axis=1))[:, None]
