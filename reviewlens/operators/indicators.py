@@ -109,20 +109,24 @@ def cube(reviews: DataFrame, branches: DataFrame) -> DataFrame:
     ``rolled_up`` adds 4 where the bank is summed over, 2 for the year and 1 for the sentiment.
     A place has one bank, so counts of places add up across banks and need no distinct count.
     """
-    cells = ("review_year", "sentiment_label")
-    year, label = F.year("date_review").alias(cells[0]), F.lower("sentiment").alias(cells[1])
-    sums = [F.sum(name).alias(name) for name in ("n_reviews", "n_rated", "stars")]
-    subsets = [["banque_id", *kept] for kept in (cells, cells[:1], cells[1:], ())]
-    per_place = (
-        reviews.groupBy("banque_id", year, label)
-        .agg(*rating_totals())
-        .groupingSets(subsets, "banque_id", *cells)
-        .agg(F.grouping_id().alias("rolled_up"), F.lit(1).alias("n_places"), *sums)
+    year, label = F.year("date_review").alias("year"), F.lower("sentiment").alias("label")
+    finest = reviews.groupBy("banque_id", year, label).agg(*rating_totals())
+    cells = {
+        "review_year": F.when(F.col("rolled_up").isin(0, 1), F.col("year")),
+        "sentiment_label": F.when(F.col("rolled_up").isin(0, 2), F.col("label")),
+    }
+    # A place has few rows by now, and one shuffle serves both its subtotals and the join.
+    subsets = (
+        finest.repartition("banque_id")
+        .withColumn("rolled_up", F.explode(F.lit([0, 1, 2, 3])))
+        .withColumns(cells)
+        .drop("year", "label")
     )
+    per_place = add_up(subsets, "banque_id", "rolled_up", *cells).withColumn("n_places", F.lit(1))
     per_bank = add_up_by_bank(per_place, branches, "rolled_up", *cells)
     all_banks = F.when(F.col("scope") == "all", 4).otherwise(0)
     return _overall_and_per_bank(per_bank, "rolled_up", *cells).select(
-        (F.col("rolled_up") + all_banks).cast("int").alias("rolled_up"),
+        (F.col("rolled_up") + all_banks).alias("rolled_up"),
         "bank_name",
         *cells,
         "n_reviews",

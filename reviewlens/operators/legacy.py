@@ -2,6 +2,8 @@
 
 It matches branches by name, so a review repeats for every branch that shares its branch's name.
 It also compares a place id with a hashed location key, so in practice it finds no location.
+
+The functions read the staged ``branches`` several times, so those should be stored.
 """
 
 from pyspark.sql import DataFrame

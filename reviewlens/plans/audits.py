@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlens.execution import materialize
 from reviewlens.operators import audits, legacy, places, quality
 from reviewlens.plans import inputs
 from reviewlens.plans.star_schema import fact_reviews
@@ -20,7 +21,7 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The legacy fact's repeats are counted without building its rows.
     """
-    branches = inputs.staged_branches(spark, data_dir)
+    branches = materialize(inputs.staged_branches(spark, data_dir))
     keys = [*_source_keys(spark, data_dir), quality.Key("stage_branches", branches, "place_id")]
     fact_rows = legacy.fact_row_counts(read_input(spark, data_dir, "enriched_reviews"), branches)
     in_legacy_fact = quality.repeats("fact_reviews_literal", "review_id", fact_rows)
@@ -70,7 +71,7 @@ def name_join_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     The legacy fact's rows are counted, not built, since there can be very many.
     """
     reviews = inputs.staged_reviews(spark, data_dir, "banque_id", "note")
-    return audits.legacy_bias(reviews, inputs.staged_branches(spark, data_dir))
+    return audits.legacy_bias(reviews, materialize(inputs.staged_branches(spark, data_dir)))
 
 
 def published_rating_gap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,7 +81,8 @@ def fact_reviews_literal(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It is for comparison with old dashboards during a migration; use `fact_reviews` otherwise.
     """
-    return legacy.review_fact(*_fact_sources(spark, data_dir))
+    reviews, branches, sentiments = _fact_sources(spark, data_dir)
+    return legacy.review_fact(reviews, materialize(branches), sentiments)
 
 
 def review_mart(
