@@ -13,7 +13,6 @@ from reviewlens.execution import spread
 from reviewlens.functions.dates import from_epoch_seconds
 from reviewlens.functions.evaluation import once
 from reviewlens.schemas import BIGINT, DOUBLE, INT, STRING, TIMESTAMP, layout
-from reviewlens.sources.formats import CSV_DIALECT
 
 # The fields of each layout, in file order. Header names are not used; some contain spaces.
 DIRECTORY = layout(bank_name=STRING, branch_name=STRING, place_id=STRING, address=STRING)
@@ -25,7 +24,8 @@ WIDE_REVIEWS = layout(
 )
 LAYOUTS = {"directory": DIRECTORY, "ratings": RATINGS, "reviews": WIDE_REVIEWS}
 
-# Possessive quantifiers keep matching linear, and off the stack, for fields of any length.
+# Used in place of from_csv, which accepts stray quotes and loses NUL characters. Possessive
+# quantifiers keep matching linear, and off the stack, for fields of any length.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
 _WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 _DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
@@ -61,13 +61,11 @@ def rejected(parsed: DataFrame) -> DataFrame:
 
 
 def _parse(records: DataFrame, layout_name: str) -> DataFrame:
-    schema = LAYOUTS[layout_name]
-    as_text = ", ".join(f"{name} STRING" for name in schema.names)
-    options = {option: str(value) for option, value in CSV_DIALECT.items()} | {"lineSep": "\n"}
-    texts = {name: F.col("fields")[name] for name in schema.names}
+    schema, raw_text = LAYOUTS[layout_name], F.col("raw_text")
+    texts = {name: F.get("fields", index) for index, name in enumerate(schema.names)}
     values = {field.name: _typed(texts[field.name], field.dataType) for field in schema}
 
-    well_formed = F.col("raw_text").rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(schema) - 1}}}\z")
+    well_formed = raw_text.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(schema) - 1}}}\z")
     rejection = F.when(~well_formed, f"not {len(schema)} well-formed fields")
     for field in schema:
         if field.dataType != STRING:
@@ -75,7 +73,8 @@ def _parse(records: DataFrame, layout_name: str) -> DataFrame:
             rejection = rejection.when(invalid, f"invalid {field.name}")
 
     data = records.where((F.col("layout") == layout_name) & (F.col("record_no") != 1))
-    split = spread(data).withColumn("fields", once(F.from_csv("raw_text", as_text, options)))
+    fields = F.regexp_extract_all(F.concat(raw_text, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    split = spread(data).withColumn("fields", once(F.transform(fields, _unquoted)))
     return split.select(
         "record_id",
         *(value.alias(name) for name, value in values.items()),
@@ -86,6 +85,12 @@ def _parse(records: DataFrame, layout_name: str) -> DataFrame:
     )
 
 
+def _unquoted(field: Column) -> Column:
+    """The text of a well-formed field; null if it is empty."""
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inner).otherwise(field))
+
+
 def _typed(text: Column, kind: DataType) -> Column:
     """The field's value; null where a cast would fail or be lenient, as with `` 4`` or ``NaN``."""
     if kind == STRING:

@@ -30,15 +30,17 @@ class FileFormat:
         return spark.read.load(list(paths), self.source, schema, **self.options)
 
 
-# Spark's defaults would trim values and escape quotes with a backslash.
-CSV_DIALECT = {
+_CSV_FILES = {
     "encoding": "UTF-8",
+    "header": True,
+    # Spark's defaults would escape quotes with a backslash and trim values.
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    # A file with line breaks inside fields cannot be split between tasks, so files are kept short.
+    "multiLine": True,
+    "maxRecordsPerFile": 1_000_000,
 }
-# A CSV file with line breaks inside fields cannot be split between tasks, so files are kept short.
-_CSV_FILES = {**CSV_DIALECT, "header": True, "multiLine": True, "maxRecordsPerFile": 1_000_000}
 _TIME = "yyyy-MM-dd HH:mm:ss"
 
 PARQUET = FileFormat("parquet")

@@ -1,5 +1,9 @@
 """Loading jobs can be stopped, repeated and continued without adding anything twice."""
 
+import csv
+import io
+import itertools
+
 import pytest
 
 from reviewlens.plans import ingest, ingest_sql, reading, registers, registers_sql, storage
@@ -93,5 +97,15 @@ def test_rejected_records_are_set_aside_with_their_text_and_the_reason(spark, in
     assert_rows(rejected.select("raw_text", "rejection"), reasons.items())
 
 
+def test_every_short_field_is_read_as_the_csv_module_wrote_it(spark, inputs):
+    values = ["".join(characters) for characters in itertools.product('a", \n\r\0\\#', repeat=3)]
+    records = []
+    for number, value in enumerate(values):
+        csv.writer(line := io.StringIO()).writerow([value] * 4)
+        records.append((number, "f.csv", "directory", 2, line.getvalue().removesuffix("\r\n")))
+    result = reading.read_branch_directory(spark, inputs.land(csv_records=records))
+    assert_rows(result, [(n, *[value] * 4, None, None) for n, value in enumerate(values)])
+
+
 def test_a_missing_history_counts_as_empty(spark, tmp_path):
     assert reading.read_review_history(spark, str(tmp_path)).isEmpty()
