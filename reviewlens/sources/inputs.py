@@ -6,8 +6,12 @@ from reviewlens import files
 from reviewlens.schemas import INPUTS
 from reviewlens.sources.formats import PARQUET
 
-# Bounds the work that a restarted stream has to repeat.
-FILES_PER_BATCH = 10_000
+_STREAM_OPTIONS = {
+    # Bounds the work that a restarted stream has to repeat.
+    "maxFilesPerTrigger": 10_000,
+    # By default, a new file is skipped if it is dated over a week before the newest one.
+    "maxFileAge": "36500d",
+}
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -26,11 +30,8 @@ def read_optional_input(spark: SparkSession, data_dir: str, name: str) -> DataFr
     return PARQUET.read(spark, INPUTS[name], *found)
 
 
-def stream_input(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
+def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of its files, with its declared schema."""
     # A file stream takes a plain path only if it is a folder; a glob also matches a single file.
     pattern = input_path(data_dir, f"{{{name}}}")
-    reader = spark.readStream.schema(INPUTS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(pattern)
+    return spark.readStream.schema(INPUTS[name]).options(**_STREAM_OPTIONS).parquet(pattern)

@@ -1,5 +1,8 @@
 """Incremental jobs end with the same rows however their input is split, ordered or replayed."""
 
+import os
+from pathlib import Path
+
 import pytest
 
 from reviewlens.operators.indicators import add_up
@@ -57,6 +60,14 @@ def test_streamed_reviews_get_unique_ids_above_the_stored_ones(spark, inputs, ou
     assert set_aside.count() == set_aside.select("detail_id").distinct().count() > 0
 
 
+def test_a_file_that_lands_with_an_old_date_is_not_skipped(spark, inputs, out_dir):
+    reviews.stream_distinct_reviews(spark, inputs.land(reviews=[(1, "P1")]), out_dir)
+    late_file = max(Path(inputs.land(reviews=[(2, "P2")]), "reviews.parquet").iterdir())
+    os.utime(late_file, (86_400, 86_400))
+    result = reviews.stream_distinct_reviews(spark, inputs.path, out_dir)
+    assert_rows(result.select("id"), [(1,), (2,)])
+
+
 def test_a_merged_table_is_rewritten_only_now_and_then(spark, out_dir):
     totals = MergedTable(Table(spark, out_dir), lambda rows: add_up(rows, "key"))
     n_parts = []
