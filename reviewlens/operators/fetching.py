@@ -47,6 +47,13 @@ def lookup_summaries(lookups: DataFrame) -> DataFrame:
     return latest_lookups(sized).withColumnRenamed("elements", "n_reviews")
 
 
+def hits_without_lookup(hits: DataFrame, lookups: DataFrame) -> DataFrame:
+    """The hits whose batch has no usable lookup of their place."""
+    keys = ["batch_id", "place_id"]
+    served = lookups.where(is_usable()).groupBy(keys).agg(F.count("*").alias("n_usable"))
+    return join_lookup(hits, served, keys).where(F.isnull("n_usable")).drop("n_usable")
+
+
 def each_review(rows: DataFrame) -> DataFrame:
     """One row per element of a lookup or history file, as ``review_pos`` and ``review``."""
     return rows.select("*", F.posexplode("elements").alias("review_pos", "review")).drop("elements")

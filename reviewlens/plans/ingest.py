@@ -13,7 +13,7 @@ from reviewlens.execution import materialize
 from reviewlens.operators import fetching, places
 from reviewlens.operators.ordering import next_id
 from reviewlens.plans import inputs, stored
-from reviewlens.plans.loads import Load, pending_loads
+from reviewlens.plans.loads import Ledger, Load
 from reviewlens.plans.reading import flatten_reviews
 from reviewlens.schemas import BIGINT, layout
 from reviewlens.session import run_together
@@ -37,7 +37,7 @@ def weekly_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None
     registered, history, reviews = stored.open_tables(
         warehouse, data_dir, stored.places, stored.history, stored.reviews
     )
-    for load in pending_loads(warehouse, data_dir, history, reviews):
+    for load in Ledger(warehouse, data_dir).pending(history, reviews):
         _load_weekly(load, warehouse, registered, history, reviews)
     return reviews.read()
 
@@ -50,7 +50,7 @@ def daily_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     warehouse = Warehouse(spark, out_dir)
     registered, reviews = stored.open_tables(warehouse, data_dir, stored.places, stored.reviews)
-    for load in pending_loads(warehouse, data_dir, reviews):
+    for load in Ledger(warehouse, data_dir).pending(reviews):
         _load_daily(load, warehouse, registered, reviews)
     return places.load_summary(stored.with_is_new(registered), stored.with_is_new(reviews))
 
@@ -64,7 +64,7 @@ def bank_keyed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     warehouse = Warehouse(spark, out_dir)
     banks = stored.banks(warehouse, data_dir)
     reviews = warehouse.table("avis_par_banque", layout(layout(bank_id=BIGINT), WIDE_REVIEWS))
-    for load in pending_loads(warehouse, data_dir, reviews):
+    for load in Ledger(warehouse, data_dir).pending(reviews):
         _load_by_bank(load, warehouse, banks, reviews)
     return reviews.read()
 
@@ -76,7 +76,7 @@ def append_history(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     warehouse = Warehouse(spark, out_dir)
     history = stored.history(warehouse, data_dir)
-    for load in pending_loads(warehouse, data_dir, history):
+    for load in Ledger(warehouse, data_dir).pending(history):
         history.append_once(load.reviews(), load.tag)
     return history.read()
 
@@ -108,11 +108,11 @@ def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _load_weekly(
     load: Load, warehouse: Warehouse, registered: Table, history: Table, reviews: Table
 ) -> None:
-    new_places = places.unseen_places(load.hits(), registered.read())
+    new_places = places.unseen_places(load.hits, registered.read())
     fetched, _, _ = run_together(
         warehouse.spark,
         lambda: fetching.with_ids(load.reviews(), next_id(reviews.read())),
-        lambda: warehouse.set_aside("loaded_responses", load.unusable_responses(), load.tag),
+        lambda: warehouse.set_aside("loaded_responses", load.unusable, load.tag),
         lambda: registered.append_once(new_places, load.tag),
     )
     run_together(
@@ -134,7 +134,7 @@ def _load_daily(load: Load, warehouse: Warehouse, registered: Table, reviews: Ta
 
 
 def _load_by_bank(load: Load, warehouse: Warehouse, banks: Table, reviews: Table) -> None:
-    first_hits = load.hits().where(F.col("hit_pos") < HITS_PER_SEARCH)
+    first_hits = load.hits.where(F.col("hit_pos") < HITS_PER_SEARCH)
     wide = materialize(fetching.wide_reviews(first_hits, load.lookups))
     export = warehouse.table("avis_par_banque_csv", file_format=CSV)
     run_together(

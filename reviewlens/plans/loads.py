@@ -1,16 +1,18 @@
-"""Exactly-once loading of search responses into several tables.
+"""Exactly-once loading of search and lookup responses into several tables.
 
-A *load* is the set of searches that had not been loaded when it began, so a response that lands
-after the rest of its batch is picked up by the next load. The set is written down first. Every
-table then takes the load in one write, tagged with the load's name. After a stop, the same load
-is offered again, and the tables that already have it skip it.
+A *load* consists of the responses that had not been loaded when it began. It is written down
+first: its searches one by one, and its lookups by their highest id, since ids rise as they land.
+Every table then takes the load in one write, tagged with the load's name. After a stop, the same
+load is offered again, and the tables that already have it skip it.
+
+Either a search or its lookups may land late. A hit's reviews belong to the first load that has
+both the hit and a usable lookup for it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.execution import materialize
@@ -19,56 +21,76 @@ from reviewlens.schemas import BIGINT, layout
 from reviewlens.session import run_together
 from reviewlens.sources import responses
 from reviewlens.sources.inputs import read_input
-from reviewlens.sources.tables import Table
+from reviewlens.sources.tables import Part, Table
 from reviewlens.sources.warehouse import Warehouse
 
+_LEDGER = layout(batch_id=BIGINT, search_id=BIGINT, last_detail_id=BIGINT)
+
 
 @dataclass(frozen=True)
 class Load:
-    """Some parsed searches, and the parsed lookups of their batches."""
+    """The hits that are due, the parsed lookups of their batches, and the unusable responses."""
 
     tag: str
-    searches: DataFrame
+    hits: DataFrame
     lookups: DataFrame
-
-    def hits(self) -> DataFrame:
-        """The places that the load's searches found."""
-        return fetching.search_hits(self.searches)
+    unusable: DataFrame
 
     def reviews(self) -> DataFrame:
         """The reviews of each hit, their dates as epoch seconds."""
-        return fetching.fetched_reviews(self.hits(), self.lookups)
-
-    def unusable_responses(self) -> DataFrame:
-        """The searches and lookups that are missing, malformed or failed."""
-        searches, lookups = responses.unusable(self.searches), responses.unusable(self.lookups)
-        return searches.unionByName(lookups, allowMissingColumns=True)
-
-
-def pending_loads(warehouse: Warehouse, data_dir: str, *targets: Table) -> Iterator[Load]:
-    """The earlier loads that one of the targets lacks, then a load of all new searches, if any."""
-    ledger = warehouse.table("loads", layout(search_id=BIGINT))
-    searches = read_input(warehouse.spark, data_dir, "search_responses")
-    lookups = read_input(warehouse.spark, data_dir, "detail_responses")
-
-    begun = ledger.parts()
-    for part in begun:
-        if not all(target.has(part.tag) for target in targets):
-            yield _parse(part.tag, ledger.read([part]), searches, lookups)
-    new = searches.join(ledger.read(begun), "search_id", "left_anti")
-    if not new.isEmpty():
-        tag = f"load{len(begun) + 1}"
-        yield _parse(tag, ledger.append(new, tag), searches, lookups)
-
-
-def _parse(tag: str, claimed: DataFrame, searches: DataFrame, lookups: DataFrame) -> Load:
-    """Parse each of the load's bodies once. Lookups of other batches are skipped in the scan."""
-    own_searches = searches.join(claimed, "search_id", "left_semi")
-    first, last = own_searches.agg(F.min("batch_id"), F.max("batch_id")).first()
-    own_lookups = lookups.where(F.col("batch_id").between(first, last))
-    parsed = run_together(
-        searches.sparkSession,
-        partial(materialize, responses.parse_searches(own_searches)),
-        partial(materialize, responses.parse_lookups(own_lookups)),
-    )
-    return Load(tag, *parsed)
+        return fetching.fetched_reviews(self.hits, self.lookups)
+
+
+class Ledger:
+    """The record of which responses each load consists of, with one part per load."""
+
+    def __init__(self, warehouse: Warehouse, data_dir: str) -> None:
+        self._table = warehouse.table("loads", _LEDGER)
+        self._searches = read_input(warehouse.spark, data_dir, "search_responses")
+        self._lookups = read_input(warehouse.spark, data_dir, "detail_responses")
+
+    def pending(self, *targets: Table) -> Iterator[Load]:
+        """Record any new responses as a load, then offer each load that a target lacks."""
+        self._record_new_responses()
+        parts = self._table.parts()
+        for index, part in enumerate(parts):
+            if not all(target.has(part.tag) for target in targets):
+                yield self._parse(part, earlier=parts[:index])
+
+    def _record_new_responses(self) -> None:
+        earlier = self._table.parts()
+        searches = self._searches.join(self._table.read(earlier), "search_id", "left_anti")
+        lookups = self._lookups.where(~self._is_lookup_of(earlier))
+        if searches.isEmpty() and lookups.isEmpty():
+            return
+        marks = lookups.groupBy("batch_id").agg(F.max("detail_id").alias("last_detail_id"))
+        entries = searches.unionByName(marks, allowMissingColumns=True)
+        self._table.append(entries, f"load{len(earlier) + 1}")
+
+    def _is_lookup_of(self, parts: Sequence[Part]) -> Column:
+        last = self._table.read(parts).agg(F.max("last_detail_id")).first()[0] if parts else None
+        return F.lit(False) if last is None else F.col("detail_id") <= last
+
+    def _parsed_searches(self, parts: Sequence[Part], in_batches: Column) -> DataFrame:
+        own = self._searches.join(self._table.read(parts), "search_id", "left_semi")
+        return responses.parse_searches(own.where(in_batches))
+
+    def _parse(self, part: Part, earlier: Sequence[Part]) -> Load:
+        """Parse the load's bodies once. Responses of other batches are skipped in the scan."""
+        batches = self._table.read([part]).agg(F.min("batch_id"), F.max("batch_id")).first()
+        in_batches = F.col("batch_id").between(*batches)
+        landed = self._lookups.where(in_batches & self._is_lookup_of([*earlier, part]))
+        searches, lookups = run_together(
+            self._table.spark,
+            lambda: materialize(self._parsed_searches([part], in_batches)),
+            lambda: materialize(responses.parse_lookups(landed)),
+        )
+
+        hits, is_old = fetching.search_hits(searches), self._is_lookup_of(earlier)
+        if earlier:
+            old_hits = fetching.search_hits(self._parsed_searches(earlier, in_batches))
+            hits = hits.unionByName(fetching.hits_without_lookup(old_hits, lookups.where(is_old)))
+        unusable = responses.unusable(searches).unionByName(
+            responses.unusable(lookups.where(~is_old)), allowMissingColumns=True
+        )
+        return Load(part.tag, hits, lookups, unusable)

@@ -58,6 +58,21 @@ def test_weekly_loads_continue_after_a_stop_and_take_late_responses(spark, input
     assert_rows(set_aside.select("search_id", "body", "status"), [(2, "{", "malformed")])
 
 
+def test_a_late_lookup_serves_only_the_hits_that_had_none(spark, inputs, out_dir):
+    data_dir = inputs.land(search_responses=[(1, 1, "Lune", None, search_body("P1", "P2"))])
+    deliveries = [
+        [(1, 1, "P1", None, lookup_body("on time")), (2, 1, "P2", None, "{}")],
+        [(3, 1, "P1", None, lookup_body("not needed")), (4, 1, "P2", None, lookup_body("late"))],
+        [(5, 1, "P2", None, lookup_body("not needed"))],
+    ]
+    for lookups in deliveries:
+        inputs.land(detail_responses=lookups)
+        reviews = ingest.weekly_ingest(spark, data_dir, out_dir)
+    assert_rows(reviews.select("id", "commentaire"), [(1, "on time"), (2, "late")])
+    set_aside = Warehouse(spark, out_dir).table("set_aside/loaded_responses").read()
+    assert_rows(set_aside.select("detail_id", "status"), [(2, "failed")])
+
+
 def test_the_review_table_can_be_rid_of_repeats_between_loads(spark, inputs, out_dir):
     data_dir = inputs.land(
         search_responses=[(1, 1, "Lune", None, search_body("P1", "P1"))],
