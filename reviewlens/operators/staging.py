@@ -37,8 +37,9 @@ def distinct_reviews(reviews: DataFrame, *columns: str) -> DataFrame:
     wanted = columns or reviews.columns
     if "commentaire" not in wanted:
         reviews = without_text(reviews)
-    firsts = [F.min_by(name, "id").alias(name) for name in wanted if name not in REVIEW_IDENTITY]
-    return reviews.groupBy(*REVIEW_IDENTITY).agg(F.count("*"), *firsts).select(*wanted)
+    others = [name for name in wanted if name not in ("id", *REVIEW_IDENTITY)]
+    firsts = (F.min_by(name, "id").alias(name) for name in others)
+    return reviews.groupBy(*REVIEW_IDENTITY).agg(F.min("id").alias("id"), *firsts).select(*wanted)
 
 
 def merge_copies(reviews: DataFrame) -> DataFrame:

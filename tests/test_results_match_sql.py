@@ -1,26 +1,43 @@
 """Every job whose result SQL can state returns exactly that result."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
+from pyspark.sql import SparkSession
 
 from reviewlens.jobs import JOBS
 from tests.support.catalogue import documented_columns, stated_sql
 from tests.support.comparing import assert_matches_sql
-from tests.support.tables import settings
+from tests.support.tables import Inputs
+
 
-pytestmark = pytest.mark.parametrize("name", [name for name in JOBS if stated_sql(name)])
+def compare(name: str, spark: SparkSession, data_dir: str) -> None:
+    result = JOBS[name](spark, data_dir)
+    assert_matches_sql(result, stated_sql(name), data_dir)
+    assert result.columns == documented_columns()[name]
 
 
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(JOBS[name](spark, sample_dir), stated_sql(name), sample_dir)
+@pytest.fixture(scope="module")
+def cases(spark, sample_dir, awkward_dir, tmp_path_factory) -> dict[str, tuple[SparkSession, str]]:
+    """The awkward tables also get an awkward session: no broadcasts, and a zone other than UTC."""
+    awkward_session = spark.newSession()
+    awkward_session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    awkward_session.conf.set("spark.sql.session.timeZone", "America/New_York")
+    return {
+        "sample": (spark, sample_dir),
+        "awkward": (awkward_session, awkward_dir),
+        "empty": (spark, Inputs(tmp_path_factory.mktemp("empty")).path),
+    }
 
 
-@pytest.mark.usefixtures("without_broadcasts")
-def test_on_awkward_tables_without_broadcasts_outside_utc(spark, awkward_dir, name):
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        assert_matches_sql(JOBS[name](spark, awkward_dir), stated_sql(name), awkward_dir)
+@pytest.fixture(scope="module", params=[name for name in JOBS if stated_sql(name)])
+def comparisons(request, cases) -> Iterator[dict[str, Future]]:
+    """One job's comparisons, run side by side because small tables leave most cores idle."""
+    with ThreadPoolExecutor() as pool:
+        yield {tables: pool.submit(compare, request.param, *case) for tables, case in cases.items()}
 
 
-def test_on_empty_tables(spark, inputs, name):
-    result = JOBS[name](spark, inputs.path)
-    assert_matches_sql(result, stated_sql(name), inputs.path)
-    assert result.columns == documented_columns()[name]
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_the_result_is_that_of_the_sql(comparisons, tables):
+    comparisons[tables].result()
