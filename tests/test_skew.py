@@ -1,6 +1,8 @@
 """Hot keys and dense areas give exact results, and no task gets most of the work."""
 
+import itertools
 import math
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -8,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewlens.functions.geo import EARTH_RADIUS_M
-from reviewlens.operators import terms
+from reviewlens.operators import geography, terms
 from reviewlens.operators.components import connected_components
 from reviewlens.operators.joins import join_lookup
 from reviewlens.operators.neighbourhoods import blocks_in_radius
@@ -24,6 +26,13 @@ FIXED_PARTITIONS = {
 }
 
 
+def all_distances_m(positions: list[tuple[float, float]]) -> np.ndarray:
+    lat, lon = np.radians(positions).T
+    north, east = (np.sin((angle - angle[:, None]) / 2) ** 2 for angle in (lat, lon))
+    haversine = north + np.outer(np.cos(lat), np.cos(lat)) * east
+    return 2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(haversine))
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 @pytest.mark.parametrize("hot_key", [7, None])
 def test_a_key_with_a_third_of_the_rows_is_split_between_tasks(spark, hot_key):
@@ -63,15 +72,34 @@ def test_a_dense_city_across_longitude_180_is_summed_without_listing_its_pairs(s
     points = points.withColumns({"layer": F.lit("all"), "n": F.lit(1)})
     blocks = blocks_in_radius(points, 1_000, {"n": F.sum}, sites_per_cell=16)
 
-    lat, lon = np.radians(positions).T
-    directions = np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
-    is_near = directions.T @ directions >= math.cos(1_000 / EARTH_RADIUS_M)
+    is_near = all_distances_m(positions) <= 1_000
     counts = is_near.sum(axis=1) + 999 * is_near[:, 0]
     expected = [(*position, int(n)) for position, n in zip(positions, counts)]
     assert_rows(blocks.groupBy("latitude", "longitude").sum("n"), expected)
     assert blocks.count() < is_near.sum() / 5
 
 
+def test_crowded_listings_are_grouped_as_by_comparing_every_pair(spark):
+    random = Random(3)
+    # Clumps that are about 50 m apart, so that single pairs decide which of them are linked.
+    latitudes = itertools.accumulate(random.uniform(0.00055, 0.00075) for _ in range(10))
+    positions = [
+        (latitude + random.uniform(0, 0.0002), random.uniform(0, 0.0002))
+        for latitude in latitudes
+        for _ in range(200)
+    ]
+    listings = [(f"{number:04}", "lune", *position) for number, position in enumerate(positions)]
+    columns = "place_id STRING, bank_name STRING, latitude DOUBLE, longitude DOUBLE"
+
+    is_linked, groups = all_distances_m(positions) <= 50, np.arange(len(positions))
+    for _ in range(30):
+        groups = np.where(is_linked, groups, len(groups)).min(axis=1)
+    sizes = Counter(groups.tolist())
+    assert 1 < len(sizes) < 10
+    expected = [(f"{n:04}", "lune", f"{group:04}", sizes[group]) for n, group in enumerate(groups)]
+    assert_rows(geography.listing_groups(frame(spark, columns, listings)), expected)
+
+
 def test_long_chains_and_stars_become_single_components(spark):
     chain = [(f"c{n}", f"c{n + 1}") for n in range(300)]
     star = [(f"s{n}", "s0") for n in range(300)]
