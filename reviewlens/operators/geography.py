@@ -58,12 +58,19 @@ def listing_groups(branches: DataFrame, radius_m: float = 50) -> DataFrame:
     """Group each bank's places that are within the radius of each other, directly or in a chain.
 
     A bank's places in one small cell are all linked, so they enter the graph as a single node.
-    A node has a bounded number of neighbouring cells, however dense the area is.
+    A node has a bounded number of neighbours however dense the area is, and the search for a
+    link between two nodes ends at the first one.
     """
     node = F.concat(geo.cell(block_edge_m(radius_m)).cast("string"), "layer")
     positions = place_positions(branches).withColumn("layer", F.col("bank_name"))
     places = materialize(positions.withColumns(geo.cartesian()).withColumn("node", node))
-    blocks = blocks_in_radius(places, radius_m, {"node": F.min})
+
+    def not_yet_linked(cut: DataFrame, inside: DataFrame) -> DataFrame:
+        known = inside.groupBy(node.alias("own_node"), "node").agg(F.count("*").alias("n_links"))
+        marked = join_lookup(cut.withColumn("own_node", node), known, ["own_node", "node"])
+        return marked.where(F.isnull("n_links"))
+
+    blocks = blocks_in_radius(places, radius_m, {"node": F.min}, worth_opening=not_yet_linked)
     links = blocks.withColumns(geo.cartesian()).select(node.alias("a"), F.col("node").alias("b"))
 
     members = places.select("place_id", "bank_name", "node")

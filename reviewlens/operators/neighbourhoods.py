@@ -40,13 +40,20 @@ def block_edge_m(radius_m: float) -> float:
 
 
 def blocks_in_radius(
-    points: DataFrame, radius_m: float, summaries: Summaries, sites_per_cell: int = SITES_PER_CELL
+    points: DataFrame,
+    radius_m: float,
+    summaries: Summaries,
+    sites_per_cell: int = SITES_PER_CELL,
+    worth_opening: Callable[[DataFrame, DataFrame], DataFrame] = lambda cut, inside: cut,
 ) -> DataFrame:
     """Pair each site with blocks that hold every point within its radius exactly once.
 
     ``points`` has the columns of `SITE` and those named in ``summaries``, which maps each to
     the aggregate that combines it, such as ``F.sum``. A site is a distinct position in a layer,
     and sees only its own layer, itself included. The result has the same columns as ``points``.
+
+    A caller that does not need every point can pass ``worth_opening``, which picks among the
+    blocks that are cut by a circle, given those that were just found inside one.
     """
     combined = [combine(name).alias(name) for name, combine in summaries.items()]
     sites = materialize(points.groupBy(*SITE).agg(*combined).withColumns(geo.cartesian()))
@@ -59,11 +66,13 @@ def blocks_in_radius(
     while True:
         blocks, sites = _open_cells(sites, edge, summaries, sites_per_cell)
         met = join_lookup(visits, blocks, ["layer", "cell"], "inner")
-        found.append(met.where(farthest <= reach).select(*SITE, *summaries))
+        inside = met.where(farthest <= reach)
+        found.append(inside.select(*SITE, *summaries))
         if sites is None:
             break
         cut = met.where(F.isnotnull("inner_cell") & (nearest <= reach) & (farthest > reach))
-        visits = materialize(cut.select(*SITE, *geo.AXES, F.col("inner_cell").alias("cell")))
+        opened = worth_opening(cut, inside)
+        visits = materialize(opened.select(*SITE, *geo.AXES, F.col("inner_cell").alias("cell")))
         if visits.isEmpty():
             break
         edge /= _SPLIT
