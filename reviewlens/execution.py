@@ -1,6 +1,10 @@
 """Sizing, spreading and storing of intermediate results."""
 
-from pyspark.sql import DataFrame
+from weakref import WeakKeyDictionary
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from reviewlens import files
 
@@ -8,6 +12,16 @@ from reviewlens import files
 _BYTES_WORTH_A_TASK = 64 * 1024
 # From this size on, an input has enough row groups to keep many cores busy as it is.
 _LARGE_INPUT_BYTES = 1024**3
+# In memory, every value takes a slot of this size besides its variable-length content.
+_SLOT_BYTES = 8
+
+# The folder that `materialize` made for each of its results. Only these are ever removed.
+_own_folders: WeakKeyDictionary[DataFrame, files.ScratchFolder] = WeakKeyDictionary()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle is planned with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -15,9 +29,19 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def decoded_bytes(rows: DataFrame) -> int:
+    """The size of the rows in memory, measured by one scan."""
+    (total,) = rows.agg(F.sum(_value_bytes(F.struct("*"), rows.schema))).collect()[0]
+    return total or 0
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Repetitive rows shrink to almost nothing in a file, so rows that look small are measured.
+    """
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= limit and decoded_bytes(rows) <= limit
 
 
 def spread(rows: DataFrame, max_tasks: int | None = None) -> DataFrame:
@@ -39,8 +63,41 @@ def materialize(rows: DataFrame, partition_by: str | None = None, **options: str
     """Compute the rows once, into the shared checkpoint folder, and read them from there.
 
     This cuts the lineage, survives the loss of executors, and gives later steps a measured size
-    and column pruning. The files last until the application ends.
+    and column pruning. The files last until `release` is called or the application ends.
     """
-    path = f"{files.scratch_folder(rows.sparkSession)}/rows"
+    folder = files.ScratchFolder(rows.sparkSession)
+    path = f"{folder.path}/rows"
     rows.write.options(**options).parquet(path, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _own_folders[stored] = folder
+    return stored
+
+
+def is_materialized(rows: DataFrame) -> bool:
+    """Whether the rows are a result of `materialize`."""
+    return rows in _own_folders
+
+
+def release(*stored: DataFrame) -> None:
+    """Free the files of results of `materialize` that nothing will read again.
+
+    Any other DataFrame is left alone.
+    """
+    for rows in stored:
+        if folder := _own_folders.pop(rows, None):
+            folder.remove()
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    slot = F.lit(_SLOT_BYTES).cast("long")
+    if isinstance(kind, StringType | BinaryType):
+        return slot + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, ArrayType):
+        items = F.aggregate(value, slot, lambda n, item: n + _value_bytes(item, kind.elementType))
+        return F.coalesce(items, slot)
+    if isinstance(kind, MapType):
+        keys = _value_bytes(F.map_keys(value), ArrayType(kind.keyType))
+        return keys + _value_bytes(F.map_values(value), ArrayType(kind.valueType))
+    return slot

@@ -53,10 +53,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/reviewlens-{purpose}-{uuid.uuid4().hex}"
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """Create a new folder for intermediate results, which is removed when the application ends."""
-    path = new_folder(spark, "scratch")
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+class ScratchFolder:
+    """A new folder for intermediate results, which lasts until the application ends at most."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.path = new_folder(spark, "scratch")
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)

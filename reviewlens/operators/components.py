@@ -1,51 +1,56 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
+"""Connected components by local contraction (Łącki, Mirrokni and Włodarczyk, 2018).
+
+Every join here is between two stored tables, so adaptive execution splits those of hub nodes.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.execution import materialize
-from reviewlens.kernels.links import lowest_connected
-from reviewlens.operators.joins import join_lookup
-
-_HASH_DIGITS = 32
+from reviewlens.execution import materialize, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each ``node`` that has a link to another one a ``component``, one of its members.
 
-    ``links`` has the text columns ``a`` and ``b``, in either direction. Each step puts the nodes
-    in a new pseudo-random order, and merges every node into the first one that some task can
-    connect it to. That shrinks the graph by a steady factor at least, so even a long chain takes
-    a logarithmic number of steps, and far fewer if linked nodes have similar names.
+    ``links`` has the columns ``a`` and ``b``, of any sortable type and in either direction. Each
+    step puts the nodes in a new pseudo-random order, and merges every node into the first one
+    within two links of it. That shrinks the graph by a steady factor at least, so even a long
+    chain takes a logarithmic number of steps, and a star takes one.
     """
     merges = []
     links = _stored(links)
     while not links.isEmpty():
-        merge = materialize(_first_connected(links, seed=len(merges)))
-        merges.append(merge)
+        merges.append(_first_nearby(links, seed=len(merges)))
+        merged = links
         for end in ("a", "b"):
-            merged = join_lookup(links, merge.withColumnRenamed("node", end), end)
-            links = merged.drop(end).withColumnRenamed("component", end)
-        links = _stored(links)
+            merged = merged.join(merges[-1].toDF(end, "component"), end)
+            merged = merged.drop(end).withColumnRenamed("component", end)
+        spent, links = links, _stored(merged)
+        release(spent)
 
     components = merges.pop() if merges else links.toDF("node", "component")
     for merge in reversed(merges):
-        followed = join_lookup(merge, components.toDF("component", "final"), "component")
-        components = followed.select("node", F.coalesce("final", "component").alias("component"))
+        followed = merge.join(components.toDF("component", "final"), "component", "left")
+        final = F.coalesce("final", "component").alias("component")
+        spent, components = components, materialize(followed.select("node", final))
+        release(spent, merge)
     return components
 
 
 def _stored(links: DataFrame) -> DataFrame:
-    """Each link between different nodes once, sorted so that a task reads neighbouring ones."""
+    """Each link between different nodes once."""
     proper = links.where(F.col("a") != F.col("b"))
     ordered = proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.distinct().repartitionByRange("a", "b"))
-
-
-def _first_connected(links: DataFrame, seed: int) -> DataFrame:
-    """Each node's ``component`` for one step. A hash in front of the names sets their order."""
-    ranked = {end: F.concat(F.md5(F.concat(F.lit(f"{seed} "), end)), end) for end in ("a", "b")}
-    found = links.withColumns(ranked).mapInArrow(lowest_connected, "node STRING, lowest STRING")
-    firsts = found.groupBy("node").agg(F.min("lowest").alias("component"))
-    names = {column: F.substr(column, F.lit(_HASH_DIGITS + 1)) for column in firsts.columns}
-    return firsts.withColumns(names)
+    return materialize(ordered.distinct())
+
+
+def _first_nearby(links: DataFrame, seed: int) -> DataFrame:
+    """Each node's ``component`` for one step: the first node within two links, itself included."""
+    arcs = links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    first = F.min_by("component", F.xxhash64(F.lit(seed), "component")).alias("component")
+    ends = arcs.select("node", F.explode(F.array("node", "neighbour")).alias("component"))
+    adjacent = materialize(ends.groupBy("node").agg(first))
+    onward = arcs.join(adjacent.toDF("neighbour", "component"), "neighbour")
+    nearby = materialize(onward.groupBy("node").agg(first))
+    release(adjacent)
+    return nearby

@@ -11,14 +11,14 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.execution import fits_broadcast, materialize
+from reviewlens.execution import fits_broadcast, is_materialized, materialize, shuffle_partitions
 
-# Repetitive rows shrink to almost nothing in a file, so a stored lookup's rows are counted too.
-_MAX_BROADCAST_ROWS = 1_000_000
-# At most this many keys can each hold a thousandth of the rows; only such keys are split.
-_KEYS_PROFILED = 1_000
+# A key is split if it holds more than this share of what one task should get.
+_HOT_SHARE_OF_TASK = 0.25
 # Slices land on partitions by hash, so several small ones per partition even out better than one.
 _SLICES_PER_PARTITION = 8
+# Spark's limit on the keys that its frequent-items sketch tracks.
+_MAX_KEYS_TRACKED = 1_000_000
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -33,38 +33,59 @@ def join_lookup(
     how: str = "left",
     profile: DataFrame | None = None,
 ) -> DataFrame:
-    """Left or inner join of ``rows`` with a ``lookup`` that has few rows per key.
+    """Left, inner or anti join of ``rows`` with a ``lookup`` that has few rows per key.
 
-    A lookup within the session's broadcast limit is broadcast. Beyond it, one extra scan finds
-    the hot keys, and each is split over several tasks. ``profile`` is scanned in place of
-    ``rows`` if given: something cheaper with a similar mix of keys, such as their source table.
+    A lookup whose measured size is within the session's broadcast limit is broadcast. Beyond it,
+    one extra scan finds the hot keys, and each is split over several tasks. ``profile`` is scanned
+    in place of ``rows`` if given: something cheaper with a similar mix of keys, such as their
+    source table.
     """
-    if how not in ("left", "inner"):
-        raise ValueError(f"a lookup is a left or inner join, not {how!r}")
+    if how not in ("left", "inner", "left_anti"):
+        raise ValueError(f"a lookup is a left, inner or left_anti join, not {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    # The estimate for a grouped or joined lookup is far too high; storing it tells its size.
-    lookup = materialize(lookup)
-    if fits_broadcast(lookup) and lookup.count() <= _MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(lookup), keys, how)
+    if not is_materialized(lookup):
+        # The estimate for a grouped or joined lookup is far too high; storing it tells its size.
+        return join_lookup(rows, materialize(lookup), keys, how, profile)
+
+    hot = _hot_keys(rows if profile is None else profile, keys)
+    if hot is None:
+        return rows.join(lookup.hint("merge"), keys, how)
+
+    def with_slices(side: DataFrame) -> DataFrame:
+        marked = side.withColumn("hot_key", F.xxhash64(*keys))
+        return marked.join(F.broadcast(hot), "hot_key", "left").drop("hot_key")
 
-    slices = _slices_per_key(rows if profile is None else profile, keys)
-    # Nothing in the salt depends on chance or row order, so a task that runs again repeats it.
-    salted = rows.withColumn("salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), slices))
-    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return salted.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
+    slices = F.coalesce("n_slices", F.lit(1))
+    salted = with_slices(rows).withColumn("salt", F.pmod(row_hash(rows), slices))
+    copies = with_slices(lookup).withColumn("salt", F.explode(F.sequence(F.lit(0), slices - 1)))
+    copies = copies.drop("n_slices").hint("merge")
+    return salted.drop("n_slices").join(copies, [*keys, "salt"], how).drop("salt")
 
 
-def _slices_per_key(rows: DataFrame, keys: list[str]) -> Column:
-    """Into how many slices a row's key is split: in proportion to its rows, and 1 for most."""
-    key = F.xxhash64(*keys)
-    sketch = F.expr(f"approx_top_k(key, {_KEYS_PROFILED})")
-    n_rows, frequent = rows.select(key.alias("key")).agg(F.count("*"), sketch).first()
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def row_hash(rows: DataFrame) -> Column:
+    """A hash that also spreads equal rows, as far as different tasks read them.
+
+    Nothing in it depends on chance or row order, so a task that runs again repeats it.
+    """
+    names = (name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    return F.hash(F.spark_partition_id(), *("`" + name.replace("`", "``") + "`" for name in names))
+
+
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
+    """The hash of each ``hot_key`` and its ``n_slices``, in proportion to its rows; or none.
+
+    There are at most four such keys per shuffle partition.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    most = min(math.ceil(partitions / _HOT_SHARE_OF_TASK), _MAX_KEYS_TRACKED)
+    tracked = min(max(10 * most, 10_000), _MAX_KEYS_TRACKED)
+    sketch = F.expr(f"approx_top_k(key, {most}, {tracked})")
+    n_rows, frequent = rows.select(F.xxhash64(*keys).alias("key")).agg(F.count("*"), sketch).first()
     slice_rows = max(n_rows / (partitions * _SLICES_PER_PARTITION), 1)
-    hot_rows = max(slice_rows, n_rows / _KEYS_PROFILED)
-    hot = [f"{item}L, {math.ceil(n / slice_rows)}" for item, n in frequent if n > hot_rows]
+    hot_rows = max(slice_rows, n_rows / most)
+    hot = [f"({item}L, {math.ceil(n / slice_rows)})" for item, n in frequent if n > hot_rows]
     if not hot:
-        return F.lit(1)
-    return F.coalesce(F.try_element_at(F.expr(f"map({', '.join(hot)})"), key), F.lit(1))
+        return None
+    return rows.sparkSession.sql(f"VALUES {', '.join(hot)} AS hot(hot_key, n_slices)")

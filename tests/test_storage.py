@@ -67,7 +67,7 @@ def test_a_managed_table_of_the_same_name_is_left_alone(spark, out_dir):
 
 
 def test_working_folders_lie_in_the_checkpoint_folder(spark):
-    assert files.scratch_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
+    assert files.ScratchFolder(spark).path.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
 def test_another_csv_reader_gets_the_same_text_from_the_snapshot(spark, awkward_dir, out_dir):
