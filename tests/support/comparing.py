@@ -7,8 +7,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from reviewlens.schemas import INPUTS
-
 _SPARK_TYPES = {
     "BIGINT": "bigint",
     "BOOLEAN": "boolean",
@@ -24,11 +22,9 @@ _SPARK_TYPES = {
 def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with their Spark types, and the rows of a query over the input tables."""
     with duckdb.connect() as connection:
-        for name in INPUTS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         result = connection.sql(sql)
         types = (_SPARK_TYPES.get(str(kind), str(kind)) for kind in result.types)
         return list(zip(result.columns, types)), result.fetchall()
