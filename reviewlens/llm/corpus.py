@@ -68,6 +68,19 @@ def store(rows: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
+def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` rows: those whose count ``n`` is above some cut.
+
+    The cut comes from a histogram of a few hundred bins, so no task has to rank the rows.
+    """
+    level, cut = F.floor(8 * F.log2("n")), -1
+    for at_level, n_rows in sorted(counts.groupBy(level).count().collect(), reverse=True):
+        if (limit := limit - n_rows) < 0:
+            cut = at_level
+            break
+    return counts.where(level > cut)
+
+
 def pack(rows: DataFrame, **working: Column) -> DataFrame:
     """The working columns beside ``row``, a struct in which the caller's names cannot clash."""
     named = (column.alias(name) for name, column in working.items())
