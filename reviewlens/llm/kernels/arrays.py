@@ -1,6 +1,6 @@
 """Ragged arrays: the values of many lists end to end, and the offsets at which the lists start."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +51,12 @@ def list_array(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArr
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def lists_of(parts: Sequence[np.ndarray]) -> pa.ListArray:
+    """Arrays of 64-bit integers as Arrow lists."""
+    values = np.concatenate([np.zeros(0, np.int64), *parts])
+    return list_array(offsets_of([len(part) for part in parts]), values)
+
+
 def list_values(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """The numbers in Arrow lists and their offsets. A null list is empty."""
     lengths = lists.value_lengths().fill_null(0).to_numpy()
