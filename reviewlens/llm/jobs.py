@@ -4,7 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens import files
-from reviewlens.llm import bpe, chat, decontamination, quality, sharding, token_counts, url_rules
+from reviewlens.llm import (
+    bpe,
+    chat,
+    decontamination,
+    jaccard,
+    pseudo_likelihood,
+    quality,
+    sharding,
+    token_counts,
+    toxicity,
+    url_rules,
+)
 from reviewlens.llm.corpus import read_table, tokenizer_file
 
 BYTE_PAIR_RANKS = "byte_bpe_50k.tiktoken"
@@ -64,6 +75,24 @@ def unigram_token_counts(
     return token_counts.count_tokens(_texts(spark, data_dir), vocabulary).drop("text")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document's toxicity. A fifth of the labels is held out, to measure accuracy."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    docs = _texts(spark, data_dir)
+    model = toxicity.train(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
+def masked_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a masked language model on all documents, and score each of them with it."""
+    docs = _texts(spark, data_dir)
+    scored = pseudo_likelihood.score(docs, pseudo_likelihood.train(docs))
+    return scored.withColumnRenamed("key", "doc_id")
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and give counts and digests of what is read back from the result."""
     text = F.col("text")
@@ -106,5 +135,11 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_rules.judge(pages, spark.sql(URL_RULES)).drop("url")
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose four-word shingles are 85% alike, directly or in a chain."""
+    groups = jaccard.similarity_groups(_texts(spark, data_dir), width=4, threshold=0.85)
+    return groups.withColumnsRenamed({"key": "doc_id", "component": "component_id"})
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")

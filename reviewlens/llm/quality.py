@@ -141,13 +141,12 @@ def judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
     stratum like any other. Every row stays, repeated ones too, and so does every column that is
     not named like a result.
     """
-    failed = _failed_rules(F.col("grades"), F.col("cutoffs"))
-    judged = (
-        join_lookup(measured, cutoffs.select("stratum", "cutoffs"), "stratum")
-        .withColumn("failed_rules", F.coalesce(failed, F.array()))
-        .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
-    )
-    return unpack(judged, *COUNTS, "base_failed", "kept", "failed_rules")
+    return unpack(_verdicts(measured, cutoffs), *COUNTS, "base_failed", "kept", "failed_rules")
+
+
+def drop_rejected(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """The documents that `judge` keeps, with their own columns only."""
+    return unpack(_verdicts(measured, cutoffs).where("kept"))
 
 
 def binomial_cdf(successes: Column, trials: Column, chance: float) -> Column:
@@ -223,5 +222,14 @@ def _ladder(labelled: DataFrame) -> Column:
     return F.array(*(step(price).cast("map<string, int>") for price in _PRICES))
 
 
+def _verdicts(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    failed = _failed_rules(F.col("grades"), F.col("cutoffs"))
+    return (
+        join_lookup(measured, cutoffs.select("stratum", "cutoffs"), "stratum")
+        .withColumn("failed_rules", F.coalesce(failed, F.array()))
+        .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
+    )
+
+
 def _failed_rules(grades: Column, cutoffs: Column) -> Column:
     return F.map_keys(F.map_filter(cutoffs, lambda rule, cutoff: grades[rule] > cutoff))
