@@ -4,11 +4,12 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from reviewlens.execution import materialize
 from reviewlens.jobs import JOBS
 from reviewlens.operators import quality
-from reviewlens.plans import importing
+from reviewlens.plans import importing, stored
 from reviewlens.plans.audits import quality_report
 from reviewlens.schemas import INPUTS
 from reviewlens.session import build_session
@@ -42,14 +43,23 @@ def _describe(args: argparse.Namespace) -> None:
 def _run(args: argparse.Namespace) -> int:
     """Run a job, store its result where asked, and show the first rows."""
     spark, job = build_session(), JOBS[args.job]
-    offered = {"out_dir": args.output, "database": args.database, "connection": args.connection}
     taken = inspect.signature(job).parameters
-    result = job(spark, args.input, **{name: offered[name] for name in offered if name in taken})
-
+    offered = {
+        "out_dir": args.output,
+        "database": args.database,
+        "connection": args.connection,
+        "fit_dir": args.fit,
+        "as_of": args.as_of,
+    }
+    options = {name: value for name, value in offered.items() if name in taken}
     if args.output and "out_dir" not in taken:
-        result = Warehouse(spark, args.output, args.database).replace(args.job, result)
-    elif args.connection or job is quality_report:
-        result = materialize(result)
+        warehouse = Warehouse(spark, args.output, args.database)
+        result = job(spark, stored.latest(warehouse, args.input), **options)
+        result = warehouse.replace(args.job, result)
+    else:
+        result = job(spark, args.input, **options)
+        if args.connection or job is quality_report:
+            result = materialize(result)
     if args.connection and "connection" not in taken:
         args.connection.reload(args.job, result)
     result.show(args.rows, truncate=40)
@@ -60,7 +70,7 @@ def _run(args: argparse.Namespace) -> int:
 def _locate(args: argparse.Namespace) -> None:
     """Print the folders that hold a written table's current rows."""
     table = Warehouse(build_session(), args.output).table(args.table)
-    for path in table.obsolete_files() if args.obsolete else (part.path for part in table.parts()):
+    for path in table.obsolete_files() if args.obsolete else table.folders():
         print(path)
 
 
@@ -93,8 +103,10 @@ def _parser() -> argparse.ArgumentParser:
         commands[name].add_argument("job", choices=JOBS, metavar="JOB", help="a name from 'list'")
 
     run = commands["run"]
-    run.add_argument("--output", help="folder for written tables and models; reuse it to resume")
+    run.add_argument("--output", help="folder of written tables, which later jobs build on")
     run.add_argument("--database", help="catalog database in which tables are published")
+    run.add_argument("--fit", help="folder of a topic fit to reuse; it is made if absent")
+    run.add_argument("--as-of", type=date.fromisoformat, help="last day of a recent period")
     run.add_argument("--rows", type=int, default=20, help="rows to show (default: %(default)s)")
 
     locate = commands["locate"]

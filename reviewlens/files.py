@@ -5,6 +5,7 @@ import uuid
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -24,13 +25,17 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or ())
 
 
-def change_stamp(spark: SparkSession, path: str) -> str:
-    """A text that changes when a file is rewritten, or a folder's files change in count or size."""
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, and any missing ones above it."""
     file_system, location = _locate(spark, path)
-    content, status = file_system.getContentSummary(location), file_system.getFileStatus(location)
-    # Object stores make up the modification time of a folder.
-    modified = status.getModificationTime() if status.isFile() else None
-    return f"{path} {content.getFileCount()} {content.getLength()} {modified}"
+    file_system.mkdirs(location)
+
+
+def change_stamp(spark: SparkSession, path: str) -> str:
+    """A text that changes with the name, length or time of any data file at or below the path."""
+    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    (digest,) = listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{path} {digest}"
 
 
 def shared_folder(spark: SparkSession) -> str:

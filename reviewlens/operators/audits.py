@@ -1,6 +1,6 @@
 """Audits of what collection, staging and the branch list do to the figures."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions import geo, text
@@ -112,8 +112,11 @@ def rating_gaps(reviews: DataFrame, published: DataFrame) -> DataFrame:
 
 
 def hit_ownership(hits: DataFrame, branches: DataFrame) -> DataFrame:
-    """Per bank searched for, whose branches the hits are according to the staged branches."""
-    is_own = text.clean("bank") == F.col("bank_name")
+    """Per bank searched for, whose branches the hits are according to the staged branches.
+
+    Names that differ only in punctuation, case, accents or white space are one bank's.
+    """
+    is_own = _folded(text.clean("bank")) == _folded(F.col("bank_name"))
     classes = {"n_own": is_own, "n_other": ~is_own, "n_unlisted": F.isnull("bank_name")}
     counts = {name: F.when(fits, F.col("n_hits")).otherwise(0) for name, fits in classes.items()}
     per_place = (
@@ -128,8 +131,7 @@ def hit_ownership(hits: DataFrame, branches: DataFrame) -> DataFrame:
 
 def name_variants(branches: DataFrame) -> DataFrame:
     """The staged bank names that differ from a more common one only in accents or white space."""
-    squeezed = F.regexp_replace("bank_name", f"[{text.SPACE}]+", "")
-    spellings = Window.partitionBy(F.collate(squeezed, "UNICODE_CI_AI"))
+    spellings = Window.partitionBy(_folded(F.col("bank_name")))
     usual = F.first("bank_name").over(spellings.orderBy(F.desc("n_places"), "bank_name"))
     return (
         place_banks(branches)
@@ -170,3 +172,8 @@ def body_health(source: str, parsed: DataFrame) -> DataFrame:
     return parsed.groupBy(F.lit(source).alias("source"), "batch_id", "status").agg(
         F.count("*").alias("n_bodies"), F.sum(n_elements).alias("n_elements")
     )
+
+
+def _folded(name: Column) -> Column:
+    """A name that compares equal whatever its accents and white space."""
+    return F.collate(F.regexp_replace(name, f"[{text.SPACE}]+", ""), "UNICODE_CI_AI")

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewlens.execution import materialize
 from reviewlens.functions.dates import from_epoch_seconds
 from reviewlens.functions.text import empty_as_null, or_empty
 from reviewlens.operators.joins import join_lookup
@@ -92,7 +93,7 @@ def wide_reviews(hits: DataFrame, lookups: DataFrame) -> DataFrame:
 def current_reviews(places: DataFrame, lookups: DataFrame) -> DataFrame:
     """For each row of ``places``, the reviews in the newest usable lookup of its ``place_id``."""
     newest = latest_lookups(lookups, per=["place_id"]).select("place_id", "name", "elements")
-    return each_review(join_lookup(places, newest, "place_id", "inner")).select(
+    return each_review(join_lookup(places, materialize(newest), "place_id", "inner")).select(
         *places.columns,
         "review_pos",
         F.col("name").alias("bank_name"),
@@ -131,7 +132,7 @@ def batch_counts(searches: DataFrame, lookups: DataFrame, history: DataFrame) ->
     # The older history has no batch, and so sorts ahead of all batches in the running total.
     older = history.select(F.array_size("elements").alias("n_reviews"))
     counts = (
-        join_lookup(hits, sizes, ["batch_id", "place_id"])
+        join_lookup(hits, materialize(sizes), ["batch_id", "place_id"])
         .unionByName(older, allowMissingColumns=True)
         .groupBy("batch_id")
         .agg(F.zeroifnull(F.sum("n_reviews")).alias("n_new"))
@@ -151,8 +152,9 @@ def lookup_events(hits: DataFrame, lookups: DataFrame) -> DataFrame:
 
 
 def _reviews_of_hits(hits: DataFrame, lookups: DataFrame) -> DataFrame:
-    looked_up = join_lookup(hits, latest_lookups(lookups), ["batch_id", "place_id"], "inner")
-    return each_review(looked_up)
+    # Stored, so that measuring their size does not parse the bodies a second time.
+    latest = materialize(latest_lookups(lookups))
+    return each_review(join_lookup(hits, latest, ["batch_id", "place_id"], "inner"))
 
 
 def _review_columns() -> list[Column]:

@@ -16,7 +16,7 @@ from reviewlens.execution import fits_broadcast, is_materialized, materialize, s
 # A key is split if it holds more than this share of what one task should get.
 _HOT_SHARE_OF_TASK = 0.25
 # Slices land on partitions by hash, so several small ones per partition even out better than one.
-_SLICES_PER_PARTITION = 8
+_SLICES_PER_PARTITION = 32
 # Spark's limit on the keys that its frequent-items sketch tracks.
 _MAX_KEYS_TRACKED = 1_000_000
 
@@ -52,19 +52,46 @@ def join_lookup(
     hot = _hot_keys(rows if profile is None else profile, keys)
     if hot is None:
         return rows.join(lookup.hint("merge"), keys, how)
+    salted, copies = _split(rows, lookup, keys, hot)
+    return salted.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
 
-    def with_slices(side: DataFrame) -> DataFrame:
+
+def join_many(rows: DataFrame, many: DataFrame, key: str) -> DataFrame:
+    """Left join of two stored tables that may both have many rows of one key.
+
+    Keys are split by the rows that they put out, and the tasks are fixed in number, because
+    adaptive execution would merge them by the few rows that go in.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    ours, theirs = rows.groupBy(key).count(), many.groupBy(key).agg(F.count("*").alias("n_many"))
+    n_out = (F.col("count") * F.coalesce("n_many", F.lit(1))).alias("n_out")
+    sizes = materialize(ours.join(theirs, key, "left").select(F.xxhash64(key).alias("hot_key"), n_out))
+    (total,) = sizes.agg(F.zeroifnull(F.sum("n_out"))).first()
+    n_slices = F.ceil(F.col("n_out") / max(total / (partitions * _SLICES_PER_PARTITION), 1))
+    hot = sizes.select("hot_key", n_slices.alias("n_slices")).where("n_slices > 1")
+    salted, copies = (it.repartition(partitions, key, "salt") for it in _split(rows, many, [key], hot))
+    return salted.join(copies.hint("merge"), [key, "salt"], "left").drop("salt")
+
+
+def _split(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], hot: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The rows with a ``salt``, and the lookup repeated for each salt of its key.
+
+    Each hot key holds a share of all rows, so the partitions bound their number.
+    """
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.withColumn("hot_key", F.xxhash64(*keys))
-        return marked.join(F.broadcast(hot), "hot_key", "left").drop("hot_key")
+        sliced = marked.join(F.broadcast(hot), "hot_key", "left")
+        return sliced.withColumn("salt", salt).drop("hot_key", "n_slices")
 
-    slices = F.coalesce("n_slices", F.lit(1))
-    salted = with_slices(rows).withColumn("salt", F.pmod(row_hash(rows), slices))
-    copies = with_slices(lookup).withColumn("salt", F.explode(F.sequence(F.lit(0), slices - 1)))
-    copies = copies.drop("n_slices").hint("merge")
-    return salted.drop("n_slices").join(copies, [*keys, "salt"], how).drop("salt")
+    n_slices = F.coalesce("n_slices", F.lit(1))
+    every_salt = F.explode(F.sequence(F.lit(0), n_slices - 1))
+    return salted(rows, F.pmod(_row_hash(rows), n_slices)), salted(lookup, every_salt)
 
 
-def row_hash(rows: DataFrame) -> Column:
+def _row_hash(rows: DataFrame) -> Column:
     """A hash that also spreads equal rows, as far as different tasks read them.
 
     Nothing in it depends on chance or row order, so a task that runs again repeats it.

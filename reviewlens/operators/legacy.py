@@ -9,8 +9,9 @@ The functions read the staged ``branches`` several times, so those should be sto
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.execution import materialize
 from reviewlens.operators import star
-from reviewlens.operators.joins import join_lookup
+from reviewlens.operators.joins import join_lookup, join_many
 from reviewlens.operators.staging import staged_reviews
 
 
@@ -21,7 +22,7 @@ def review_fact(reviews: DataFrame, branches: DataFrame, sentiments: DataFrame)
     listed = join_lookup(numbered, _listings(branches), "banque_id", profile=reviews)
     copies = F.sequence(F.lit(1), F.coalesce("n_copies", F.lit(1)))
     return (
-        join_lookup(listed, namesakes, "branch_name")
+        join_many(materialize(listed), namesakes, "branch_name")
         .withColumn("copy", F.explode(copies))
         .select(*star.FACT_COLUMNS)
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewlens.functions import text
 from reviewlens.operators.fetching import HIT_ORDER
 from reviewlens.operators.joins import join_lookup
 from reviewlens.operators.ordering import first_per_key, last_per_key, next_id, number_rows
@@ -100,6 +101,22 @@ def with_bank_id(wide_reviews: DataFrame, banks: DataFrame) -> DataFrame:
     return join_lookup(wide_reviews, ids, "bank")
 
 
+def with_place_by_name(wide_reviews: DataFrame, branches: DataFrame) -> DataFrame:
+    """Add ``status`` and, if it is ``loaded``, the ``banque_id`` of the only staged place that fits.
+
+    Bank and branch must be equal once cleaned, and the address in lower case. Null fits nothing.
+    """
+    keys = ["bank_name", "branch_name", "lower_address"]
+    is_clear = F.min("place_id") == F.max("place_id")
+    candidates = branches.withColumn("lower_address", F.lower("address")).groupBy(keys).agg(
+        F.when(is_clear, "loaded").otherwise("ambiguous").alias("status"),
+        F.when(is_clear, F.min("place_id")).alias("banque_id"),
+    )
+    spelt = dict(zip(keys, [text.clean("bank"), text.clean("branch"), F.lower("address")]))
+    placed = join_lookup(wide_reviews.withColumns(spelt), candidates, keys)
+    return placed.fillna({"status": "unmatched"}).drop(*keys)
+
+
 def directory_branches(directory: DataFrame) -> DataFrame:
     """Accepted directory records in the branch table's layout; they have no coordinates."""
     unknown = F.lit(None).cast("double")

@@ -95,11 +95,13 @@ def missing_opinion_words(reviews: DataFrame, lexicon: DataFrame, count: int = 2
     """Per language of the lexicon, the terms outside it that go with the most unusual ratings.
 
     ``lift`` is how far the mean rating of the reviews that hold a term lies from that of the
-    language, drawn towards zero for terms with few reviews.
+    language, drawn towards zero for terms with few reviews. Terms are spelt as sentiment scoring
+    looks them up, so that they can be added to the lexicon as they are.
     """
     rated = reviews.where(F.isnotnull("note")).withColumnRenamed("langue", "lang")
-    # No token is empty, so the empty term can stand for all reviews of a language.
-    held = F.array_append(F.array_distinct(text.tokens("commentaire")), "")
+    looked_up = F.transform(text.written_words("commentaire"), F.lower)
+    # No word is empty, so the empty term can stand for all reviews of a language.
+    held = F.array_append(F.array_distinct(looked_up), "")
     by_term = rated.withColumn("term", F.explode(held)).groupBy("lang", "term")
     means = materialize(
         by_term.agg(F.count("*").alias("n_reviews"), F.avg("note").alias("avg_rating"))

@@ -1,5 +1,6 @@
 """Comparing topic models with each other, and with topics assigned earlier."""
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -16,7 +17,9 @@ from reviewlens.operators.topics.model import TopicModel
 from reviewlens.schemas import BIGINT, BOOLEAN, DOUBLE, INT, STRING, layout
 from reviewlens.session import local_rows, run_together
 
-TOPIC_COUNTS = (3, 4, 5, 6, 8)
+log = logging.getLogger(__name__)
+
+TOPIC_COUNTS = (3, 4, 5, 6, 7, 8)
 
 
 def halved(reviews: DataFrame) -> DataFrame:
@@ -46,6 +49,7 @@ def compare_topic_counts(
     """Fit each number of topics to most comments, and measure its `perplexity` on the others.
 
     The smallest model within ``tolerance`` of the best is recommended, as each topic needs a name.
+    It is ``at_limit`` if no larger one was tried, so that the candidates decided and not the data.
     """
     spark, sizes = reviews.sparkSession, sorted(set(candidates))
     unseen = held_out(reviews)
@@ -56,11 +60,12 @@ def compare_topic_counts(
     measured = {size: value for size, (_, value) in zip(sizes, trials) if value is not None}
     good_enough = min(measured.values(), default=0) * (1 + tolerance)
     chosen = next((size for size, value in measured.items() if value <= good_enough), None)
-    return local_rows(
-        spark,
-        layout(n_topics=INT, n_test_tokens=BIGINT, perplexity=DOUBLE, recommended=BOOLEAN),
-        [(size, *trial, size == chosen) for size, trial in zip(sizes, trials)],
-    )
+    if chosen == sizes[-1]:
+        log.warning("perplexity is still falling at %d topics; try larger candidates", chosen)
+    schema = layout(n_topics=INT, n_test_tokens=BIGINT, perplexity=DOUBLE, recommended=BOOLEAN)
+    rows = [(size, *trial, size == chosen) for size, trial in zip(sizes, trials)]
+    at_limit = F.col("recommended") & (F.col("n_topics") == sizes[-1])
+    return local_rows(spark, schema, rows).withColumn("at_limit", at_limit)
 
 
 def match_stored_topics(reviews: DataFrame, model: TopicModel) -> DataFrame:

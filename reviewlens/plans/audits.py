@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from reviewlens.execution import materialize
 from reviewlens.operators import audits, legacy, places, quality
-from reviewlens.plans import inputs
-from reviewlens.plans.star_schema import fact_reviews
+from reviewlens.plans import inputs, stored
+from reviewlens.plans.star_schema import published_fact
 from reviewlens.sources import csv_records
 from reviewlens.sources.inputs import read_input
+from reviewlens.sources.warehouse import Warehouse
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,14 +29,20 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.repeated_values(keys).unionByName(in_legacy_fact)
 
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
+) -> DataFrame:
     """Test the keys of both sources and of the fact for nulls and repeats.
 
     Every test gets a row, whatever the others find. `quality.all_passed` sums up the report, and
-    the command line turns that into its exit status.
+    the command line turns that into its exit status. With an output location, the tables written
+    there are tested, and the report is published beside them.
     """
-    fact = quality.Key("fact_reviews", fact_reviews(spark, data_dir), "review_id")
-    return quality.key_report([*_source_keys(spark, data_dir), fact])
+    warehouse = Warehouse(spark, out_dir, database) if out_dir else None
+    data_dir = stored.latest(warehouse, data_dir) if warehouse else data_dir
+    fact = quality.Key("fact_reviews", published_fact(data_dir, spark), "review_id")
+    report = quality.key_report([*_source_keys(spark, data_dir), fact])
+    return warehouse.replace("quality_report", report) if warehouse else report
 
 
 def orphan_places(spark: SparkSession, data_dir: str) -> DataFrame:

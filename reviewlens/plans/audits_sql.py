@@ -92,8 +92,14 @@ PUBLISHED_RATING_GAP = f"""
     WHERE is_rated GROUP BY place_id, rating, user_ratings_total
 """
 
+
+def _folded(name: str) -> str:
+    return f"strip_accents(regexp_replace({name}, '[{SPACE}]', '', 'g'))"
+
+
 SEARCH_HIT_OWNERSHIP = f"""
-    SELECT bank, count(*) AS n_hits, count(*) FILTER (bank_name = {clean("bank")}) AS n_own,
+    SELECT bank, count(*) AS n_hits,
+           count(*) FILTER ({_folded("bank_name")} = {_folded(clean("bank"))}) AS n_own,
            count(bank_name) - n_own AS n_other, count(*) - count(bank_name) AS n_unlisted,
            n_own / nullif(count(bank_name), 0) AS own_share
     FROM {with_bank(f"(SELECT bank, place_id AS banque_id FROM {HITS})")} GROUP BY bank
@@ -101,7 +107,7 @@ SEARCH_HIT_OWNERSHIP = f"""
 
 BANK_NAME_VARIANTS = f"""
     SELECT bank_name, n_places, first(bank_name) OVER (
-               PARTITION BY strip_accents(regexp_replace(bank_name, '[{SPACE}]', '', 'g'))
+               PARTITION BY {_folded("bank_name")}
                ORDER BY n_places DESC, bank_name
            ) AS usual_name
     FROM (SELECT bank_name, count(*) AS n_places

@@ -1,10 +1,12 @@
 """Jobs that compute dashboard figures. Each counts a commented review once."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlens.execution import materialize
 from reviewlens.operators import indicators
 from reviewlens.plans import inputs
 from reviewlens.session import run_together
@@ -76,16 +78,19 @@ def rolling_branch_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame
     return indicators.rolling_ratings(reviews)
 
 
-def recent_rating_shifts(spark: SparkSession, data_dir: str, days: int = 180) -> DataFrame:
+def recent_rating_shifts(
+    spark: SparkSession, data_dir: str, days: int = 180, as_of: date | None = None
+) -> DataFrame:
     """Show which branches are rated better or worse in the latest half year than before.
 
-    The period ends at the newest review. A branch needs five ratings on each side, and a
-    ``z_score`` beyond 2 either way is worth a look.
+    The period ends on the day ``as_of``, and later reviews are ignored. By default that is the day
+    of the newest review that counts: one with a comment and a rating. A branch needs five ratings
+    on each side, and a ``z_score`` beyond 2 either way is worth a look.
     """
-    enriched = read_input(spark, data_dir, "enriched_reviews")
-    since = enriched.select(F.date_sub(F.to_date(F.max("date_review")), days - 1)).scalar()
     reviews = inputs.staged_reviews(spark, data_dir, "banque_id", "note", "date_review")
-    return indicators.rating_shifts(reviews, since)
+    rated, day = materialize(reviews.where(F.isnotnull("note"))), F.to_date("date_review")
+    last_day = F.lit(as_of) if as_of else rated.select(F.max(day)).scalar()
+    return indicators.rating_shifts(rated.where(day <= last_day), F.date_sub(last_day, days - 1))
 
 
 def branch_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

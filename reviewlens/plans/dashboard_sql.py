@@ -73,8 +73,8 @@ RECENT_RATING_SHIFTS = f"""
            avg(note) FILTER (age < 180) AS avg_recent,
            (avg_recent - avg_before)
                / nullif(stddev(note), 0) / sqrt(1 / n_before + 1 / n_recent) AS z_score
-    FROM (SELECT *, (SELECT max(date_review) FROM enriched_reviews)::DATE - date_review::DATE AS age
-          FROM {STAGED_REVIEWS} WHERE date_review IS NOT NULL)
+    FROM (SELECT *, (max(date_review) OVER ())::DATE - date_review::DATE AS age
+          FROM {STAGED_REVIEWS} WHERE date_review IS NOT NULL AND note IS NOT NULL)
     GROUP BY banque_id HAVING n_before >= 5 AND n_recent >= 5
 """
 

@@ -3,7 +3,9 @@
 from reviewlens.plans.dashboard_sql import bank_months
 from reviewlens.plans.ingest_sql import WEEKLY_INGEST
 from reviewlens.plans.inputs_sql import first_copies, with_bank
+from reviewlens.plans.registers_sql import UPSERT_BRANCH_DIRECTORY
 from reviewlens.plans.star_schema_sql import labelled_fact
+from reviewlens.plans.storage_sql import exported
 from reviewlens.plans.text_sql import with_sentiment
 
 
@@ -13,4 +15,11 @@ def _staged_and_scored(reviews: str) -> str:
 
 FACT_OF_RAW_REVIEWS = labelled_fact(_staged_and_scored("reviews"))
 
-REFRESH_FROM_RESPONSES = bank_months(with_bank(_staged_and_scored(f"({WEEKLY_INGEST})")))
+_LOADED = _staged_and_scored(f"({WEEKLY_INGEST})")
+
+REFRESH_FROM_RESPONSES = bank_months(with_bank(_LOADED))
+
+CHAINED_WAREHOUSE_EXPORT = exported(f"""
+    WITH loaded AS MATERIALIZED {_LOADED}, merged AS MATERIALIZED ({UPSERT_BRANCH_DIRECTORY})
+    SELECT * EXCLUDE (sentiment_label) FROM ({labelled_fact("loaded", "merged")})
+""")

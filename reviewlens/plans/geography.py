@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.execution import materialize
 from reviewlens.operators import fetching, geography, search
+from reviewlens.operators.joins import join_lookup
 from reviewlens.plans import inputs
 from reviewlens.sources.inputs import read_input
+from reviewlens.sources.responses import parse_lookups
 
 
 def search_places(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,8 +34,11 @@ def area_review_search(spark: SparkSession, data_dir: str) -> DataFrame:
     A place's current reviews are those in its newest usable lookup.
     """
     queries = read_input(spark, data_dir, "place_queries")
-    found = search.matching_text_and_area(queries, read_input(spark, data_dir, "branches"))
-    return fetching.current_reviews(materialize(found), inputs.lookups(spark, data_dir))
+    branches = read_input(spark, data_dir, "branches")
+    found = materialize(search.matching_text_and_area(queries, branches))
+    lookups = read_input(spark, data_dir, "detail_responses")
+    needed = join_lookup(lookups, found.select("place_id").distinct(), "place_id", "inner")
+    return fetching.current_reviews(found, parse_lookups(needed))
 
 
 def rating_map_grid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 
 from reviewlens.execution import materialize
 from reviewlens.operators import fetching, places
-from reviewlens.operators.ordering import next_id
 from reviewlens.plans import inputs, stored
 from reviewlens.plans.loads import Ledger, Load
 from reviewlens.plans.reading import flatten_reviews
-from reviewlens.schemas import BIGINT, layout
+from reviewlens.schemas import BIGINT, REVIEWS, STRING, layout
 from reviewlens.session import run_together
+from reviewlens.sources import csv_records
 from reviewlens.sources.csv_records import WIDE_REVIEWS
 from reviewlens.sources.formats import CSV, JSON_LINES
+from reviewlens.sources.inputs import read_input
 from reviewlens.sources.tables import Table
 from reviewlens.sources.warehouse import Warehouse
 
@@ -26,42 +27,50 @@ log = logging.getLogger(__name__)
 
 HITS_PER_SEARCH = 5
 
+_CSV_OUTCOMES = layout(layout(record_id=BIGINT, status=STRING), REVIEWS[:4], commentaire=STRING)
 
-def weekly_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+
+def weekly_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
+) -> DataFrame:
     """Register found places, extend the JSON history and append the reviews; return all reviews.
 
     Nothing is deduplicated here; staging does that. New ids follow the highest stored one in the
     order of batch, search, hit and review. Places are written before their reviews.
     """
-    warehouse = Warehouse(spark, out_dir)
+    warehouse = Warehouse(spark, out_dir, database)
     registered, history, reviews = stored.open_tables(
         warehouse, data_dir, stored.places, stored.history, stored.reviews
     )
-    for load in Ledger(warehouse, data_dir).pending(history, reviews):
+    for load in Ledger(warehouse, data_dir).pending(registered, history, reviews):
         _load_weekly(load, warehouse, registered, history, reviews)
     return reviews.read()
 
 
-def daily_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def daily_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
+) -> DataFrame:
     """Load reviews through a JSON snapshot, with stand-ins for unknown places; report per place.
 
     The snapshot holds no place names, so a reviewed place that is not registered yet gets a
     placeholder name. ``n_added`` counts a place's loaded reviews and ``n_reviews`` all of them.
     """
-    warehouse = Warehouse(spark, out_dir)
+    warehouse = Warehouse(spark, out_dir, database)
     registered, reviews = stored.open_tables(warehouse, data_dir, stored.places, stored.reviews)
     for load in Ledger(warehouse, data_dir).pending(reviews):
         _load_daily(load, warehouse, registered, reviews)
     return places.load_summary(stored.with_is_new(registered), stored.with_is_new(reviews))
 
 
-def bank_keyed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def bank_keyed_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
+) -> DataFrame:
     """Load the reviews of each search's first five hits as wide rows keyed by bank.
 
     A review is credited to the bank that was searched for. A name that the bank table lacks gets
     the next free id. The wide rows are also written as CSV.
     """
-    warehouse = Warehouse(spark, out_dir)
+    warehouse = Warehouse(spark, out_dir, database)
     banks = stored.banks(warehouse, data_dir)
     reviews = warehouse.table("avis_par_banque", layout(layout(bank_id=BIGINT), WIDE_REVIEWS))
     for load in Ledger(warehouse, data_dir).pending(reviews):
@@ -81,16 +90,41 @@ def append_history(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return history.read()
 
 
-def merge_new_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def merge_new_reviews(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
+) -> DataFrame:
     """Insert only the fetched reviews that the review table lacks, and return those.
 
     Unlike `weekly_ingest`, this keeps refetched reviews from piling up. Stored rows never change,
     so a review keeps the rating that it was first stored with.
     """
-    reviews = stored.reviews(Warehouse(spark, out_dir), data_dir)
-    known = reviews.read()
-    new = materialize(fetching.not_yet_stored(flatten_reviews(spark, data_dir), known))
-    return reviews.append(fetching.with_ids(new, next_id(known)))
+    reviews = stored.reviews(Warehouse(spark, out_dir, database), data_dir)
+    new = materialize(fetching.not_yet_stored(flatten_reviews(spark, data_dir), reviews.read()))
+    return reviews.append(fetching.with_ids(new, stored.next_id(reviews)))
+
+
+def csv_review_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Load reviews that landed as CSV, finding each one's place by bank, branch and address.
+
+    Every well-formed record is returned with its ``status``. It is ``loaded``, with a new id, if
+    exactly one place fits. Those that are ``unmatched``, ``ambiguous`` or ill-formed are set aside.
+    """
+    warehouse = Warehouse(spark, out_dir, database)
+    reviews = stored.reviews(warehouse, data_dir)
+    # Records are written down with their places first, so that a restart loads the very same ones.
+    judged, outcomes = warehouse.table("csv_loads"), warehouse.table("csv_reviews", _CSV_OUTCOMES)
+    records = read_input(spark, data_dir, "csv_records")
+    if judged.exists():
+        records = records.join(judged.read(), "record_id", "left_anti")
+    if not (parsed := csv_records.parse_wide_reviews(records)).isEmpty():
+        branches = inputs.staged_branches(spark, stored.latest(warehouse, data_dir))
+        judged.append(places.with_place_by_name(parsed, branches), f"csv{len(judged.parts()) + 1}")
+    for part in judged.parts():
+        if not outcomes.has(part.tag):
+            _load_csv(judged.read([part]), part.tag, warehouse, reviews, outcomes)
+    return outcomes.read()
 
 
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +145,7 @@ def _load_weekly(
     new_places = places.unseen_places(load.hits, registered.read())
     fetched, _, _ = run_together(
         warehouse.spark,
-        lambda: fetching.with_ids(load.reviews(), next_id(reviews.read())),
+        lambda: fetching.with_ids(load.reviews(), stored.next_id(reviews)),
         lambda: warehouse.set_aside("loaded_responses", load.unusable, load.tag),
         lambda: registered.append_once(new_places, load.tag),
     )
@@ -125,10 +159,11 @@ def _load_weekly(
 
 def _load_daily(load: Load, warehouse: Warehouse, registered: Table, reviews: Table) -> None:
     snapshot = warehouse.table("avis_snapshot", file_format=JSON_LINES).replace(load.reviews())
+    stand_ins = places.placeholders(snapshot, registered.read())
     numbered, _ = run_together(
         warehouse.spark,
-        lambda: fetching.with_ids(snapshot, next_id(reviews.read())),
-        lambda: registered.append_once(places.placeholders(snapshot, registered.read()), load.tag),
+        lambda: fetching.with_ids(snapshot, stored.next_id(reviews)),
+        lambda: registered.append_once(stand_ins, f"{load.tag}_placeholders"),
     )
     reviews.append_once(fetching.with_timestamp(numbered), load.tag)
 
@@ -144,3 +179,18 @@ def _load_by_bank(load: Load, warehouse: Warehouse, banks: Table, reviews: Table
     )
     dated = fetching.with_timestamp(wide, "review_date")
     reviews.append_once(places.with_bank_id(dated, banks.read()), load.tag)
+
+
+def _load_csv(
+    records: DataFrame, tag: str, warehouse: Warehouse, reviews: Table, outcomes: Table
+) -> None:
+    reason = F.coalesce("rejection", F.nullif("status", F.lit("loaded")))
+    unused = csv_records.rejected(records.withColumn("rejection", reason))
+    warehouse.set_aside("unloaded_review_records", unused, tag)
+
+    names = {"rating": "note", "review_date": "date_review", "review": "commentaire"}
+    accepted = csv_records.accepted(records).withColumnsRenamed(names)
+    placed = accepted.where("status = 'loaded'").withColumn("auteur", F.lit(None).cast("string"))
+    numbered = stored.append_numbered(reviews, placed, ["record_id"], tag, outcomes)
+    others = accepted.where("status <> 'loaded'")
+    outcomes.append(numbered.unionByName(others, allowMissingColumns=True), tag)

@@ -1,6 +1,13 @@
 """The results of the ingest jobs in DuckDB SQL."""
 
-from reviewlens.plans.inputs_sql import FETCHED_REVIEWS, HISTORY_REVIEWS, SAME_REVIEW
+from reviewlens.plans.inputs_sql import (
+    FETCHED_REVIEWS,
+    HISTORY_REVIEWS,
+    SAME_REVIEW,
+    STAGED_BRANCHES,
+    clean,
+)
+from reviewlens.plans.reading_sql import READ_REVIEW_CSV
 
 _ARRIVAL = "batch_id, search_id, hit_pos, review_pos"
 
@@ -67,6 +74,23 @@ MERGE_NEW_REVIEWS = f"""
     {_numbered("unseen")}
 """
 
+CSV_REVIEW_INGEST = f"""
+    WITH records AS MATERIALIZED ({READ_REVIEW_CSV}), fitting AS (
+        SELECT record_id, count(DISTINCT place_id) AS n, min(place_id) AS place_id
+        FROM records LEFT JOIN {STAGED_BRANCHES} listed
+          ON bank_name = {clean("bank")} AND branch_name = {clean("branch")}
+         AND lower(listed.address) = lower(records.address)
+        GROUP BY record_id
+    )
+    SELECT record_id,
+           CASE n WHEN 0 THEN 'unmatched' WHEN 1 THEN 'loaded' ELSE 'ambiguous' END AS status,
+           if(n = 1, (SELECT coalesce(max(id), 0) FROM reviews)
+                         + row_number() OVER (PARTITION BY n ORDER BY record_id), NULL) AS id,
+           if(n = 1, place_id, NULL) AS banque_id, rating AS note, review_date AS date_review,
+           review AS commentaire
+    FROM records JOIN fitting USING (record_id)
+"""
+
 INGEST_COUNTS = f"""
     WITH batches AS (
         SELECT batch_id, count(review_pos) AS n_new

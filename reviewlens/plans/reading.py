@@ -8,6 +8,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewlens.execution import materialize
 from reviewlens.operators import fetching, places
 from reviewlens.plans import inputs
 from reviewlens.sources import csv_records, responses
@@ -21,7 +22,7 @@ def read_place_search(spark: SparkSession, data_dir: str, out_dir: str | None =
     A place found by several searches appears each time. Hits without a place id are skipped, and a
     missing address becomes ``''``.
     """
-    searches = inputs.searches(spark, data_dir)
+    searches = materialize(inputs.searches(spark, data_dir))
     Warehouse(spark, out_dir).set_aside("search_responses", responses.unusable(searches))
     return fetching.search_hits(searches)
 
@@ -31,7 +32,7 @@ def read_place_details(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     A later failure never hides an earlier success. ``n_reviews`` counts the lookup's reviews.
     """
-    lookups = inputs.lookups(spark, data_dir)
+    lookups = materialize(inputs.lookups(spark, data_dir))
     Warehouse(spark, out_dir).set_aside("detail_responses", responses.unusable(lookups))
     return fetching.lookup_summaries(lookups)
 
@@ -53,7 +54,7 @@ def read_review_history(
 
     There is one row per review in a file, repeats included, with its date as epoch seconds.
     """
-    history = inputs.history(spark, data_dir)
+    history = materialize(inputs.history(spark, data_dir))
     Warehouse(spark, out_dir).set_aside("history_files", responses.unusable(history))
     return fetching.history_reviews(history)
 
@@ -94,6 +95,6 @@ def _read_csv(
     parse: Callable[[DataFrame], DataFrame],
     name: str,
 ) -> DataFrame:
-    parsed = parse(read_input(spark, data_dir, "csv_records"))
+    parsed = materialize(parse(read_input(spark, data_dir, "csv_records")))
     Warehouse(spark, out_dir).set_aside(name, csv_records.rejected(parsed))
     return csv_records.accepted(parsed)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewlens.execution import materialize
 from reviewlens.operators import places
 from reviewlens.plans import inputs, stored
 from reviewlens.sources import csv_records
@@ -14,12 +15,14 @@ def search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.bank_searches(read_input(spark, data_dir, "banks"))
 
 
-def register_branches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def register_branches(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
+) -> DataFrame:
     """Add the places first seen in search responses to the place table, and return the table.
 
     A new place takes name and address from its first hit. Stored places never change.
     """
-    table = stored.places(Warehouse(spark, out_dir), data_dir)
+    table = stored.places(Warehouse(spark, out_dir, database), data_dir)
     table.append(places.unseen_places(inputs.hits(spark, data_dir), table.read()))
     return stored.with_is_new(table)
 
@@ -41,17 +44,17 @@ def place_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_branch_directory(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Merge landed directory files into the branch table; ``action`` tells each row's fate.
 
     A place's last record counts. It updates names and address, never the coordinates, and its empty
     fields erase nothing.
     """
-    warehouse = Warehouse(spark, out_dir)
-    records = csv_records.parse_directory(read_input(spark, data_dir, "csv_records"))
+    warehouse = Warehouse(spark, out_dir, database)
+    records = materialize(csv_records.parse_directory(read_input(spark, data_dir, "csv_records")))
     warehouse.set_aside("directory_records", csv_records.rejected(records))
 
-    table = warehouse.table("banquees")
-    branches = table.read() if table.exists() else read_input(spark, data_dir, "branches")
-    return table.replace(places.merge_directory(branches, csv_records.accepted(records)))
+    branches = read_input(spark, stored.latest(warehouse, data_dir), "branches")
+    merged = places.merge_directory(branches, csv_records.accepted(records))
+    return warehouse.replace(stored.BRANCH_TABLE, merged)

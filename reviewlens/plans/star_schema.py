@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.execution import materialize
 from reviewlens.operators import legacy, quality, staging, star
-from reviewlens.plans import inputs
+from reviewlens.plans import inputs, stored
 from reviewlens.session import run_together
-from reviewlens.sources.inputs import read_input
+from reviewlens.sources.inputs import read_input, written_version
 from reviewlens.sources.warehouse import Warehouse
 
 # The published models and their key columns.
@@ -92,12 +92,14 @@ def review_mart(
 
     It has a row per staged review, with the language and topic that the fact does not carry.
     """
+    warehouse = Warehouse(spark, out_dir, database)
+    data_dir = stored.latest(warehouse, data_dir)
     mart = star.wide_reviews(
         read_input(spark, data_dir, "enriched_reviews"),
         inputs.staged_branches(spark, data_dir),
         read_input(spark, data_dir, "topic_labels"),
     )
-    return Warehouse(spark, out_dir, database).replace("review_mart", mart)
+    return warehouse.replace("review_mart", mart)
 
 
 def build_star_schema(
@@ -107,8 +109,10 @@ def build_star_schema(
 
     Where ``n_keys`` is below ``n_rows``, the branch list has conflicting rows for some place.
     """
+    warehouse = Warehouse(spark, out_dir, database)
+    data_dir = stored.latest(warehouse, data_dir)
     models = publish_star_schema(
-        Warehouse(spark, out_dir, database),
+        warehouse,
         read_input(spark, data_dir, "enriched_reviews"),
         read_input(spark, data_dir, "branches"),
     )
@@ -147,6 +151,12 @@ def publish_star_schema(
     return models
 
 
+def published_fact(data_dir: str, spark: SparkSession) -> DataFrame:
+    """The fact as it was written, if there is one; otherwise it is built."""
+    written = written_version(data_dir, "fact_reviews")
+    return written.read() if written else fact_reviews(spark, data_dir)
+
+
 def _fact_sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Staged reviews and branches, and the sentiment dimension. Reviews are staged only once."""
     reviews = materialize(inputs.staged_reviews(spark, data_dir, *star.FACT_SOURCE))

@@ -12,9 +12,9 @@ def sentiment_dimension(reviews: str) -> str:
     """
 
 
-def labelled_fact(reviews: str) -> str:
+def labelled_fact(reviews: str, branches: str = "branches") -> str:
     """SQL for the fact of some staged reviews, with ``sentiment_label`` as its last column."""
-    listed = "SELECT 1 FROM branches WHERE place_id = banque_id AND bank_name IS NOT NULL"
+    listed = f"SELECT 1 FROM {branches} WHERE place_id = banque_id AND bank_name IS NOT NULL"
     return f"""
         SELECT id AS review_id, note, date_review,
                if(EXISTS ({listed}), banque_id, NULL) AS bank_id,
@@ -77,19 +77,33 @@ REVIEW_MART = f"""
     LEFT JOIN topic_labels USING (topic)
 """
 
-BUILD_STAR_SCHEMA = " UNION ALL ".join(
-    f"""
-    SELECT '{model}' AS model, count(*) AS n_rows, count(DISTINCT key) AS n_keys,
-           coalesce(sum(len(cells) - list_count(cells)), 0)::BIGINT AS n_nulls
-    FROM (SELECT {key} AS key, [unpack(COLUMNS(*)::VARCHAR)] AS cells FROM ({rows}))
-    """
-    for model, key, rows in (
-        ("stg_banque", "place_id", STAGE_BRANCHES),
-        ("stg_avis_clean", "id", STAGE_REVIEWS),
-        ("dim_bank", "bank_id", DIM_BANK),
-        ("dim_branch", "branch_id", DIM_BRANCH),
-        ("dim_location", "location_id", DIM_LOCATION),
-        ("dim_sentiment", "sentiment_id", DIM_SENTIMENT),
-        ("fact_reviews", "review_id", FACT_REVIEWS),
-    )
+MODELS = (
+    ("stg_banque", "place_id", STAGE_BRANCHES),
+    ("stg_avis_clean", "id", STAGE_REVIEWS),
+    ("dim_bank", "bank_id", DIM_BANK),
+    ("dim_branch", "branch_id", DIM_BRANCH),
+    ("dim_location", "location_id", DIM_LOCATION),
+    ("dim_sentiment", "sentiment_id", DIM_SENTIMENT),
+    ("fact_reviews", "review_id", FACT_REVIEWS),
 )
+
+
+def table_report(*tables: tuple[str, str, str]) -> str:
+    """SQL for the rows, keys, nulls and characters of tables, each a name, a key and a query."""
+    return " UNION ALL ".join(
+        f"""
+        SELECT '{name}' AS table_name, count(*) AS n_rows, count(DISTINCT key) AS n_keys,
+               coalesce(sum(len(cells) - list_count(cells)), 0)::BIGINT AS n_nulls,
+               coalesce(sum(list_sum([length(pair[1]) FOR pair IN list_zip(cells, kinds)
+                                      IF pair[2] = 'VARCHAR'])), 0)::BIGINT AS n_chars
+        FROM (SELECT {key} AS key, [unpack(COLUMNS(*)::VARCHAR)] AS cells,
+                     [unpack(typeof(COLUMNS(*)))] AS kinds
+              FROM ({rows}))
+        """
+        for name, key, rows in tables
+    )
+
+
+BUILD_STAR_SCHEMA = f"""
+    SELECT table_name AS model, n_rows, n_keys, n_nulls FROM ({table_report(*MODELS)})
+"""

@@ -1,16 +1,24 @@
 """The results of the storage jobs in DuckDB SQL."""
 
+from reviewlens.plans.ingest_sql import WEEKLY_INGEST
 from reviewlens.plans.inputs_sql import DISTINCT_REVIEWS
-from reviewlens.plans.star_schema_sql import FACT_REVIEWS
-
-EXPORT_FACT_CSV = f"""
-    SELECT review_id,
-           array_to_string(['"' || replace(coalesce(field, ''), '"', '""') || '"'
-                            FOR field IN fields], ',') AS line
-    FROM (SELECT review_id, [unpack(COLUMNS(*)::VARCHAR)] AS fields
-          FROM (SELECT * REPLACE (strftime(date_review, '%Y-%m-%d %H:%M:%S') AS date_review)
-                FROM ({FACT_REVIEWS})))
-"""
+from reviewlens.plans.registers_sql import REGISTER_BRANCHES
+from reviewlens.plans.star_schema_sql import FACT_REVIEWS, MODELS, table_report
+
+
+def exported(fact: str) -> str:
+    """SQL for the fully quoted record of each row of a fact."""
+    return f"""
+        SELECT review_id,
+               array_to_string(['"' || replace(coalesce(field, ''), '"', '""') || '"'
+                                FOR field IN fields], ',') AS line
+        FROM (SELECT review_id, [unpack(COLUMNS(*)::VARCHAR)] AS fields
+              FROM (SELECT * REPLACE (strftime(date_review, '%Y-%m-%d %H:%M:%S') AS date_review)
+                    FROM ({fact})))
+    """
+
+
+EXPORT_FACT_CSV = exported(FACT_REVIEWS)
 
 REVIEW_CSV_SNAPSHOT = """
     SELECT id, nullif(banque_id, '') AS banque_id, note, date_review, nullif(auteur, '') AS auteur,
@@ -22,3 +30,9 @@ REVIEW_CSV_SNAPSHOT = """
 RELOAD_DISTINCT_REVIEWS = f"SELECT * FROM {DISTINCT_REVIEWS}"
 
 DATABASE_REVIEW_COPY = "SELECT * FROM reviews"
+
+DATABASE_WAREHOUSE_LOAD = table_report(
+    ("banque", "id", f"SELECT * EXCLUDE (is_new) FROM ({REGISTER_BRANCHES})"),
+    ("avis", "id", WEEKLY_INGEST),
+    *MODELS,
+)

@@ -1,38 +1,54 @@
 """The written tables that several jobs extend. Each starts out with the rows of an input table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.operators import fetching
+from reviewlens.operators.ordering import number_rows
 from reviewlens.plans import inputs
-from reviewlens.schemas import BIGINT, layout
+from reviewlens.schemas import BIGINT, INPUTS, layout
 from reviewlens.session import run_together
 from reviewlens.sources import responses
 from reviewlens.sources.formats import JSON_LINES
-from reviewlens.sources.inputs import read_input
+from reviewlens.sources.inputs import UpdatedInputs, read_input
 from reviewlens.sources.tables import Table
 from reviewlens.sources.warehouse import Warehouse
 
-REVIEW_TABLE = "avis"
+REVIEW_TABLE, ENRICHED_TABLE, BRANCH_TABLE = "avis", "avis_enrichi", "banquees"
 HISTORY = layout(layout(batch_id=BIGINT), responses.HISTORY_ENTRY)
 
+# The written table that carries on from each input table, and the fact that is built from them.
+_SUCCESSORS = {
+    "reviews": REVIEW_TABLE,
+    "enriched_reviews": ENRICHED_TABLE,
+    "branches": BRANCH_TABLE,
+    "places": "banque",
+    "banks": "banques",
+    "fact_reviews": "fact_reviews",
+}
+
+
+def latest(warehouse: Warehouse, data_dir: str) -> UpdatedInputs:
+    """An input folder for any job, in which what earlier jobs wrote replaces the given tables."""
+    return UpdatedInputs(data_dir, {old: warehouse.table(new) for old, new in _SUCCESSORS.items()})
+
 
 def reviews(warehouse: Warehouse, data_dir: str) -> Table:
     """The review table, with one row per review and fetch."""
-    return warehouse.seeded(REVIEW_TABLE, read_input(warehouse.spark, data_dir, "reviews"))
+    return _seeded(warehouse, data_dir, "reviews")
 
 
 def places(warehouse: Warehouse, data_dir: str) -> Table:
     """The place table, whose rows never change once written."""
-    return warehouse.seeded("banque", read_input(warehouse.spark, data_dir, "places"))
+    return _seeded(warehouse, data_dir, "places")
 
 
 def banks(warehouse: Warehouse, data_dir: str) -> Table:
     """The bank table, whose ids never change once written."""
-    return warehouse.seeded("banques", read_input(warehouse.spark, data_dir, "banks"))
+    return _seeded(warehouse, data_dir, "banks")
 
 
 def history(warehouse: Warehouse, data_dir: str) -> Table:
@@ -57,3 +73,34 @@ def with_is_new(table: Table) -> DataFrame:
     initial, *appended = table.parts()
     old = table.read([initial]).withColumn("is_new", F.lit(False))
     return old.unionByName(table.read(appended).withColumn("is_new", F.lit(True)))
+
+
+def next_id(table: Table) -> int:
+    """The highest id plus one. Appended ids rise, so only the newest part with rows is read."""
+    for part in reversed(table.parts()):
+        (highest,) = table.read([part]).agg(F.max("id")).first()
+        if highest is not None:
+            return highest + 1
+    return 1
+
+
+def append_numbered(
+    table: Table, rows: DataFrame, order: Sequence[str], tag: str, log: Table
+) -> DataFrame:
+    """Append the rows once, with the next ids in the given order, and return them with these.
+
+    If they were appended before a stop, they come back with the ids that they got then. No id
+    in the caller's ``log`` is given again, even if its row has left the table since.
+    """
+    if earlier := table.tagged(tag):
+        first_id = table.read(earlier).agg(F.zeroifnull(F.min("id"))).first()[0]
+    else:
+        first_id = max(next_id(each) for each in (table, log) if each.exists())
+    numbered = number_rows(rows, order, "id", first_id)
+    table.append_once(numbered, tag)
+    return numbered
+
+
+def _seeded(warehouse: Warehouse, data_dir: str, name: str) -> Table:
+    initial = read_input(warehouse.spark, data_dir, name)
+    return warehouse.published(_SUCCESSORS[name], INPUTS[name], initial)

@@ -8,6 +8,11 @@ from reviewlens.plans.inputs_sql import (
     tokens,
 )
 
+_PIECES = f"""
+    [regexp_replace(piece, '^[[:punct:]]+|[[:punct:]]+$', '', 'g')
+     FOR piece IN regexp_split_to_array(commentaire, '[{SPACE}]+')]
+"""
+
 
 def with_sentiment(reviews: str, language: str = "'en'") -> str:
     """SQL for reviews with ``score`` and ``sentiment``, by the lexicon that ``language`` names."""
@@ -16,10 +21,7 @@ def with_sentiment(reviews: str, language: str = "'en'") -> str:
             SELECT * FROM {reviews}
         ), words AS (
             SELECT id, lang, unnest(list) AS word, generate_subscripts(list, 1) AS pos
-            FROM (SELECT id, {language} AS lang,
-                         [regexp_replace(piece, '^[[:punct:]]+|[[:punct:]]+$', '', 'g')
-                          FOR piece IN regexp_split_to_array(commentaire, '[{SPACE}]+')] AS list
-                  FROM scored)
+            FROM (SELECT id, {language} AS lang, {_PIECES} AS list FROM scored)
         ), in_context AS (
             SELECT id, kind, valence,
                    word = upper(word) AND word <> lower(word)
@@ -110,7 +112,9 @@ LEXICON_CANDIDATES = f"""
     SELECT lang, (row_number() OVER standing)::INT AS rank, term, n_reviews, avg_rating, lift
     FROM (SELECT lang, term, count(*) AS n_reviews, avg(note) AS avg_rating,
                  (avg_rating - baseline) * (n_reviews / (n_reviews + 20)) AS lift
-          FROM (SELECT *, unnest(list_distinct({_TOKENS})) AS term FROM rated)
+          FROM (SELECT *, unnest(list_distinct(
+                              [lower(word) FOR word IN {_PIECES} IF length(word) > 1])) AS term
+                FROM rated)
           ANTI JOIN lexicon USING (lang, term) GROUP BY lang, term, baseline)
     WINDOW standing AS (PARTITION BY lang ORDER BY abs(lift) DESC, term)
     QUALIFY rank <= 20

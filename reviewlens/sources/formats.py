@@ -18,10 +18,11 @@ class FileFormat:
     source: str
     options: Mapping[str, str | bool | int] = field(default_factory=dict)
 
-    def write(self, rows: DataFrame, path: str) -> None:
-        """Write to a path that does not exist yet, ending with a ``_SUCCESS`` marker."""
+    def write(self, rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+        """Write to a folder that holds no files yet, ending with a ``_SUCCESS`` marker."""
         writer = rows.write.format(self.source).options(**self.options)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(path)
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.save(path, mode="append", partitionBy=partition_by)
 
     def read(self, spark: SparkSession, schema: StructType | None, *paths: str) -> DataFrame:
         """Read files or folders; without a schema, that of the files is used."""
@@ -33,8 +34,9 @@ class FileFormat:
 _CSV_FILES = {
     "encoding": "UTF-8",
     "header": True,
-    # Spark's defaults would escape quotes with a backslash and trim values.
+    # Spark's defaults would escape quotes with a backslash, drop NUL beside them, and trim values.
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     # A file with line breaks inside fields cannot be split between tasks, so files are kept short.

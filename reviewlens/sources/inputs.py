@@ -1,10 +1,13 @@
 """The input tables: one Parquet file or folder each, named ``<table>.parquet``."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens import files
 from reviewlens.schemas import INPUTS
 from reviewlens.sources.formats import PARQUET
+from reviewlens.sources.tables import Table
 
 _STREAM_OPTIONS = {
     # Bounds the work that a restarted stream has to repeat.
@@ -14,6 +17,23 @@ _STREAM_OPTIONS = {
 }
 
 
+class UpdatedInputs(str):
+    """An input folder, with ``written`` tables that take the place of its own once they exist."""
+
+    written: Mapping[str, Table]
+
+    def __new__(cls, data_dir: str, written: Mapping[str, Table]) -> "UpdatedInputs":
+        folder = super().__new__(cls, data_dir)
+        folder.written = written
+        return folder
+
+
+def written_version(data_dir: str, name: str) -> Table | None:
+    """The written table that takes the place of an input table, if any does."""
+    table = data_dir.written.get(name) if isinstance(data_dir, UpdatedInputs) else None
+    return table if table and table.exists() else None
+
+
 def input_path(data_dir: str, name: str) -> str:
     """Where an input table lies."""
     return f"{data_dir}/{name}.parquet"
@@ -21,6 +41,8 @@ def input_path(data_dir: str, name: str) -> str:
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, with its declared schema."""
+    if written := written_version(data_dir, name):
+        return PARQUET.read(spark, INPUTS[name], *written.folders())
     return spark.read.schema(INPUTS[name]).parquet(input_path(data_dir, name))
 
 

@@ -12,13 +12,16 @@ Nothing is salvaged from a malformed body. ``body`` is kept only where the statu
 first three, so that those rows can be set aside without carrying every sound body along.
 """
 
+import json
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from reviewlens.execution import spread
 from reviewlens.functions.evaluation import once
-from reviewlens.schemas import BIGINT, BOOLEAN, INT, STRING, layout
+from reviewlens.schemas import BIGINT, INT, STRING, layout
 
 HIT = layout(place_id=STRING, name=STRING, formatted_address=STRING)
 REVIEW = layout(author_name=STRING, rating=INT, text=STRING, time=BIGINT)
@@ -32,6 +35,8 @@ LOOKUP_BODY = layout(
 )
 HISTORY_BODY = ArrayType(HISTORY_ENTRY)
 
+# Text that no body can know, and so cannot imitate.
+_SECRET = secrets.token_hex(16)
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -71,24 +76,32 @@ def unusable(parsed: DataFrame) -> DataFrame:
 
 
 def _parsed(rows: DataFrame, shape: DataType) -> DataFrame:
-    # from_json stops after the first value and would accept trailing text. Inside an envelope,
-    # anything but exactly one complete value breaks the envelope or lengthens its array.
+    # from_json stops after the first value and would accept trailing text. Only exactly one
+    # complete value leaves the two seals as the first and the third element of one array.
+    seal = F.lit(json.dumps(_seal(shape), separators=(",", ":")))
+    listed = F.concat(seal, F.lit(","), "body", F.lit(","), seal)
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), "body", F.lit('],"closed":true}')),
-        layout(values=ArrayType(shape), closed=BOOLEAN, damage=STRING),
+        F.concat(F.lit('{"values":['), listed, F.lit("]}")),
+        layout(values=ArrayType(shape), damage=STRING),
         _STRICT_JSON,
     )
-    intact = (
-        F.col("envelope.closed") & F.isnull("envelope.damage") & (F.size("envelope.values") == 1)
-    )
+    opened, closed = (F.to_json(F.get("envelope.values", index)) == seal for index in (0, 2))
+    intact = opened & closed & F.isnull("envelope.damage")
     return (
         spread(rows)
         .withColumn("envelope", once(envelope))
-        .withColumn("document", F.when(intact, F.get("envelope.values", 0)))
+        .withColumn("document", F.when(intact, F.get("envelope.values", 1)))
         .drop("envelope")
     )
 
 
+def _seal(shape: DataType) -> object:
+    """The smallest value of a shape whose first fields lead to a text, with the secret as that."""
+    if isinstance(shape, StructType):
+        return {shape[0].name: _seal(shape[0].dataType)}
+    return [_seal(shape.elementType)] if isinstance(shape, ArrayType) else _SECRET
+
+
 def _graded(parsed: DataFrame, result: Column, elements: Column) -> DataFrame:
     status = (
         F.when(F.isnull("body"), "missing")

@@ -8,7 +8,7 @@ keeps this safe on object stores. A table must have one writer at a time.
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,7 @@ from reviewlens.sources.formats import PARQUET, FileFormat
 
 _MARKER = re.compile(r"(?P<path>.*/(?P<number>\d+)-(?P<mode>\w+)-(?P<tag>\w+)-\w+)/_SUCCESS")
 UNTAGGED = "run"
+BUCKET = "bucket"
 
 
 @dataclass(frozen=True)
@@ -33,12 +34,17 @@ class Part:
 
 @dataclass(frozen=True)
 class Table:
-    """A folder of parts. Its rows are those of the last replacement and of all appends since."""
+    """A folder of parts. Its rows are those of the last replacement and of all appends since.
+
+    A part may also replace only some buckets, each a folder in it. ``on_write`` is called after
+    every write.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType | None = None
     file_format: FileFormat = PARQUET
+    on_write: Callable[[], None] | None = None
 
     def parts(self) -> list[Part]:
         """The parts that hold the current rows, oldest first."""
@@ -46,21 +52,37 @@ class Table:
         start = max((i for i, part in enumerate(finished) if part.mode == "replace"), default=0)
         return finished[start:]
 
+    def folders(self) -> list[str]:
+        """The folders whose files together are the current rows."""
+        parts = self.parts()
+        whole = [part.path for part in parts if part.mode != BUCKET]
+        return whole + list(self._bucket_folders(parts).values())
+
     def exists(self) -> bool:
         """Whether any write has finished."""
         return bool(self.parts())
 
+    def tagged(self, tag: str) -> list[Part]:
+        """The finished writes with this tag, even if they have been replaced since."""
+        return [part for part in self._finished() if part.tag == tag]
+
     def has(self, tag: str) -> bool:
-        """Whether a write with this tag has finished, even if it has been replaced since."""
-        return any(part.tag == tag for part in self._finished())
+        """Whether a write with this tag has finished."""
+        return bool(self.tagged(tag))
 
     def read(self, parts: Sequence[Part] | None = None) -> DataFrame:
         """The current rows, or those of some parts. Later writes do not change the result."""
-        paths = [part.path for part in (self.parts() if parts is None else parts)]
+        paths = self.folders() if parts is None else [part.path for part in parts]
         if not paths and self.schema is None:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         return self.file_format.read(self.spark, self.schema, *paths)
 
+    def read_buckets(self, buckets: Sequence[int]) -> DataFrame:
+        """The current rows of some buckets."""
+        folders = self._bucket_folders(self.parts())
+        paths = (folders[bucket] for bucket in buckets if bucket in folders)
+        return self.file_format.read(self.spark, self.schema, *paths)
+
     def append(self, rows: DataFrame, tag: str = UNTAGGED) -> DataFrame:
         """Add rows, wholly or not at all, and return them as written."""
         return self._write(rows, "append", tag)
@@ -74,22 +96,44 @@ class Table:
         """Swap in new rows, which may derive from the current ones, and return them as written."""
         return self._write(rows, "replace", tag)
 
+    def replace_buckets(self, rows: DataFrame, buckets: Sequence[int], tag: str) -> None:
+        """Swap in the rows of some buckets, named in their column `BUCKET`; it may leave one empty."""
+        path = self._new_part(BUCKET, tag)
+        for bucket in buckets:
+            files.make_folder(self.spark, f"{path}/{BUCKET}={bucket}")
+        rows = rows.to(StructType([*self.schema, rows.schema[BUCKET]]))
+        self.file_format.write(rows.hint("rebalance", BUCKET), path, BUCKET)
+        if self.on_write:
+            self.on_write()
+
     def obsolete_files(self) -> list[str]:
-        """Data files of replaced and abandoned parts, safe to remove while no job is running."""
-        current = tuple(f"{part.path}/" for part in self.parts())
-        stored = files.matching(self.spark, f"{self.path}/*/part-*")
+        """Data files that were replaced or abandoned, safe to remove while no job is running."""
+        current = tuple(f"{folder}/" for folder in self.folders())
+        stored = files.matching(self.spark, f"{self.path}/*/{{part-*,{BUCKET}=*/part-*}}")
         return [path for path in stored if not path.startswith(current)]
 
+    def _bucket_folders(self, parts: Sequence[Part]) -> dict[int, str]:
+        """The newest folder of each bucket."""
+        bucketed = {part.path for part in parts if part.mode == BUCKET}
+        found = files.matching(self.spark, f"{self.path}/*/{BUCKET}=*") if bucketed else []
+        split = (folder.rpartition(f"/{BUCKET}=") for folder in found)
+        return {int(bucket): part + at + bucket for part, at, bucket in split if part in bucketed}
+
     def _finished(self) -> list[Part]:
         markers = map(_MARKER.fullmatch, files.matching(self.spark, f"{self.path}/*/_SUCCESS"))
         return [Part(m["path"], int(m["number"]), m["mode"], m["tag"]) for m in markers if m]
 
-    def _write(self, rows: DataFrame, mode: str, tag: str) -> DataFrame:
+    def _new_part(self, mode: str, tag: str) -> str:
         if not re.fullmatch(r"\w+", tag):
             raise ValueError(f"a tag may hold only letters, digits and underscores: {tag!r}")
+        number = max((part.number for part in self._finished()), default=0) + 1
+        return f"{self.path}/{number:09d}-{mode}-{tag}-{uuid.uuid4().hex[:8]}"
+
+    def _write(self, rows: DataFrame, mode: str, tag: str) -> DataFrame:
         if self.schema is not None:
             rows = rows.select(*self.schema.names).to(self.schema)
-        number = max((part.number for part in self._finished()), default=0) + 1
-        path = f"{self.path}/{number:09d}-{mode}-{tag}-{uuid.uuid4().hex[:8]}"
+        path = self._new_part(mode, tag)
         self.file_format.write(rows, path)
+        if self.on_write:
+            self.on_write()
         return self.file_format.read(self.spark, rows.schema, path)

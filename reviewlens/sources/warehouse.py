@@ -2,11 +2,14 @@
 
 import hashlib
 import logging
+import os
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reviewlens import files
+from reviewlens.session import local_rows
 from reviewlens.sources.formats import PARQUET, FileFormat
 from reviewlens.sources.tables import Table
 
@@ -40,11 +43,14 @@ class Warehouse:
         """A table, written or not. With a schema, every write is held to it."""
         return Table(self.spark, self.path(name), schema, file_format)
 
-    def seeded(self, name: str, rows: DataFrame, file_format: FileFormat = PARQUET) -> Table:
-        """A table with the schema of ``rows``, which starts out with them if it is absent."""
-        table = self.table(name, rows.schema.toNullable(), file_format)
-        if not table.exists():
-            table.replace(rows, "initial")
+    def published(self, name: str, schema: StructType, initial: DataFrame | None = None) -> Table:
+        """A table whose SQL name follows every write. If absent, it starts with ``initial``."""
+        publish = partial(self.publish, name, schema)
+        table = Table(self.spark, self.path(name), schema, on_write=publish)
+        if table.exists():
+            publish()
+        else:
+            table.replace(local_rows(self.spark, schema) if initial is None else initial, "initial")
         return table
 
     def set_aside(self, name: str, rows: DataFrame, tag: str | None = None) -> None:
@@ -60,17 +66,17 @@ class Warehouse:
             log.warning("%d rows could not be used; see %s", n_rows, table.path)
 
     def sql_name(self, name: str) -> str:
-        """The name under which SQL readers find a published table or view."""
-        return f"{_identifier(self.database)}.{_identifier(name)}"
+        """The name under which SQL readers find a published table or view; ``/`` becomes ``_``."""
+        return f"{_identifier(self.database)}.{_identifier(name.replace('/', '_'))}"
 
     def publish(self, name: str, schema: StructType | None = None) -> None:
-        """Point the catalog table of this name at the table's last replacement, without appends.
+        """Point the catalog table of this name at all the table's current folders.
 
         While the columns stay the same only the location changes, so views on it keep working.
         A known ``schema`` saves reading it from the files.
         """
         table = self.table(name)
-        schema, part = schema or table.read().schema, table.parts()[0]
+        schema, location = schema or table.read().schema, _one_pattern(table.folders())
         catalog, sql_name = self.spark.catalog, self.sql_name(name)
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {_identifier(self.database)} "
@@ -80,10 +86,10 @@ class Warehouse:
             if catalog.getTable(sql_name).tableType != "EXTERNAL":
                 raise ValueError(f"{sql_name} is a view or a managed table and is left alone")
             if self.spark.table(sql_name).schema.simpleString() == schema.simpleString():
-                self.spark.sql(f"ALTER TABLE {sql_name} SET LOCATION {_literal(part.path)}")
+                self.spark.sql(f"ALTER TABLE {sql_name} SET LOCATION {_literal(location)}")
                 return
             self.spark.sql(f"DROP TABLE {sql_name}")
-        catalog.createTable(sql_name, part.path, "parquet", schema.toNullable())
+        catalog.createTable(sql_name, location, "parquet", schema.toNullable())
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a published table, schema included, and return its new rows."""
@@ -100,6 +106,14 @@ class Warehouse:
         return self.replace(name, rows)
 
 
+def _one_pattern(folders: list[str]) -> str:
+    """A glob pattern for exactly these folders, so that readers switch to them in one step."""
+    if len(folders) == 1:
+        return folders[0]
+    shared = os.path.commonprefix(folders).rpartition("/")[0] + "/"
+    return shared + "{" + ",".join(folder.removeprefix(shared) for folder in folders) + "}"
+
+
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

@@ -1,16 +1,12 @@
-"""Keyed tables that take in a batch without being rewritten each time."""
+"""Keyed tables that take in a batch by rewriting only the buckets that it touches."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from reviewlens.execution import estimated_bytes
-from reviewlens.sources.tables import Table
-
-# The table is rewritten once the appended parts are this many, or this large against the rest.
-_MAX_APPENDED_PARTS = 64
-_MAX_APPENDED_SHARE = 0.5
+from reviewlens.execution import materialize, release
+from reviewlens.sources.tables import BUCKET, Table
 
 
 @dataclass(frozen=True)
@@ -18,37 +14,46 @@ class MergedTable:
     """A table with one row per key; ``combine`` reduces a key's rows to one of the same layout.
 
     ``combine`` must give the same result in any order and grouping, as a sum or a minimum does.
-    A batch is then simply reduced and appended, and readers combine the parts. Rewriting only
-    when the appended parts have grown keeps the total work proportional to the rows received.
+    ``bucket`` is a whole number that follows from the key and is never null.
     """
 
     table: Table
     combine: Callable[[DataFrame], DataFrame]
+    bucket: Column
+
+    def merge(
+        self, rows: DataFrame, tag: str, before: Callable[["Change", str], object] | None = None
+    ) -> None:
+        """Take in rows, wholly or not at all.
+
+        ``before`` first brings another table up to date. It is repeated after a stop in between.
+        """
+        arrived = materialize(self.combine(rows))
+        buckets = [bucket for (bucket,) in arrived.select(self.bucket).distinct().collect()]
+        stored = self.table.read_buckets(buckets)
+        merged = self.combine(stored.unionByName(arrived)) if stored.inputFiles() else arrived
+        change = Change(arrived, stored, merged.withColumn(BUCKET, self.bucket), buckets)
+        if before:
+            before(change, tag)
+        self.table.replace_buckets(change.merged, buckets, tag)
+        release(arrived)
+
+    def merge_and_show(
+        self, rows: DataFrame, tag: str, shown: Table, view: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Like `merge`, and keep ``shown`` equal to a row-by-row ``view`` of this table."""
+
+        def show(change: Change, tag: str) -> None:
+            shown.replace_buckets(view(change.merged), change.buckets, tag)
+
+        self.merge(rows, tag, show)
+
+
+@dataclass(frozen=True)
+class Change:
+    """A batch with one row per key, and the rows of its ``buckets`` before and after it."""
 
-    def merge(self, rows: DataFrame, tag: str) -> None:
-        """Take in rows, wholly or not at all."""
-        self.merge_combined(self.combine(rows), tag)
-
-    def merge_combined(self, rows: DataFrame, tag: str) -> None:
-        """Like `merge`, for rows that already have one row per key."""
-        if self._is_due_for_rewrite():
-            self.table.replace(self.combine(self.table.read().unionByName(rows)), tag)
-        else:
-            self.table.append(rows, tag)
-
-    def read(self) -> DataFrame:
-        """One row per key."""
-        parts = self.table.parts()
-        rows = self.table.read(parts)
-        return self.combine(rows) if len(parts) > 1 else rows
-
-    def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The rows of some keys only, given as distinct rows of the key columns."""
-        return self.combine(self.table.read().join(keys, keys.columns, "left_semi"))
-
-    def _is_due_for_rewrite(self) -> bool:
-        parts = self.table.parts()
-        if len(parts) < 2:
-            return False
-        base, appended = (estimated_bytes(self.table.read(some)) for some in (parts[:1], parts[1:]))
-        return len(parts) > _MAX_APPENDED_PARTS or appended > base * _MAX_APPENDED_SHARE
+    arrived: DataFrame
+    stored: DataFrame
+    merged: DataFrame
+    buckets: list[int]

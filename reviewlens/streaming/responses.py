@@ -4,13 +4,15 @@ Their results do not depend on how the files are split, ordered, or spread over
 the values of new review ids.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.execution import materialize
+from reviewlens.execution import materialize, release
 from reviewlens.operators import fetching, places
 from reviewlens.operators.indicators import add_up
-from reviewlens.operators.ordering import next_id, number_rows
+from reviewlens.plans import stored
 from reviewlens.schemas import BIGINT, INT, PLACES, REVIEWS, STRING, layout
 from reviewlens.sources import responses
 from reviewlens.sources.inputs import read_input, stream_input
@@ -18,75 +20,73 @@ from reviewlens.sources.warehouse import Warehouse
 from reviewlens.streaming.merging import MergedTable
 from reviewlens.streaming.runner import catch_up
 
-_PLACE_IN_BATCH = layout(batch_id=BIGINT, place_id=STRING)
-_RETRY_LIST = layout(_PLACE_IN_BATCH, n_hits=BIGINT, n_failed=BIGINT)
+_PLACE_BUCKETS = 16
+_RETRY_LIST = layout(batch_id=BIGINT, place_id=STRING, n_hits=BIGINT, n_failed=BIGINT)
 
 
 def incremental_reviews(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
-    """Append the reviews of each new lookup once, with new ids, and return all appended.
+    """Append the reviews of each new lookup to the review table once; return all appended.
 
     Lookups need no search hit here, and none is too old. Unusable ones are set aside.
     """
-    warehouse = Warehouse(spark, out_dir)
+    warehouse = Warehouse(spark, out_dir, database)
     schema = layout(layout(detail_id=BIGINT, review_pos=INT), REVIEWS)
-    appended = warehouse.table("streamed/avis", schema)
-    above_stored = next_id(read_input(spark, data_dir, "reviews"))
+    appended = warehouse.table("streamed/appended_reviews", schema)
+    reviews = stored.reviews(warehouse, data_dir)
 
     def write(batch: DataFrame, tag: str) -> None:
         lookups = materialize(responses.parse_lookups(batch))
         warehouse.set_aside("streamed_lookups", responses.unusable(lookups), tag)
-        reviews = fetching.with_timestamp(fetching.lookup_reviews(lookups))
-        first_id = max(above_stored, next_id(appended.read()))
-        appended.append(number_rows(reviews, ["detail_id", "review_pos"], "id", first_id), tag)
+        fetched = fetching.with_timestamp(fetching.lookup_reviews(lookups))
+        numbered = stored.append_numbered(reviews, fetched, schema.names[:2], tag, appended)
+        appended.append(numbered, tag)
+        release(lookups)
 
     catch_up(stream_input(spark, data_dir, "detail_responses"), appended, write)
     return appended.read()
 
 
 def incremental_branches(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Register the places first seen in new searches, and return the place table.
 
-    Rows keep their hit's arrival order, so an earlier hit still wins if its response lands late.
+    Each row's arrival order is kept beside it, so an earlier hit still wins if it lands late.
     Places that were registered beforehand have none, and so are never displaced.
     """
-    arrival = layout(batch_id=BIGINT, search_id=BIGINT, hit_pos=INT)
-    registered = read_input(spark, data_dir, "places").to(layout(PLACES, arrival))
-    table = Warehouse(spark, out_dir).seeded("streamed/banque", registered)
-    merged = MergedTable(table, places.first_sightings)
-
-    def write(batch: DataFrame, tag: str) -> None:
-        merged.merge(places.sightings(fetching.search_hits(responses.parse_searches(batch))), tag)
+    warehouse = Warehouse(spark, out_dir, database)
+    schema = layout(PLACES, batch_id=BIGINT, search_id=BIGINT, hit_pos=INT)
+    state = warehouse.table("streamed/first_sightings", schema)
+    table = warehouse.published("streamed/banque", PLACES)
+    sightings = MergedTable(state, places.first_sightings, F.pmod(F.hash("id"), _PLACE_BUCKETS))
+    merge = partial(sightings.merge_and_show, shown=table, view=lambda rows: rows)
+    if not state.exists():
+        merge(read_input(spark, data_dir, "places").to(schema), "initial")
 
-    catch_up(stream_input(spark, data_dir, "search_responses"), table, write)
-    return merged.read().select(*PLACES.names)
+    searches = responses.parse_searches(stream_input(spark, data_dir, "search_responses"))
+    catch_up(places.sightings(fetching.search_hits(searches)), state, merge)
+    return table.read()
 
 
 def stream_missed_lookups(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Keep a retry list of the places that a batch found but never looked up successfully.
 
     Both streams add to one tally per batch and place, so it does not matter which comes first.
     """
-    warehouse = Warehouse(spark, out_dir)
-    keys = _PLACE_IN_BATCH.names
-    retry_list = warehouse.table("streamed/missed_lookups", _RETRY_LIST)
-    tally_table = warehouse.table("streamed/lookup_tallies", layout(_RETRY_LIST, n_usable=BIGINT))
-    tallies = MergedTable(tally_table, lambda rows: add_up(rows, *keys))
+    warehouse = Warehouse(spark, out_dir, database)
+    retry_list = warehouse.published("streamed/missed_lookups", _RETRY_LIST)
+    state = warehouse.table("streamed/lookup_tallies", layout(_RETRY_LIST, n_usable=BIGINT))
+    tallies = MergedTable(state, lambda rows: add_up(rows, "batch_id", "place_id"), F.col("batch_id"))
 
-    def write(batch: DataFrame, tag: str) -> None:
-        arrived = materialize(tallies.combine(batch))
-        touched = tallies.combine(tallies.read_keys(arrived.select(*keys)).unionByName(arrived))
-        missed = touched.where((F.col("n_hits") > 0) & (F.col("n_usable") == 0)).drop("n_usable")
-        untouched = retry_list.read().join(arrived, keys, "left_anti")
-        retry_list.replace(untouched.unionByName(missed), tag)
-        tallies.merge_combined(arrived, tag)
+    def missed(tallied: DataFrame) -> DataFrame:
+        return tallied.where("n_hits > 0 AND n_usable = 0")
 
+    write = partial(tallies.merge_and_show, shown=retry_list, view=missed)
     searches = responses.parse_searches(stream_input(spark, data_dir, "search_responses"))
     lookups = responses.parse_lookups(stream_input(spark, data_dir, "detail_responses"))
-    catch_up(fetching.lookup_events(fetching.search_hits(searches), lookups), tally_table, write)
+    catch_up(fetching.lookup_events(fetching.search_hits(searches), lookups), state, write)
     return retry_list.read()

@@ -1,13 +1,14 @@
 """Incremental jobs over arriving reviews.
 
 The copy with the lowest id stands for a review even if it arrives last, so the results do not
-depend on how the files are split, ordered, or spread over runs.
+depend on how the files are split, ordered, or spread over runs. Reviews are kept in buckets by
+the quarter of their date, and a batch reads and rewrites only the quarters that it mentions.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.execution import materialize, spread
+from reviewlens.execution import spread
 from reviewlens.operators import indicators, sentiment, staging, star
 from reviewlens.operators.joins import join_lookup
 from reviewlens.operators.ordering import first_per_key
@@ -15,12 +16,14 @@ from reviewlens.plans import inputs
 from reviewlens.schemas import BIGINT, BINARY, DATE, DOUBLE, INT, REVIEWS, STRING, TIMESTAMP, layout
 from reviewlens.sources.inputs import read_input, stream_input
 from reviewlens.sources.warehouse import Warehouse
-from reviewlens.streaming.merging import MergedTable
+from reviewlens.streaming.merging import Change, MergedTable
 from reviewlens.streaming.runner import catch_up
 
 _SCORED = layout(id=BIGINT, banque_id=STRING, date_review=TIMESTAMP, score=DOUBLE, sentiment=STRING)
 _KEYED = layout(review_key=BINARY, id=BIGINT, note=INT, date_review=TIMESTAMP)
 _FACT = layout(_KEYED, bank_id=STRING, branch_id=STRING, location_id=STRING, sentiment=STRING)
+_FACT_NAMES = {"id": "review_id", "sentiment": "sentiment_label"}
+_SHOWN_FACT = layout(layout(review_id=BIGINT), _FACT[2:-1], sentiment_label=STRING)
 _COUNTED = layout(_KEYED, bank_name=STRING, sentiment=STRING)
 _TOTALS = ("n_reviews", "n_rated", "stars", "n_positive", "n_neutral", "n_negative")
 _BANK_MONTHS = layout(
@@ -29,13 +32,13 @@ _BANK_MONTHS = layout(
 
 
 def stream_review_sentiment(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Score each arriving review with the English lexicon, and return all scored so far.
 
     The scores equal those of the batch job, without waiting for the weekly enrichment.
     """
-    scored = Warehouse(spark, out_dir).table("streamed/review_sentiment", _SCORED)
+    scored = Warehouse(spark, out_dir, database).published("streamed/review_sentiment", _SCORED)
     lexicon = read_input(spark, data_dir, "lexicon")
 
     def write(batch: DataFrame, tag: str) -> None:
@@ -46,57 +49,69 @@ def stream_review_sentiment(
 
 
 def stream_distinct_reviews(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Keep a table of the distinct reviews, with the number of copies seen of each."""
     schema = layout(REVIEWS, n_copies=BIGINT)
-    table = Warehouse(spark, out_dir).table("streamed/distinct_reviews", schema)
-    merged = MergedTable(table, staging.merge_copies)
+    table = Warehouse(spark, out_dir, database).published("streamed/distinct_reviews", schema)
+    merged = MergedTable(table, staging.merge_copies, _quarter())
     copies = stream_input(spark, data_dir, "reviews").withColumn("n_copies", F.lit(1))
     catch_up(copies, table, merged.merge)
-    return merged.read()
+    return table.read()
 
 
-def stream_fact_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_fact_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
+) -> DataFrame:
     """Maintain the review fact from arriving enriched reviews.
 
     It holds the sentiment label itself, because the label's number could shift as others arrive.
     """
-    table = Warehouse(spark, out_dir).table("streamed/fact_reviews", _FACT)
-    fact = MergedTable(table, _first_copies)
+    warehouse = Warehouse(spark, out_dir, database)
+    fact = warehouse.published("streamed/fact_reviews", _SHOWN_FACT)
+    keyed = MergedTable(warehouse.table("streamed/keyed_facts", _FACT), _first_copies, _quarter())
     place_keys = star.place_keys(inputs.staged_branches(spark, data_dir))
 
     def write(batch: DataFrame, tag: str) -> None:
-        fact.merge(join_lookup(batch, place_keys, "banque_id").drop("banque_id"), tag)
+        placed = join_lookup(batch, place_keys, "banque_id").drop("banque_id")
+        keyed.merge_and_show(placed, tag, fact, lambda rows: rows.withColumnsRenamed(_FACT_NAMES))
 
-    catch_up(_commented_reviews(spark, data_dir), table, write)
-    names = {"id": "review_id", "sentiment": "sentiment_label"}
-    return fact.read().drop("review_key").withColumnsRenamed(names)
+    catch_up(_commented_reviews(spark, data_dir), keyed.table, write)
+    return fact.read()
 
 
 def stream_bank_indicators(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Keep monthly volume, rating and sentiment figures per bank current.
 
     A batch changes the totals by difference: for the reviews it mentions, the copies counted so
     far are taken out and the copies that now stand for them are put in.
     """
-    warehouse = Warehouse(spark, out_dir)
-    figures = warehouse.table("streamed/bank_months", _BANK_MONTHS)
-    counted = MergedTable(warehouse.table("streamed/counted_reviews", _COUNTED), _first_copies)
+    warehouse = Warehouse(spark, out_dir, database)
+    totals = warehouse.table("streamed/bank_month_totals", _BANK_MONTHS)
+    shown = indicators.monthly_figures(totals.read([])).schema
+    figures = warehouse.published("streamed/bank_months", shown)
+    state = warehouse.table("streamed/counted_reviews", _COUNTED)
+    counted = MergedTable(state, _first_copies, _quarter())
     banks = staging.place_banks(inputs.staged_branches(spark, data_dir))
 
+    def update_figures(change: Change, tag: str) -> None:
+        if not totals.has(tag):
+            changes = _changes(change.arrived, change.stored)
+            totals.replace(_updated_figures(totals.read(), changes), tag)
+        figures.replace(totals.read(), tag)
+
     def write(batch: DataFrame, tag: str) -> None:
-        banked = join_lookup(batch, banks, "banque_id").drop("banque_id")
-        arrived = materialize(_first_copies(banked))
-        if not figures.has(tag):
-            changes = _changes(arrived, counted.read_keys(arrived.select("review_key")))
-            figures.replace(_updated_figures(figures.read(), changes), tag)
-        counted.merge_combined(arrived, tag)
-
-    catch_up(_commented_reviews(spark, data_dir), counted.table, write)
-    return indicators.monthly_figures(figures.read())
+        counted.merge(join_lookup(batch, banks, "banque_id").drop("banque_id"), tag, update_figures)
+
+    catch_up(_commented_reviews(spark, data_dir), state, write)
+    return figures.read()
+
+
+def _quarter() -> Column:
+    """The quarter of a review, such as 20253, or 0 without a date."""
+    return F.zeroifnull(10 * F.year("date_review") + F.quarter("date_review"))
 
 
 def _commented_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ import math
 from collections import Counter
 from collections.abc import Hashable, Iterable
 
+from tests.support.comparing import sql_rows
+
 
 def mutual_information(pairs: Iterable[tuple[Hashable, Hashable]]) -> float:
     """How much one member of a pair tells about the other, in nats."""
@@ -12,3 +14,16 @@ def mutual_information(pairs: Iterable[tuple[Hashable, Hashable]]) -> float:
     total = joint.total()
     ratios = ((n, n * total / (firsts[a] * seconds[b])) for (a, b), n in joint.items())
     return sum(n * math.log(ratio) for n, ratio in ratios) / total
+
+
+def assert_plausible_languages(detected: Iterable[tuple[str | None, str]], data_dir: str) -> None:
+    """Arabic script is found, and comments mostly get a code that they are labelled with."""
+    letters = ((text, [c for c in text or "" if c.isalpha()], code) for text, code in detected)
+    worded = [(text, min(found), code) for text, found, code in letters if len(found) >= 10]
+    arabic = [code for _, lowest, code in worded if lowest >= "\u0600"]
+    assert arabic.count("ar") >= 0.95 * len(arabic) > 0
+
+    labelled = "SELECT commentaire, list(langue) FROM enriched_reviews WHERE langue <> 'unknown'"
+    codes = dict(sql_rows(f"{labelled} GROUP BY commentaire", data_dir))
+    agreeing = [code in codes[text] for text, _, code in worded if text in codes]
+    assert sum(agreeing) >= 0.9 * len(agreeing) > 0

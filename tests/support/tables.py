@@ -74,11 +74,11 @@ def stopped_while_writing(table: str, finished: bool = False) -> Iterator[None]:
     """Expect the block to fail at its write to a table, just before or after that finishes."""
     write = FileFormat.write
 
-    def stopping(self: FileFormat, rows: DataFrame, path: str) -> None:
+    def stopping(self: FileFormat, rows: DataFrame, path: str, by: str | None = None) -> None:
         if f"/{table}/" not in path:
-            return write(self, rows, path)
+            return write(self, rows, path, by)
         marker = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": finished}
-        rows.write.format(self.source).options(**self.options, **marker).save(path)
+        rows.write.save(path, self.source, "append", by, **self.options, **marker)
         raise RuntimeError("stopped on purpose")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):

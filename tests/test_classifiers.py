@@ -5,13 +5,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from reviewlens.operators import classifier, language
+from reviewlens.operators import language
 from reviewlens.operators.classifier import CommentClassifier
 from reviewlens.plans import learning
 from reviewlens.sources.inputs import read_input
 from reviewlens.sources.warehouse import Warehouse
 from tests.support.awkward import COMMENTS
 from tests.support.comparing import assert_rows, rows_of
+from tests.support.measures import assert_plausible_languages
 from tests.support.tables import comments, frame
 
 
@@ -46,9 +47,7 @@ def test_detected_languages_and_the_saved_model(spark, sample_dir, out_dir):
     assert len(detected) == reviews.count()
     assert all((code == "unknown") == (not (text or "").strip()) for _, text, code in detected)
 
-    letters = [([c for c in text or "" if c.isalpha()], code) for _, text, code in detected]
-    arabic = [code for found, code in letters if len(found) >= 10 and min(found) >= "\u0600"]
-    assert arabic.count("ar") >= 0.95 * len(arabic) > 0
+    assert_plausible_languages((row[1:] for row in detected), sample_dir)
 
     saved = Warehouse(spark, out_dir).table(learning.LANGUAGE_MODEL).read()
     assert_rows(language.with_language(reviews, CommentClassifier.from_rows(saved)), detected)
@@ -61,7 +60,7 @@ def test_any_comment_gets_a_label_and_line_breaks_count_as_spaces(spark, feature
     model = CommentClassifier.fit(examples, feature_set)
     decided_by_its_end = "xyz " * 600_000 + "slow queue"
     reviews = comments(spark, ["SLOW\r\nqueue", decided_by_its_end, "kind\nstaff", *COMMENTS])
-    predicted = [label for _, label in sorted(rows_of(reviews.select("id", model.prediction())))]
+    predicted = [label for *_, label in sorted(rows_of(model.predict(reviews, "label")))]
     assert predicted[:3] == ["wait", "wait", "team"] and set(predicted) == {"wait", "team"}
 
 
@@ -79,8 +78,9 @@ def test_without_examples_the_language_is_unknown(spark):
     assert_rows(detected.select("langue"), [("unknown",)])
 
 
-def test_too_many_labels_are_refused(spark):
-    numbers = spark.range(classifier.MAX_LABELS + 1)
-    examples = numbers.selectExpr("'text' AS commentaire", "string(id) AS label")
-    with pytest.raises(ValueError, match="different labels"):
-        CommentClassifier.fit(examples, "words")
+def test_any_number_of_labels_is_learned_and_the_first_wins_a_tie(spark):
+    labelled = [(f"word{n}", f"label{n:03}") for n in range(201)]
+    examples = frame(spark, "commentaire STRING, label STRING", labelled)
+    asked = frame(spark, "commentaire STRING", [*labelled, ("",)])
+    predicted = CommentClassifier.fit(examples, "words").predict(asked, "label")
+    assert_rows(predicted, [*labelled, ("", "label000")])

@@ -7,9 +7,12 @@ import itertools
 import pytest
 
 from reviewlens.plans import ingest, ingest_sql, reading, registers, registers_sql, storage
+from reviewlens.sources.responses import parse_searches
 from reviewlens.sources.warehouse import Warehouse
 from tests.support.comparing import assert_matches_sql, assert_rows, rows_of
-from tests.support.tables import lookup_body, search_body, stopped_while_writing
+from tests.support.tables import frame, lookup_body, search_body, stopped_while_writing
+
+SHORT_TEXTS = ["".join(characters) for characters in itertools.product('a", \n\r\0\\#', repeat=3)]
 
 
 @pytest.mark.parametrize(
@@ -113,13 +116,26 @@ def test_rejected_records_are_set_aside_with_their_text_and_the_reason(spark, in
 
 
 def test_every_short_field_is_read_as_the_csv_module_wrote_it(spark, inputs):
-    values = ["".join(characters) for characters in itertools.product('a", \n\r\0\\#', repeat=3)]
     records = []
-    for number, value in enumerate(values):
+    for number, value in enumerate(SHORT_TEXTS):
         csv.writer(line := io.StringIO()).writerow([value] * 4)
         records.append((number, "f.csv", "directory", 2, line.getvalue().removesuffix("\r\n")))
     result = reading.read_branch_directory(spark, inputs.land(csv_records=records))
-    assert_rows(result, [(n, *[value] * 4, None, None) for n, value in enumerate(values)])
+    assert_rows(result, [(n, *[value] * 4, None, None) for n, value in enumerate(SHORT_TEXTS)])
+
+
+def test_every_short_text_survives_the_csv_snapshot(spark, inputs):
+    rows = [(n, "P1", 5, None, value, value, None, None, None) for n, value in enumerate(SHORT_TEXTS)]
+    assert_rows(storage.review_csv_snapshot(spark, inputs.land(enriched_reviews=rows)), rows)
+
+
+def test_no_text_beside_a_complete_body_is_accepted(spark):
+    sound = search_body("a")
+    # Made-up bodies, crafted to close and reopen what surrounds them.
+    tails = ['],"x":[1', "]}", f",{sound}", f",{sound}]}}", f'],"values":[{{}},{sound}', ",", " x"]
+    bodies = [f" {sound}\n", *(sound + tail for tail in tails)]
+    parsed = parse_searches(frame(spark, "body STRING", [(body,) for body in bodies]))
+    assert_rows(parsed.select("status"), [("ok",)] + [("malformed",)] * len(tails))
 
 
 def test_a_missing_history_counts_as_empty(spark, tmp_path):

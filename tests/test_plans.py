@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from reviewlens.operators import fetching
 from reviewlens.plans import dashboard, geography, overview, reading, text
+from reviewlens.plans import inputs as prepared
 from tests.support.awkward import LEXICON
 
 
@@ -46,7 +48,9 @@ def test_filters_and_column_choices_reach_the_scan(plan_of):
 
 
 def test_each_body_is_parsed_once(plan_of):
-    assert plan_of(reading.flatten_reviews).count("from_json") == 2
+    assert plan_of(prepared.hits).count("from_json") == 1
+    assert plan_of(lambda *at: fetching.latest_lookups(prepared.lookups(*at))).count("from_json") == 1
+    assert "from_json" not in plan_of(reading.read_place_search)
 
 
 def test_rankings_are_cut_in_each_task_before_the_shuffle(plan_of):

@@ -9,13 +9,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reviewlens.execution import decoded_bytes, estimated_bytes, materialize
 from reviewlens.functions.geo import EARTH_RADIUS_M
 from reviewlens.operators import geography, terms
 from reviewlens.operators.components import connected_components
 from reviewlens.operators.joins import join_lookup
 from reviewlens.operators.neighbourhoods import blocks_in_radius
 from reviewlens.operators.ordering import number_rows
-from reviewlens.plans import text, text_sql
+from reviewlens.plans import star_schema, text, text_sql
 from reviewlens.sources.inputs import read_input
 from tests.support.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.support.tables import frame, settings
@@ -47,6 +48,33 @@ def test_a_key_with_a_third_of_the_rows_is_split_between_tasks(spark, hot_key):
     assert max(n_rows for _, n_rows, _ in sizes) < 2 * 48_000 / 16
 
 
+def test_a_lookup_that_is_small_only_on_disk_is_not_broadcast(spark):
+    texts = F.array(F.struct(F.repeat(F.lit("again "), 2_000).alias("text")))
+    lookup = materialize(spark.range(2_000).withColumn("reviews", texts))
+    assert estimated_bytes(lookup) < 10**6 < 24 * 10**6 < decoded_bytes(lookup)
+    plan = join_lookup(spark.range(10), lookup, "id")._jdf.queryExecution().executedPlan()
+    assert "SortMergeJoin" in plan.toString()
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_with_many_partitions_a_key_with_few_of_the_rows_is_split(spark):
+    rows = spark.range(200_000).withColumn("key", F.greatest("id", F.lit(99)))
+    with settings(spark, {"spark.sql.shuffle.partitions": "8000"}):
+        joined = join_lookup(rows, spark.range(1).toDF("key"), "key")
+        assert "salt" in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_rows_of_a_hot_branch_name_are_made_by_many_tasks(spark, inputs):
+    data_dir = inputs.land(
+        branches=[(f"P{n}", "Lune", "Agence" if n < 50 else f"Agence {n}") for n in range(500)],
+        enriched_reviews=[(n, f"P{n % 500}", 5, None, str(n), "bien") for n in range(10_000)],
+    )
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        fact = star_schema.fact_reviews_literal(spark, data_dir)
+        sizes = Counter(rows_of(fact.select(F.spark_partition_id())))
+    assert sizes.total() == 1_000 * 50 + 9_000 and max(sizes.values()) < 2 * sizes.total() / 16
+
+
 def test_rows_are_numbered_in_order_across_partitions(spark):
     rows = spark.range(5_000).repartition(5)
     with settings(spark, FIXED_PARTITIONS):

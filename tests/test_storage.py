@@ -1,6 +1,7 @@
 """Written tables, CSV exports and database copies."""
 
 import csv
+import os
 from datetime import datetime
 from pathlib import Path
 
@@ -9,6 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from reviewlens import files
+from reviewlens.execution import materialize, release
 from reviewlens.plans import storage, storage_sql
 from reviewlens.schemas import BIGINT, layout
 from reviewlens.sources.database import Database
@@ -70,6 +72,22 @@ def test_working_folders_lie_in_the_checkpoint_folder(spark):
     assert files.ScratchFolder(spark).path.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_releasing_frees_stored_intermediate_rows_and_nothing_else(spark, out_dir):
+    stored, written = materialize(spark.range(1)), Table(spark, out_dir).append(spark.range(1))
+    paths = [rows.inputFiles()[0] for rows in (stored, written)]
+    release(stored, written)
+    assert [bool(files.matching(spark, path)) for path in paths] == [False, True]
+
+
+def test_an_edit_that_keeps_the_size_changes_a_folders_stamp(spark, tmp_path):
+    stamps = set()
+    for seconds, content in enumerate([b"+1.5", b"-1.5"]):
+        (tmp_path / "part").write_bytes(content)
+        os.utime(tmp_path / "part", (seconds, seconds))
+        stamps |= {files.change_stamp(spark, str(tmp_path)) for _ in range(2)}
+    assert len(stamps) == 2
+
+
 def test_another_csv_reader_gets_the_same_text_from_the_snapshot(spark, awkward_dir, out_dir):
     storage.review_csv_snapshot(spark, awkward_dir, out_dir)
     found = {}

@@ -1,18 +1,16 @@
 """Incremental jobs end with the same rows however their input is split, ordered or replayed."""
 
 import os
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
-from reviewlens.operators.indicators import add_up
-from reviewlens.sources.tables import Table
 from reviewlens.sources.warehouse import Warehouse
 from reviewlens.streaming import responses, responses_sql, reviews, reviews_sql
-from reviewlens.streaming.merging import MergedTable
 from tests.support.awkward import awkward_tables
 from tests.support.comparing import assert_matches_sql, assert_rows, rows_of
-from tests.support.tables import frame, stopped_while_writing
+from tests.support.tables import lookup_body, search_body, stopped_while_writing
 
 STREAMED = ("reviews", "enriched_reviews", "search_responses", "detail_responses")
 
@@ -44,6 +42,9 @@ def run_in_three_deliveries(job, spark, inputs, out_dir, table):
 def test_stopped_and_resumed_streams_equal_one_batch(spark, inputs, out_dir, job, sql, table):
     result = run_in_three_deliveries(job, spark, inputs, out_dir, table)
     assert_matches_sql(result, sql, inputs.path)
+    warehouse, name = Warehouse(spark, out_dir), f"streamed/{table}"
+    assert_matches_sql(spark.read.parquet(*warehouse.table(name).folders()), sql, inputs.path)
+    assert_matches_sql(spark.table(warehouse.sql_name(name)), sql, inputs.path)
     assert_matches_sql(job(spark, inputs.path, out_dir), sql, inputs.path)
 
 
@@ -68,11 +69,29 @@ def test_a_file_that_lands_with_an_old_date_is_not_skipped(spark, inputs, out_di
     assert_rows(result.select("id"), [(1,), (2,)])
 
 
-def test_a_merged_table_is_rewritten_only_now_and_then(spark, out_dir):
-    totals = MergedTable(Table(spark, out_dir), lambda rows: add_up(rows, "key"))
-    n_parts = []
-    for batch in range(4):
-        totals.merge(frame(spark, "key INT, n BIGINT", [(0, 1), (batch, 10)]), f"batch{batch}")
-        n_parts.append(len(totals.table.parts()))
-    assert n_parts == [1, 2, 1, 2]
-    assert_rows(totals.read(), [(0, 14), (1, 10), (2, 10), (3, 10)])
+def test_a_small_batch_neither_reads_nor_rewrites_other_buckets(spark, inputs, out_dir):
+    spring, autumn = datetime(2024, 4, 1), datetime(2024, 10, 1)
+    table = Warehouse(spark, out_dir).table("streamed/distinct_reviews")
+    inputs.land(reviews=[(5, "P1", 1, spring), (6, "P1", 2, autumn)])
+    reviews.stream_distinct_reviews(spark, inputs.path, out_dir)
+    before = set(table.folders())
+
+    (untouched,) = Path(out_dir).glob("streamed/distinct_reviews/*/bucket=20244/part-*")
+    content = untouched.read_bytes()
+    untouched.write_bytes(b"made unreadable on purpose")
+    reviews.stream_distinct_reviews(spark, inputs.land(reviews=[(3, "P1", 4, spring)]), out_dir)
+    untouched.write_bytes(content)
+
+    assert [folder.rpartition("/")[2] for folder in before - set(table.folders())] == ["bucket=20242"]
+    assert len(table.obsolete_files()) == 1
+    assert_rows(table.read().select("id", "note", "n_copies"), [(3, 4, 2), (6, 2, 1)])
+
+
+def test_a_late_lookup_empties_the_written_retry_list(spark, inputs, out_dir):
+    name = Warehouse(spark, out_dir).sql_name("streamed/missed_lookups")
+    inputs.land(search_responses=[(1, 1, "Lune", None, search_body("P1"))])
+    responses.stream_missed_lookups(spark, inputs.path, out_dir)
+    assert_rows(spark.table(name), [(1, "P1", 1, 0)])
+    inputs.land(detail_responses=[(1, 1, "P1", None, lookup_body())])
+    responses.stream_missed_lookups(spark, inputs.path, out_dir)
+    assert spark.table(name).isEmpty()

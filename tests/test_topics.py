@@ -8,6 +8,7 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from reviewlens.functions.text import tokens
 from reviewlens.kernels.mixtures import mixtures
@@ -17,6 +18,7 @@ from reviewlens.operators.topics.model import TopicModel
 from reviewlens.plans import inputs as prepared
 from reviewlens.plans import topics
 from reviewlens.sources.inputs import read_input
+from reviewlens.sources.warehouse import Warehouse
 from tests.support.awkward import COMMENTS
 from tests.support.comparing import assert_rows, rows_of
 from tests.support.measures import mutual_information
@@ -83,6 +85,47 @@ def test_new_topics_are_paired_with_stored_ones_for_the_greatest_overlap(spark,
     assert (matched.sum(axis=0) == 1).all() and (matched.sum(axis=1) == 1).all()
     best = max(overlap[range(5), order].sum() for order in itertools.permutations(range(5)))
     assert overlap[matched].sum() == best > 0
+    staged = prepared.staged_reviews(spark, sample_dir).where("topic LIKE 'Topic _'")
+    counted = staged.where(F.size(tokens("commentaire")) > 0).groupBy("topic").count()
+    assert_rows(counted, [(f"Topic {n}", int(total)) for n, total in enumerate(overlap.sum(axis=1))])
+
+
+def test_a_recommendation_at_the_end_of_the_candidates_is_marked(spark, inputs):
+    rows = [(n, "P1", 5, None, None, text) for n, text in enumerate(planted_texts())]
+    data_dir = inputs.land(reviews=rows)
+    for candidates, expected in (([1, 2], (2, True)), ([2, 3, 6], (3, False))):
+        trials = topics.choose_topic_count(spark, data_dir, candidates)
+        assert_rows(trials.where("recommended").select("n_topics", "at_limit"), [expected])
+
+
+def test_subjects_planted_in_two_languages_are_found_in_each(spark, inputs, out_dir):
+    random, rows = Random(0), [(-1, "a", "xx"), (-2, "a", None), (-3, "a", "unknown"), (-4, "?", "fr")]
+    for n in range(400):
+        # Made-up comments of two sentences, about subject n % 5 in language n % 2.
+        language = ("fr", "en")[n % 2]
+        words = [f"{language}{n % 5}{letter}" for letter in random.choices("abcdef", k=4)]
+        rows.append((n, f"{language} {words[0]} {words[1]}. {language} {words[2]} {words[3]}", language))
+    data_dir = inputs.land(enriched_reviews=[(n, "P1", 5, None, str(n), *rest) for n, *rest in rows])
+    result = topics.topics_by_language(spark, data_dir, out_dir)
+
+    pairs = {(n % 5, language, topic) for n, language, topic, _ in rows_of(result) if n >= 0}
+    assert len(pairs) == len({pair[1:] for pair in pairs}) == 10
+    odd = result.where("id < 0").select("id", F.col("topic") == "Inconnu", F.isnull("probability"))
+    assert_rows(odd, [(-1, False, False), *((n, True, True) for n in (-2, -3, -4))])
+    leading = Warehouse(spark, out_dir).table("topic_terms_by_language").read()
+    named = rows_of(leading.where("rank <= 6 AND langue <> 'xx'").drop("rank", "weight"))
+    assert {(int(term[2]), language, f"Topic {n}") for language, n, term in named} == pairs
+
+
+def test_topics_by_language_recover_the_stored_subjects(spark, sample_dir):
+    stored = read_input(spark, sample_dir, "enriched_reviews").selectExpr("id", "topic AS stored")
+    both = topics.topics_by_language(spark, sample_dir).join(stored, "id")
+    counts = Counter(rows_of(both.select("langue", "stored", "topic")))
+    assert counts.total() == prepared.staged_reviews(spark, sample_dir).count()
+    names = [f"Topic {n}" for n in range(5)]
+    for language in ("fr", "en"):
+        overlap = np.array([[counts[language, old, new] for new in names] for old in names])
+        assert overlap[range(5), comparison.best_pairing(overlap)].sum() >= 0.7 * overlap.sum()
 
 
 def test_planted_subjects_are_found_and_counted(spark):
@@ -138,12 +181,12 @@ class TestInference:
         assert self.infer(texts) == [self.infer([text])[0] for text in texts]
         assert self.infer(texts)[0] != self.infer(texts)[2]
 
-    def test_mixtures_follow_the_textbook_updates(self):
+    def test_mixtures_are_where_the_textbook_updates_end_up(self):
         digamma = np.vectorize(lambda x: (math.lgamma(x + 1e-5) - math.lgamma(x - 1e-5)) / 2e-5)
         log_beta = digamma(self.counts) - digamma(self.counts.sum(axis=1))[:, None]
         for text, mixture in zip(self.texts, self.infer(self.texts)):
             gamma = np.ones(4)
-            for _ in range(30):
+            for _ in range(600):
                 columns = [self.terms.index(word) for word in text.split()]
                 phi = np.exp(log_beta[:, columns] + digamma(gamma)[:, None])
                 gamma = 1 / 4 + (phi / phi.sum(axis=0)).sum(axis=1)
