@@ -7,6 +7,8 @@ import pytest
 from reviewlens.operators import fetching
 from reviewlens.plans import dashboard, geography, overview, reading, text
 from reviewlens.plans import inputs as prepared
+from reviewlens.sources import csv_records
+from reviewlens.sources.inputs import read_input
 from tests.support.awkward import LEXICON
 
 
@@ -43,7 +45,8 @@ def test_joins_are_on_keys_and_broadcast_only_within_the_limit(plan_of, job):
 
 def test_filters_and_column_choices_reach_the_scan(plan_of):
     assert plan_of(overview.one_star_reviews).count("EqualTo(note,1)") == 2
-    assert "EqualTo(layout,ratings)" in plan_of(reading.read_place_ratings)
+    ratings = plan_of(lambda *at: csv_records.parse_ratings(read_input(*at, "csv_records")))
+    assert "EqualTo(layout,ratings)" in ratings
     assert not re.search("ReadSchema.*(note|topic)", plan_of(dashboard.review_volume))
 
 
