@@ -1,11 +1,12 @@
 """Quality rules whose cutoffs carry a guarantee (Angelopoulos et al., "Learn then Test", 2021).
 
-A third of the labelled documents proposes a ladder of ever milder cutoffs. The others are held
+A third of the labelled documents proposes a ladder of ever stricter cutoffs. The others are held
 out, and test each step of the ladder in each stratum with the exact binomial distribution. A
 stratum gets the strictest step that is shown to reject few enough good documents.
 """
 
 import math
+from collections import Counter
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -33,8 +34,8 @@ _WINDOW = 5
 _MIN_WORDS, _MAX_REPEATED_PERCENT = 10, 20
 # Rules grade in whole percent and reject grades above the cutoff, so this cutoff rejects nothing.
 _TOP_GRADE = 100
-# The steps of the ladder: how many bad documents a cutoff must catch per good one that it loses.
-_PRICES = (2, 5, 10, 30, 100, 1_000)
+# How many bad documents a step of the ladder must catch per good one that it loses, in turn.
+_PRICES = (1_000, 100, 30, 10, 5, 2)
 _FOLDS = 3
 _TERMS_PER_BLOCK = 4_096
 
@@ -80,8 +81,8 @@ def measure(
     counted = described.select("*", F.inline(F.array(text_counts(F.col("row")[text]))))
     too_short = F.col("n_words") < _MIN_WORDS
     repetitive = 100 * F.col("n_repeat_words") > _MAX_REPEATED_PERCENT * F.col("n_words")
-    percents = (F.ceil(_TOP_GRADE * F.expr(badness)).cast("int") for badness in rules.values())
-    grades = F.array(*(F.least(percent, F.lit(_TOP_GRADE)) for percent in percents))
+    percents = (F.ceil(F.round(_TOP_GRADE * F.expr(badness), 9)) for badness in rules.values())
+    grades = F.array(*(F.least(percent, F.lit(_TOP_GRADE)).cast("int") for percent in percents))
     by_rule = F.when(~too_short, F.map_from_arrays(F.lit(list(rules)), grades))
     return store(counted.withColumns({"base_failed": too_short | repetitive, "grades": by_rule}))
 
@@ -126,7 +127,7 @@ def calibrate(
         trials.withColumn("p_value", p_value)
         .where(F.col("p_value") * n_strata <= risk)
         .groupBy("stratum")
-        .agg(F.min(evidence).alias("strictest"))
+        .agg(F.max(evidence).alias("strictest"))
         .select("stratum", "strictest.*")
         .withColumn("cutoffs", F.get(ladder, "step"))
     )
@@ -194,32 +195,45 @@ def _repeated_words(words: Column) -> Column:
 
 
 def _ladder(labelled: DataFrame) -> Column:
-    """For each price, the cutoff of each rule that gains most; the middle one of equal gains."""
-    caught = F.when(F.col("grade") > F.col("cutoff"), F.col("count")).otherwise(0)
-    gain = F.sum(caught * F.when(F.col("good"), -F.col("price")).otherwise(1))
-    middle = ((F.min("cutoff") + F.max("cutoff")) / 2).cast("int")
-    best = (
-        labelled.select("good", F.explode("grades").alias("rule", "grade"))
-        .groupBy("rule", "grade", "good")
-        .count()
-        .repartition("rule")
-        .withColumn("cutoff", F.explode(F.sequence(F.lit(0), F.lit(_TOP_GRADE))))
-        .withColumn("price", F.explode(F.lit(list(_PRICES))))
-        .groupBy("rule", "price", "cutoff")
-        .agg(gain.alias("gain"))
-        .where("gain > 0")
-        .groupBy("rule", "price", "gain")
-        .agg(middle.alias("cutoff"))
-        .groupBy("rule", "price")
-        .agg(F.max_by("cutoff", "gain").alias("cutoff"))
-    )
-    chosen = sorted(best.collect())
+    """Nested cutoffs, the mildest first; each step tightens one rule.
+
+    A rule is credited only with documents that pass the step before, so one that merely repeats
+    another's catches is never used.
+    """
+    steps, passing = [{}], _grade_counts(labelled)
+    for price in _PRICES:
+        while tighter := _best_cutoff(passing, price):
+            steps.append(steps[-1] | tighter)
+            failed = _failed_rules(F.col("grades"), _as_map(steps[-1]))
+            passing = _grade_counts(labelled.where(F.size(failed) == 0))
+    return F.array(*map(_as_map, steps[1:])).cast("array<map<string, int>>")
+
 
-    def step(price: int) -> Column:
-        own = [(rule, cutoff) for rule, at_price, cutoff in chosen if at_price == price]
-        return F.create_map(*(F.lit(part) for entry in own for part in entry))
+def _grade_counts(labelled: DataFrame) -> Counter[tuple[str, int, bool]]:
+    """Documents by rule, grade and whether they are good: about two hundred counts per rule."""
+    graded = labelled.select(F.explode("grades").alias("rule", "grade"), "good")
+    return Counter({row[:-1]: row[-1] for row in graded.groupBy(*graded.columns).count().collect()})
 
-    return F.array(*(step(price).cast("map<string, int>") for price in _PRICES))
+
+def _best_cutoff(counts: Counter[tuple[str, int, bool]], price: int) -> dict[str, int]:
+    """The one cutoff that gains most, if any gains after losing one more good document than seen.
+
+    Of equal gains, the middle of the widest range wins, which leaves a margin on both sides.
+    """
+    options = []
+    for rule in {rule for rule, _, _ in counts}:
+        gain, by_gain = -price, {}
+        for grade in range(_TOP_GRADE, 0, -1):
+            gain += counts[rule, grade, False] - price * counts[rule, grade, True]
+            by_gain.setdefault(gain, []).append(grade - 1)
+        gain, cutoffs = max(by_gain.items())
+        options.append((gain, len(cutoffs), rule, cutoffs[len(cutoffs) // 2]))
+    gain, _, rule, cutoff = max(options, default=(0, 0, "", 0))
+    return {rule: cutoff} if gain > 0 else {}
+
+
+def _as_map(cutoffs: Mapping[str, int]) -> Column:
+    return F.map_from_arrays(F.lit(list(cutoffs)), F.lit(list(cutoffs.values())))
 
 
 def _verdicts(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
