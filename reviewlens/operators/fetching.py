@@ -20,6 +20,8 @@ from reviewlens.sources.responses import is_usable
 HIT_ORDER = ("batch_id", "search_id", "hit_pos")
 FETCH_ORDER = (*HIT_ORDER, "review_pos")
 
+_LOOKUP_KEY = ("batch_id", "place_id")
+
 
 def search_hits(searches: DataFrame) -> DataFrame:
     """One row per hit that has a place id; ``hit_pos`` also counts those that have none."""
@@ -35,7 +37,7 @@ def search_hits(searches: DataFrame) -> DataFrame:
     )
 
 
-def latest_lookups(lookups: DataFrame, per: Sequence[str] = ("batch_id", "place_id")) -> DataFrame:
+def latest_lookups(lookups: DataFrame, per: Sequence[str] = _LOOKUP_KEY) -> DataFrame:
     """The last usable lookup of each group, so a later failure never hides an earlier success."""
     usable = lookups.where(is_usable())
     details = usable.select("batch_id", "place_id", "detail_id", "name", "address", "elements")
@@ -50,9 +52,8 @@ def lookup_summaries(lookups: DataFrame) -> DataFrame:
 
 def hits_without_lookup(hits: DataFrame, lookups: DataFrame) -> DataFrame:
     """The hits whose batch has no usable lookup of their place."""
-    keys = ["batch_id", "place_id"]
-    served = lookups.where(is_usable()).groupBy(keys).agg(F.count("*").alias("n_usable"))
-    return join_lookup(hits, served, keys).where(F.isnull("n_usable")).drop("n_usable")
+    served = lookups.where(is_usable()).groupBy(*_LOOKUP_KEY).agg(F.count("*").alias("n_usable"))
+    return join_lookup(hits, served, _LOOKUP_KEY).where(F.isnull("n_usable")).drop("n_usable")
 
 
 def each_review(rows: DataFrame) -> DataFrame:
@@ -77,6 +78,22 @@ def fetched_reviews(hits: DataFrame, lookups: DataFrame) -> DataFrame:
     )
 
 
+def numbered_reviews(hits: DataFrame, lookups: DataFrame, first_id: int) -> DataFrame:
+    """The `fetched_reviews` with consecutive ids in arrival order.
+
+    Only the hits and the positions of their reviews are sorted; the texts join them afterwards.
+    """
+    n_reviews = F.array_size("elements")
+    latest = materialize(latest_lookups(lookups).withColumn("n_reviews", n_reviews))
+    positions = F.explode(F.sequence(F.lit(0), F.col("n_reviews") - 1)).alias("review_pos")
+    slots = join_lookup(hits, latest, _LOOKUP_KEY, "inner").where("n_reviews > 0")
+    numbered = with_ids(slots.select(*HIT_ORDER, "place_id", positions), first_id)
+    starts = numbered.where("review_pos = 0").drop("review_pos")
+    own_id = (F.col("id") + F.col("review_pos")).alias("id")
+    reviews = each_review(join_lookup(starts, latest, _LOOKUP_KEY, "inner"))
+    return reviews.select(*FETCH_ORDER, *_review_columns(), own_id)
+
+
 def wide_reviews(hits: DataFrame, lookups: DataFrame) -> DataFrame:
     """Fetched reviews with the bank searched for and the branch's name and address."""
     return _reviews_of_hits(hits.select(*HIT_ORDER, "place_id", "bank"), lookups).select(
@@ -132,7 +149,7 @@ def batch_counts(searches: DataFrame, lookups: DataFrame, history: DataFrame) ->
     # The older history has no batch, and so sorts ahead of all batches in the running total.
     older = history.select(F.array_size("elements").alias("n_reviews"))
     counts = (
-        join_lookup(hits, materialize(sizes), ["batch_id", "place_id"])
+        join_lookup(hits, materialize(sizes), _LOOKUP_KEY)
         .unionByName(older, allowMissingColumns=True)
         .groupBy("batch_id")
         .agg(F.zeroifnull(F.sum("n_reviews")).alias("n_new"))
@@ -154,7 +171,7 @@ def lookup_events(hits: DataFrame, lookups: DataFrame) -> DataFrame:
 def _reviews_of_hits(hits: DataFrame, lookups: DataFrame) -> DataFrame:
     # Stored, so that measuring their size does not parse the bodies a second time.
     latest = materialize(latest_lookups(lookups))
-    return each_review(join_lookup(hits, latest, ["batch_id", "place_id"], "inner"))
+    return each_review(join_lookup(hits, latest, _LOOKUP_KEY, "inner"))
 
 
 def _review_columns() -> list[Column]:

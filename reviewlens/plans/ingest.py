@@ -145,7 +145,7 @@ def _load_weekly(
     new_places = places.unseen_places(load.hits, registered.read())
     fetched, _, _ = run_together(
         warehouse.spark,
-        lambda: fetching.with_ids(load.reviews(), stored.next_id(reviews)),
+        lambda: fetching.numbered_reviews(load.hits, load.lookups, stored.next_id(reviews)),
         lambda: warehouse.set_aside("loaded_responses", load.unusable, load.tag),
         lambda: registered.append_once(new_places, load.tag),
     )
@@ -154,7 +154,7 @@ def _load_weekly(
         lambda: history.append_once(fetched, load.tag),
         lambda: reviews.append_once(fetching.with_timestamp(fetched), load.tag),
     )
-    log.info("%s: %d new reviews, %d in total", load.tag, fetched.count(), reviews.read().count())
+    log.info("%s: %d new reviews", load.tag, reviews.read(reviews.tagged(load.tag)).count())
 
 
 def _load_daily(load: Load, warehouse: Warehouse, registered: Table, reviews: Table) -> None:
