@@ -1,5 +1,7 @@
 """Sizing, spreading and storing of intermediate results."""
 
+from collections.abc import Callable
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +19,8 @@ _SLOT_BYTES = 8
 
 # The folder that `materialize` made for each of its results. Only these are ever removed.
 _own_folders: WeakKeyDictionary[DataFrame, files.ScratchFolder] = WeakKeyDictionary()
+# The results of `materialize` in each running call of `without_leftovers`.
+_open_steps: ContextVar[tuple[list[DataFrame], ...]] = ContextVar("open_steps", default=())
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -70,6 +74,8 @@ def materialize(rows: DataFrame, partition_by: str | None = None, **options: str
     rows.write.options(**options).parquet(path, partitionBy=partition_by)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _own_folders[stored] = folder
+    for made in _open_steps.get():
+        made.append(stored)
     return stored
 
 
@@ -88,6 +94,20 @@ def release(*stored: DataFrame) -> None:
             folder.remove()
 
 
+def without_leftovers(step: Callable[[], DataFrame]) -> DataFrame:
+    """Run a step that ends in `materialize`, and `release` all that it stored on the way there."""
+    made: list[DataFrame] = []
+    token = _open_steps.set((*_open_steps.get(), made))
+    try:
+        result = step()
+    finally:
+        _open_steps.reset(token)
+    if not is_materialized(result):
+        raise ValueError("the step's result must be stored, as its inputs are about to go")
+    release(*(rows for rows in made if rows is not result))
+    return result
+
+
 def _value_bytes(value: Column, kind: DataType) -> Column:
     slot = F.lit(_SLOT_BYTES).cast("long")
     if isinstance(kind, StringType | BinaryType):
