@@ -7,7 +7,7 @@ tables, which holds the ``documents``, their ``labels`` and the ``benchmark``.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.execution import release
+from reviewlens.execution import release, without_leftovers
 from reviewlens.llm import bpe, decontamination, jaccard, quality, toxicity
 from reviewlens.llm.corpus import read_table, store, tokenizer_file
 from reviewlens.llm.jobs import BYTE_PAIR_RANKS
@@ -54,6 +54,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages in order. Each result is written as Parquet and read again for the next."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        spent, docs = docs, store(stage(spark, docs, sf_dir))
+        spent, docs = docs, without_leftovers(lambda: store(stage(spark, docs, sf_dir)))
         release(spent)
     return docs
