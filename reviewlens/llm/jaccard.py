@@ -12,8 +12,13 @@ It follows Wang et al., "Leveraging Set Relations in Exact Set Similarity Join"
 The order of the shingles and the choice of families affect only the cost. Long lists are probed
 in tiles and large groups are split into families, so no task holds more than a bounded share.
 Links are counted and turned into a forest where they are found, and are never listed.
+
+To count its links, every two families of a group of near copies must be compared. To find the
+groups, they need not: a huge group is first linked along a tree of its families, and the sets
+that this puts into one *cluster* are not compared again.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
 
@@ -27,6 +32,7 @@ from reviewlens.llm.kernels import set_relations, shingles
 from reviewlens.llm.kernels.arrays import lists_of
 from reviewlens.operators.components import connected_components
 from reviewlens.operators.joins import join_lookup
+from reviewlens.operators.ordering import number_rows
 
 WIDTH, THRESHOLD = 5, 0.8
 
@@ -36,6 +42,8 @@ MAX_FREQUENT = 2**22
 TILE_ENTRIES = 4_096
 # A family holds about so many sets at most, and fewer if they are large.
 FAMILY_SETS, FAMILY_SHINGLES = 512, 2**20
+# Beyond so many families with one anchor, linking them along a tree first is worth a second pass.
+LEADING_FAMILIES = 32
 
 _MIN_FREQUENT = 8
 _FAMILY = "pivot ARRAY<LONG>, ids ARRAY<BINARY>, n_copies ARRAY<LONG>, changes ARRAY<ARRAY<LONG>>"
@@ -47,8 +55,9 @@ def similarity_groups(
     threshold: float = THRESHOLD,
     key: Column | str = "doc_id",
     text: Column | str = "text",
+    count_links: bool = True,
 ) -> DataFrame:
-    """Each row's ``key``, ``n_shingles``, ``component`` and ``n_links``.
+    """Each row's ``key``, ``n_shingles``, ``component`` and, with ``count_links``, ``n_links``.
 
     Words lie between ASCII white space, with A to Z in lower case. A document's set is its
     distinct runs of ``width`` words, compared by 64-bit hashes; fewer words are one run. Two
@@ -65,19 +74,26 @@ def similarity_groups(
     texts = for_text_kernels(docs.select(key, whole_text(text)).toDF("key", "text"))
     texts = texts.withColumn("origin", F.unhex(F.md5("text")))
 
+    def compare(members: DataFrame, pairs: DataFrame) -> DataFrame:
+        return _links(pairs, _families(texts, members, pairs, width), ratio)
+
     described = _describe(texts, width, ratio)
-    sets = _distinct_sets(described)
-    members = _with_family(sets)
-    pairs = _candidate_pairs(members, ratio)
-    links = _links(pairs, _families(texts, members, pairs, width), ratio)
+    rows, sets = store(described.select("key", "size", "set_id")), _distinct_sets(described)
+    release(described)
+    members = _with_family(sets.withColumn("cluster", F.lit(None).cast("long")))
+    if count_links or members.where(F.col("part") >= LEADING_FAMILIES).isEmpty():
+        links = compare(members, _candidate_pairs(members, ratio))
+    else:
+        links = _spanning_links(members, ratio, compare)
     groups = _groups(sets, links)
-    release(sets, pairs, links)
-    return join_lookup(described.select("key", "size", "set_id"), groups, "set_id").select(
+    release(sets, links)
+    result = join_lookup(rows, groups, "set_id").select(
         "key",
         F.col("size").alias("n_shingles"),
         F.coalesce("component", "key").alias("component"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
+    return result if count_links else result.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -94,7 +110,7 @@ def drop_near_duplicates(
     """
     parts = {"missing": F.isnull(key), "id": F.col(key), "text": F.unhex(F.md5(whole_text(text)))}
     identity = F.struct(*(part.alias(name) for name, part in parts.items()))
-    groups = similarity_groups(docs, width, threshold, identity, text)
+    groups = similarity_groups(docs, width, threshold, identity, text, count_links=False)
     followers = store(groups.where(F.col("key") != F.col("component")).select("key").distinct())
     distinct = pack(docs, key=identity).dropDuplicates(["key"])
     return unpack(distinct.join(followers, "key", "left_anti"))
@@ -131,39 +147,96 @@ def _distinct_sets(described: DataFrame) -> DataFrame:
 
 
 def _with_family(sets: DataFrame) -> DataFrame:
-    """The sets of one anchor are a ``family``, or several if they are too many for one."""
+    """The sets of one anchor are a ``family``, or one per ``part`` if they are too many."""
     load = F.count("*") / FAMILY_SETS + F.sum("size") / FAMILY_SHINGLES
     crowded = sets.groupBy("anchor").agg(F.ceil(load).alias("n_parts")).where("n_parts > 1")
-    part = F.pmod(F.xxhash64("set_id"), F.coalesce("n_parts", F.lit(1)))
-    family = F.xxhash64("anchor", part)
-    return join_lookup(sets, store(crowded), "anchor").withColumn("family", family)
+    return (
+        join_lookup(sets, store(crowded), "anchor")
+        .withColumn("part", F.pmod(F.xxhash64("set_id"), F.coalesce("n_parts", F.lit(1))))
+        .withColumn("family", F.xxhash64("anchor", "part"))
+        .drop("n_parts")
+    )
+
+
+def _spanning_links(
+    members: DataFrame, threshold: Fraction, compare: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """Enough links to connect every component, without comparing all families of a huge one.
+
+    First the leading families of all anchors are joined, and each other family is compared with
+    one before it. Then all sets are joined, except those that are already in the same cluster.
+    """
+    leads = F.col("part") < LEADING_FAMILIES
+    partners = F.array(F.xxhash64("anchor", F.shiftright("part", 1)), F.lit(None))
+    onward = members.where(~leads).select("family", F.explode(partners)).toDF("a", "b").distinct()
+    leading = _candidate_pairs(members.where(leads), threshold)
+    first = compare(members, store(leading.unionByName(onward)))
+
+    trees = connected_components(first.select("set_id", "root").toDF("a", "b"))
+    large = trees.groupBy("component").count().where(F.col("count") > FAMILY_SETS)
+    by_size = number_rows(large, ["count", "component"], "cluster")
+    clusters = join_lookup(trees, by_size, "component", "inner").select("node", "cluster")
+    clustered = store(
+        members.drop("cluster")
+        .join(clusters.toDF("set_id", "cluster"), "set_id", "left")
+        .withColumn("anchor", F.coalesce("cluster", "anchor"))
+    )
+    regrouped = _with_family(clustered)
+    second = compare(regrouped, _candidate_pairs(regrouped, threshold))
+    links = store(first.unionByName(second))
+    release(leading, first, trees, clustered, second)
+    return links
 
 
 def _candidate_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
     """The families ``a`` and ``b`` to compare. A null ``b`` asks for the links within ``a``."""
-    entries = members.select("family", "size", F.posexplode("prefix").alias("position", "shingle"))
-    # Lists that stay within one family, which nearly all do, have nothing to tell.
+    entries = _index_lists(members)
+    probe = partial(set_relations.probe_lists, threshold=threshold)
+    across = _tile_pairs(entries).mapInArrow(probe, "a LONG, b LONG").distinct()
+    loose = members.where(F.isnull("cluster")).groupBy(F.col("family").alias("a")).count()
+    within = loose.where("count > 1").drop("count")
+    pairs = store(across.unionByName(within, allowMissingColumns=True))
+    release(entries)
+    return pairs
+
+
+def _index_lists(members: DataFrame) -> DataFrame:
+    """Each prefix ``shingle`` with its first ``position`` per ``family`` and set ``size``.
+
+    A set's ``side`` is its cluster, or else its family. Lists that stay on one side, which nearly
+    all do, have nothing to tell. Entries of the largest cluster in their list are ``settled``.
+    """
+    side = F.coalesce("cluster", "family").alias("side")
+    listed = F.posexplode("prefix").alias("position", "shingle")
+    entries = members.select("family", "cluster", side, "size", listed)
     lists = entries.groupBy("shingle").agg(
-        F.ceil(F.count("*") / TILE_ENTRIES).alias("n_tiles"),
-        (F.min("family") < F.max("family")).alias("mixed"),
+        F.max("cluster").alias("largest"), (F.min("side") < F.max("side")).alias("mixed")
     )
     mixed = store(lists.where("mixed").drop("mixed"))
-    own_tile = F.pmod("family", "n_tiles")
-    tiled = (
-        entries.join(mixed, "shingle")
-        .groupBy("shingle", "n_tiles", "family", "size")
-        .agg(F.min("position").alias("position"))
-        .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
-        .groupBy(F.xxhash64("shingle", F.sort_array(F.array(own_tile, "other_tile"))))
-        .agg(F.collect_list(F.struct("size", "position", "family")).alias("entries"))
+    settled = F.coalesce(F.col("cluster") == F.col("largest"), F.lit(False)).alias("settled")
+    alike = entries.join(mixed, "shingle").groupBy("shingle", "family", "side", settled, "size")
+    telling = store(alike.agg(F.min("position").alias("position")))
+    release(mixed)
+    return telling
+
+
+def _tile_pairs(entries: DataFrame) -> DataFrame:
+    """The ``entries`` of every two tiles of a list, unless both tiles are settled."""
+    settled, n_open, n_settled = map(F.col, ("settled", "n_open", "n_settled"))
+    n_tiles = entries.groupBy("shingle").agg(
+        F.ceil(F.count_if(~settled) / TILE_ENTRIES).alias("n_open"),
+        F.ceil(F.count_if(settled) / TILE_ENTRIES).alias("n_settled"),
+    )
+    own = F.when(settled, n_open + F.pmod("family", n_settled)).otherwise(F.pmod("family", n_open))
+    n_partners = F.when(settled, n_open).otherwise(n_open + n_settled)
+    return (
+        join_lookup(entries, store(n_tiles.where(n_open + n_settled > 1)), "shingle")
+        .fillna({"n_open": 1, "n_settled": 0})
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
+        .groupBy(F.xxhash64("shingle", F.sort_array(F.array(own, "partner"))))
+        .agg(F.collect_list(F.struct("size", "position", "family", "side")).alias("entries"))
         .select("entries")
     )
-    probe = partial(set_relations.probe_lists, threshold=threshold)
-    across = tiled.mapInArrow(probe, "a LONG, b LONG").distinct()
-    within = members.groupBy(F.col("family").alias("a")).count().where("count > 1").drop("count")
-    pairs = store(across.unionByName(within, allowMissingColumns=True))
-    release(mixed)
-    return pairs
 
 
 def _families(texts: DataFrame, members: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
@@ -197,7 +270,7 @@ def _links(pairs: DataFrame, families: DataFrame, threshold: Fraction) -> DataFr
     compared = across.unionByName(within, allowMissingColumns=True).select("left", "right")
     link = partial(set_relations.link_families, threshold=threshold)
     links = store(compared.mapInArrow(link, "set_id BINARY, root BINARY, n_links LONG"))
-    release(families)
+    release(pairs, families)
     return links
 
 

@@ -18,15 +18,15 @@ def probe_lists(batches: Iterable[pa.RecordBatch], threshold: Fraction) -> Itera
     A list is cut into blocks of one set size, each sorted by the shingle's position in the set.
     If this is the first shingle that two sets share, only what follows it can overlap. So an
     entry visits only blocks of a size that it can match, and once a position in a block is too
-    late, the rest of the block is skipped unread.
+    late, the rest of the block is skipped unread. Entries of the same ``side`` never pair up.
     """
     num, den = threshold.as_integer_ratio()
     for batch in batches:
         entries, lengths = batch["entries"].flatten(), batch["entries"].value_lengths().to_numpy()
         owner = arrays.owners(lengths)
-        size, position, family = (field.to_numpy() for field in entries.flatten())
+        size, position, family, side = (field.to_numpy() for field in entries.flatten())
         order = np.lexsort((position, size, owner))
-        size, position, family = size[order], position[order], family[order]
+        size, position, family, side = (it[order] for it in (size, position, family, side))
 
         opens_block = arrays.run_starts(owner, size)
         block_starts, blocks = np.flatnonzero(opens_block), (owner << 32 | size)[opens_block]
@@ -42,10 +42,11 @@ def probe_lists(batches: Iterable[pa.RecordBatch], threshold: Fraction) -> Itera
             start = block_starts[block]
             latest = size[start] - _overlap_needed(size[probe], size[start], threshold)
             n_read = np.searchsorted(places, block << 32 | latest, "right") - start
-            ours, theirs = family[probe].repeat(n_read), family[arrays.ranges(start, n_read)]
+            ours, theirs = probe.repeat(n_read), arrays.ranges(start, n_read)
+            apart = side[ours] != side[theirs]
+            ours, theirs = family[ours[apart]], family[theirs[apart]]
             pairs = pa.table({"a": np.minimum(ours, theirs), "b": np.maximum(ours, theirs)})
-            distinct = pairs.filter(ours != theirs).group_by(["a", "b"], use_threads=False)
-            yield from distinct.aggregate([]).to_batches()
+            yield from pairs.group_by(["a", "b"], use_threads=False).aggregate([]).to_batches()
 
 
 def as_differences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

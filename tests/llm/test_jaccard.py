@@ -9,7 +9,7 @@ import pytest
 
 from reviewlens.llm import jaccard, jobs, jobs_sql
 from reviewlens.llm.kernels import set_relations
-from tests.llm.support import ODD_TEXTS, TINY_BATCHES, documents, prose, with_extras
+from tests.llm.support import ODD_TEXTS, TINY_BATCHES, documents, ids, prose, with_extras
 from tests.support.comparing import assert_matches_sql, assert_rows
 from tests.support.tables import frame, settings
 
@@ -67,6 +67,30 @@ def test_splitting_lists_and_families_loses_no_link(spark, monkeypatch, width, p
     assert_rows(found, by_comparing_every_pair(texts, width, percent))
 
 
+def test_linking_huge_groups_along_a_tree_first_gives_the_same_groups(spark, monkeypatch):
+    for name, value in {"TILE_ENTRIES": 10, "FAMILY_SETS": 5, "LEADING_FAMILIES": 1}.items():
+        monkeypatch.setattr(jaccard, name, value)
+    texts = related_texts(Random(3))
+    found = jaccard.similarity_groups(documents(spark, texts), count_links=False)
+    assert_rows(found, [row[:-1] for row in by_comparing_every_pair(texts, 5, 80)])
+
+
+def test_the_comparisons_within_a_huge_group_grow_with_its_size_not_its_square(spark, monkeypatch):
+    links, n_pairs = jaccard._links, []
+
+    def counted(pairs, *others):
+        n_pairs.append(pairs.count())
+        return links(pairs, *others)
+
+    for name, value in {"FAMILY_SETS": 4, "LEADING_FAMILIES": 2, "_links": counted}.items():
+        monkeypatch.setattr(jaccard, name, value)
+    original = " ".join(prose(Random(4), 100))
+    docs = documents(spark, [f"{original} {n}" for n in range(2_000)])
+    assert ids(jaccard.drop_near_duplicates(docs)) == [0]
+    # The 500 families would make 125,000 pairs.
+    assert sum(n_pairs) < 10_000
+
+
 def test_a_similarity_right_at_the_threshold_links(spark):
     spans = [("a", 0, 20), ("a", 0, 17), ("b", 0, 200), ("b", 0, 169), ("c", 0, 37), ("c", 3, 40)]
     texts = [" ".join(f"{name}{n}" for n in range(start, stop)) for name, start, stop in spans]
@@ -77,8 +101,8 @@ def test_a_similarity_right_at_the_threshold_links(spark):
 def test_entries_too_late_in_their_block_or_of_another_size_are_skipped():
     # Sets of 100 need 89 shingles in common, so the first shared one is at position 11 at most.
     entries = [(100, 0, 1), (100, 11, 2), (100, 12, 3), (100, 20, 4), (79, 0, 5), (126, 0, 6)]
-    kind = pa.list_(pa.struct(dict.fromkeys(["size", "position", "family"], pa.int64())))
-    batch = pa.record_batch({"entries": pa.array([entries], kind)})
+    kind = pa.list_(pa.struct(dict.fromkeys(["size", "position", "family", "side"], pa.int64())))
+    batch = pa.record_batch({"entries": pa.array([[(*it, it[-1]) for it in entries]], kind)})
     (found,) = set_relations.probe_lists([batch], Fraction(4, 5))
     assert found.to_pylist() == [{"a": 1, "b": 2}]
 
