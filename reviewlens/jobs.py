@@ -52,9 +52,14 @@ def _is_job(function: object, module: ModuleType) -> bool:
     )
 
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for module in _MODULES
-    for name, member in vars(module).items()
-    if _is_job(member, module)
-}
+def jobs_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs that the modules define, by name."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if _is_job(member, module)
+    }
+
+
+JOBS = jobs_of(*_MODULES)
