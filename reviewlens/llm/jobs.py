@@ -93,6 +93,11 @@ def masked_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumnRenamed("key", "doc_id")
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render each conversation as a training text, with the spans under its loss mask."""
+    return chat.format_conversations(read_table(spark, data_dir, "conversations"))
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and give counts and digests of what is read back from the result."""
     text = F.col("text")
