@@ -1,5 +1,6 @@
 """Cutting texts into short sentences of bare words, and ranking those by their words' scores."""
 
+import itertools
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
@@ -97,11 +98,16 @@ class SentenceRanker:
 
     def _scores(self, words: list[str]) -> np.ndarray:
         """Scores are rounded in binary, so that their sums are exact in any order."""
-        if len(self.remembered) > _REMEMBERED_WORDS:
-            self.remembered.clear()
-        new = [word for word in words if word not in self.remembered]
-        self.remembered.update(zip(new, (np.round(self.word_scores(new) * 2**20) / 2**20).tolist()))
-        return np.fromiter(map(self.remembered.get, words), float, len(words))
+        # Frequent words are met early, so those that came last are the ones to forget.
+        while len(self.remembered) > _REMEMBERED_WORDS:
+            self.remembered.popitem()
+        known = map(self.remembered.get, words, itertools.repeat(np.nan))
+        scores = np.fromiter(known, float, len(words))
+        is_new = np.isnan(scores)
+        new = list(itertools.compress(words, is_new.tolist()))
+        scores[is_new] = np.round(self.word_scores(new) * 2**20) / 2**20
+        self.remembered.update(zip(new, scores[is_new].tolist()))
+        return scores
 
     def _ranked(self, split: Sentences, scores: np.ndarray, count: int) -> list[np.ndarray]:
         margins = np.add.reduceat(scores[split.codes], split.offsets[:-1]) + self.bias

@@ -8,7 +8,8 @@ import numpy as np
 
 from reviewlens.llm.kernels import arrays
 
-_WORDS_AT_ONCE = 1_024
+# So few that their similarities to all landmarks stay in the processor's cache.
+_WORDS_AT_ONCE = 256
 _WORD_BITS, _GAP_BITS = 16, 4
 # An odd number with well-mixed bits: 2 to the 64th over the golden ratio.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -71,10 +72,12 @@ class Landmarks:
             word, weights, at = word[at >= 0], weights[at >= 0], at[at >= 0]
             n_holders = self.n_holders[at]
             held = arrays.ranges(self.starts[at], n_holders)
-            cells = (word * len(self.words)).repeat(n_holders) + self.holders[held]
-            products = weights.repeat(n_holders) * self.weights[held]
+            cells, products = self.holders.take(held), self.weights.take(held)
+            cells += (word * len(self.words)).repeat(n_holders)
+            products *= weights.repeat(n_holders)
             sums = np.bincount(cells, products, len(some) * len(self.words))
-            yield sums.reshape(len(some), len(self.words)) ** self.kernel.degree
+            sums **= self.kernel.degree
+            yield sums.reshape(len(some), len(self.words))
 
     def scores(self, words: Sequence[str], coefficients: np.ndarray) -> np.ndarray:
         """Each word's weighted sum of its similarities to the landmarks."""

@@ -85,7 +85,7 @@ def train(
     for _ in range(_TURNS):
         likely = (it for it in suspects if it.toxic and (it.rank == 0 or it.margin > 0))
         toxic = {it.words: it.worst for it in likely} | certain
-        chosen = (_leading(words, n_landmarks // 2) for words in (Counter(toxic.values()), confusing))
+        chosen = (_leading(it, n_landmarks // 2) for it in (Counter(toxic.values()), confusing))
         landmarks = Landmarks(sorted(set().union(*chosen)), kernel)
         positive = [*sorted(toxic), *_disguised(toxic)]
         is_toxic = [True] * len(positive) + [False] * len(clean)
@@ -99,20 +99,22 @@ def train(
     return ToxicityModel(machine, _fit_curve(suspects))
 
 
-def score(rows: DataFrame, model: ToxicityModel, text: str = "text", into: str = "score") -> DataFrame:
+def score(
+    rows: DataFrame, model: ToxicityModel, text: str = "text", into: str = "score"
+) -> DataFrame:
     """Add a score from 0 to 1 for each whole text, without a shuffle. From 0.5 on it is toxic.
 
     Only the text counts, so copies score alike; null and empty texts score as one harmless
     sentence. Every row stays, and so does every column unless it is named like ``into``.
     """
-    word_scores, bias, curve = model.machine.word_scores(), model.machine.bias, model.curve
+    # A worker keeps a broadcast from task to task, and with it the scores of the words it has met.
+    ranker = sentences.SentenceRanker(model.machine.word_scores(), model.machine.bias)
+    shared, curve = rows.sparkSession.sparkContext.broadcast(ranker), model.curve
 
     @F.arrow_udf("double")
-    def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ranker = sentences.SentenceRanker(word_scores, bias)
-        for texts in batches:
-            margins = ranker.highest_margins(texts, _DECISIVE).clip(-_MARGIN_LIMIT, _MARGIN_LIMIT)
-            yield pa.array(1 / (1 + np.exp(-(margins * curve[:-1]).sum(axis=1) - curve[-1])))
+    def scores(texts: pa.Array) -> pa.Array:
+        margins = shared.value.highest_margins(texts, _DECISIVE).clip(-_MARGIN_LIMIT, _MARGIN_LIMIT)
+        return pa.array(1 / (1 + np.exp(-(margins * curve[:-1]).sum(axis=1) - curve[-1])))
 
     # The mark keeps the optimizer from scoring again for each later use of the column.
     return for_text_kernels(rows).withColumn(into, scores.asNondeterministic()(whole_text(text)))
