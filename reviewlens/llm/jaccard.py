@@ -111,13 +111,18 @@ def drop_near_duplicates(
     parts = {"missing": F.isnull(key), "id": F.col(key), "text": F.unhex(F.md5(whole_text(text)))}
     identity = F.struct(*(part.alias(name) for name, part in parts.items()))
     groups = similarity_groups(docs, width, threshold, identity, text, count_links=False)
-    followers = store(groups.where(F.col("key") != F.col("component")).select("key").distinct())
-    distinct = pack(docs, key=identity).dropDuplicates(["key"])
-    return unpack(distinct.join(followers, "key", "left_anti"))
+    followers = groups.where(F.col("key") != F.col("component")).select(_digest("key").alias("key"))
+    distinct = pack(docs, key=_digest(identity)).dropDuplicates(["key"])
+    return unpack(distinct.join(store(followers.distinct()), "key", "left_anti"))
+
+
+def _digest(identity: Column | str) -> Column:
+    """A plain key. A struct would be cast for the join, and the texts shuffled a second time."""
+    return F.unhex(F.md5(F.to_json(identity)))
 
 
 def _describe(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """Each row's ``set_id``, ``size``, ``anchor`` and ``prefix``, after a pass to find the order."""
+    """Each row's ``set_id``, ``size``, ``anchor`` and ``prefix``; a first pass finds the order."""
     crowding = partial(shingles.crowding, width=width, threshold=threshold)
     seen = texts.select("text").mapInArrow(crowding, "shingle LONG, n LONG")
     counts = seen.groupBy("shingle").agg(F.sum("n").alias("n"))
@@ -263,7 +268,7 @@ def _families(texts: DataFrame, members: DataFrame, pairs: DataFrame, width: int
 
 
 def _links(pairs: DataFrame, families: DataFrame, threshold: Fraction) -> DataFrame:
-    """For each pair, the ``n_links`` that it gives a ``set_id`` and a ``root`` that they lead to."""
+    """Per pair, the ``n_links`` that it gives a ``set_id`` and a ``root`` that they lead to."""
     left, right = families.toDF("a", "left"), families.toDF("b", "right")
     within = pairs.where(F.isnull("b")).join(left, "a")
     across = pairs.join(left, "a").join(right, "b")

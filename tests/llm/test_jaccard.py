@@ -9,7 +9,7 @@ import pytest
 
 from reviewlens.llm import jaccard, jobs, jobs_sql
 from reviewlens.llm.kernels import set_relations
-from tests.llm.support import ODD_TEXTS, TINY_BATCHES, documents, ids, prose, with_extras
+from tests.llm.support import ODD_TEXTS, TINY_BATCHES, documents, ids, plan, prose, with_extras
 from tests.support.comparing import assert_matches_sql, assert_rows
 from tests.support.tables import frame, settings
 
@@ -107,6 +107,7 @@ def test_entries_too_late_in_their_block_or_of_another_size_are_skipped():
     assert found.to_pylist() == [{"a": 1, "b": 2}]
 
 
+@pytest.mark.usefixtures("without_broadcasts")
 def test_one_document_of_each_group_stays_whatever_its_keys(spark):
     long = " ".join(prose(Random(1), 200_000))
     staying = [(1, long), (3, "a b"), (3, "c d"), (None, "e"), (5, None), (6, None), (7, "")]
@@ -114,6 +115,7 @@ def test_one_document_of_each_group_stays_whatever_its_keys(spark):
     docs = with_extras(frame(spark, DOCS, going + staying), "component", "origin", "size")
     kept = jaccard.drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
+    assert plan(kept).count("Exchange hashpartitioning") == 2
     assert_rows(kept.select("doc_id", "text"), staying)
 
 
