@@ -65,11 +65,13 @@ def join_many(rows: DataFrame, many: DataFrame, key: str) -> DataFrame:
     partitions = shuffle_partitions(rows.sparkSession)
     ours, theirs = rows.groupBy(key).count(), many.groupBy(key).agg(F.count("*").alias("n_many"))
     n_out = (F.col("count") * F.coalesce("n_many", F.lit(1))).alias("n_out")
-    sizes = materialize(ours.join(theirs, key, "left").select(F.xxhash64(key).alias("hot_key"), n_out))
+    hot_key = F.xxhash64(key).alias("hot_key")
+    sizes = materialize(ours.join(theirs, key, "left").select(hot_key, n_out))
     (total,) = sizes.agg(F.zeroifnull(F.sum("n_out"))).first()
     n_slices = F.ceil(F.col("n_out") / max(total / (partitions * _SLICES_PER_PARTITION), 1))
     hot = sizes.select("hot_key", n_slices.alias("n_slices")).where("n_slices > 1")
-    salted, copies = (it.repartition(partitions, key, "salt") for it in _split(rows, many, [key], hot))
+    sides = _split(rows, many, [key], hot)
+    salted, copies = (side.repartition(partitions, key, "salt") for side in sides)
     return salted.join(copies.hint("merge"), [key, "salt"], "left").drop("salt")
 
 

@@ -80,7 +80,7 @@ def stream_missed_lookups(
     warehouse = Warehouse(spark, out_dir, database)
     retry_list = warehouse.published("streamed/missed_lookups", _RETRY_LIST)
     state = warehouse.table("streamed/lookup_tallies", layout(_RETRY_LIST, n_usable=BIGINT))
-    tallies = MergedTable(state, lambda rows: add_up(rows, "batch_id", "place_id"), F.col("batch_id"))
+    tallies = MergedTable(state, lambda it: add_up(it, "batch_id", "place_id"), F.col("batch_id"))
 
     def missed(tallied: DataFrame) -> DataFrame:
         return tallied.where("n_hits > 0 AND n_usable = 0")
