@@ -13,9 +13,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlens.llm.corpus import let, whole_text
+from reviewlens.llm.corpus import let, store, whole_text
+from reviewlens.operators.joins import join_lookup
+from reviewlens.operators.ordering import number_rows
 
-# Turn numbers per formatted row, which keeps an endless conversation from filling one task.
+# The most turns in a formatted row, which keeps an endless conversation from filling one task.
 TURNS_PER_PART = 1_024
 
 # A character is escaped as in HTML, "<" as "&#60;".
@@ -69,9 +71,10 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as training texts.
 
-    The result has ``conv_id``, ``part``, ``text``, ``loss_spans`` (the ``start`` from 0 and the
-    ``length`` of each trained text, in code points) and ``n_escaped`` turns. A part holds
-    ``turns_per_part`` turn numbers, so a longer conversation goes on in further rows.
+    The result has ``conv_id``, ``part``, ``section``, ``text``, ``loss_spans`` (the ``start`` from
+    0 and the ``length`` of each trained text, in code points) and ``n_escaped`` turns. A part holds
+    ``turns_per_part`` turn numbers, so a longer conversation goes on in further rows. If repeated
+    or null numbers give a part more turns than that, it goes on in further sections, from 0.
 
     Null roles and texts are empty. Rows with the same turn number all stay, ordered by role and
     text. Null turn numbers form a last, null part, and null ids one conversation. Other columns
@@ -80,11 +83,11 @@ def format_conversations(
     part = F.floor(F.col("turn") / turns_per_part).alias("part")
     source = F.struct(whole_text("role").alias("role"), whole_text("text").alias("text"))
     rows = turns.select("conv_id", part, "turn", source.alias("source"))
-    rendered = rows.repartition("conv_id", "part").select(
-        "*", F.inline(F.array(_round_trip(F.col("source"), template)))
-    )
+    keys = ["conv_id", "part", "section"]
+    together = _with_section(rows, turns_per_part).repartition(*keys)
+    rendered = together.select("*", F.inline(F.array(_round_trip(F.col("source"), template))))
 
-    in_order = Window.partitionBy("conv_id", "part").orderBy("turn", "source")
+    in_order = Window.partitionBy(*keys).orderBy("turn", "source")
     length = F.length("rendered")
     end = F.sum(length).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     opener, closer = template.roles[template.trained_role]
@@ -95,7 +98,7 @@ def format_conversations(
     trained = F.col("source.role") == template.trained_role
     gathered = (
         rendered.withColumn("start", (len(template.begin) + end - length).cast("int"))
-        .groupBy("conv_id", "part")
+        .groupBy(*keys)
         .agg(
             F.sort_array(F.collect_list(F.struct("start", "rendered", "source"))).alias("turns"),
             F.sort_array(F.collect_list(F.when(trained, span))).alias("loss_spans"),
@@ -109,7 +112,7 @@ def format_conversations(
 
     joined = F.concat(F.lit(template.begin), F.array_join("turns.rendered", ""))
     text = let(joined, confirmed).alias("text")
-    return gathered.select("conv_id", "part", text, "loss_spans", "n_escaped")
+    return gathered.select(*keys, text, "loss_spans", "n_escaped")
 
 
 def parse(text: Column, template: Template = TEMPLATE) -> Column:
@@ -125,6 +128,28 @@ def masked_texts(text: Column, spans: Column, template: Template = TEMPLATE) ->
     )
 
 
+def _with_section(rows: DataFrame, max_turns: int) -> DataFrame:
+    """Each turn with its ``section``, which is 0 unless its part has more than ``max_turns``.
+
+    The turns of such crowded parts are numbered by a sort over all tasks. The task that read a row
+    breaks ties in it, so that even the copies of a single row are spread.
+    """
+    place, only = F.to_json(F.struct("conv_id", "part")).alias("place"), F.lit(0).cast("long")
+    sizes = rows.groupBy("conv_id", "part").count()
+    crowded = store(sizes.where(F.col("count") > max_turns).select(place))
+    if crowded.isEmpty():
+        return rows.withColumn("section", only)
+
+    placed = rows.select("*", place, F.spark_partition_id().alias("reader"))
+    in_crowds = join_lookup(placed, crowded, "place", "inner")
+    numbered = number_rows(in_crowds, ["place", "turn", "source", "reader"], "number")
+    starts = numbered.groupBy("place").agg(F.min("number").alias("start"))
+    section = F.floor((F.col("number") - F.col("start")) / max_turns)
+    cut = join_lookup(numbered, starts, "place").select(*rows.columns, section.alias("section"))
+    others = join_lookup(placed, crowded, "place", "left_anti")
+    return cut.unionByName(others.select(*rows.columns, only.alias("section")))
+
+
 def _round_trip(source: Column, template: Template) -> Column:
     """The turn ``rendered`` with the mildest escaping that parses back, and if it is ``escaped``.
 

@@ -105,7 +105,8 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     lines = F.transform("turns", lambda turn: F.printf(F.lit("%s\n%s\n"), turn.role, turn.text))
 
     def joined(texts: Column) -> Column:
-        in_order = F.struct(F.isnull("part"), "part", F.array_join(texts, "").alias("text"))
+        own = F.array_join(texts, "").alias("text")
+        in_order = F.struct(F.isnull("part"), "part", "section", own)
         return F.array_join(F.sort_array(F.collect_list(in_order))["text"], "")
 
     whole = parts.groupBy("conv_id").agg(

@@ -11,7 +11,7 @@ from reviewlens.llm import chat, jobs
 from reviewlens.llm.corpus import read_table
 from tests.llm.support import ODD_TEXTS, column, documents, plan, with_extras
 from tests.support.comparing import assert_rows, rows_of
-from tests.support.tables import frame
+from tests.support.tables import frame, settings
 
 TURNS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
 SHARED_CLOSER = chat.Template(
@@ -27,7 +27,7 @@ def test_a_conversation_is_rendered_in_order_with_its_mask(spark):
     formatted = chat.format_conversations(frame(spark, TURNS, rows))
     text = "<s>[SYS]Be[/SYS][INST]Hi[/INST][REPLY]😀!</s>[ROLE]tool[TEXT]7[/ROLE][REPLY]</s>"
     spans = [{"start": 38, "length": 2}, {"start": 75, "length": 0}]
-    assert_rows(formatted, [(1, 0, text, spans, 0)])
+    assert_rows(formatted, [(1, 0, 0, text, spans, 0)])
     assert "Python" not in plan(formatted)
 
 
@@ -78,12 +78,36 @@ def test_nulls_ties_and_long_conversations_have_a_fixed_order(spark):
     turns = with_extras(frame(spark, TURNS, rows), "part", "source", "rendered")
     formatted = chat.format_conversations(turns, turns_per_part=2)
     expected = [
-        (1, 0, "<s>[INST]a[/INST][INST]a[/INST][INST]b[/INST]"),
-        (1, 1, "<s>[INST]c[/INST]"),
-        (1, None, "<s>[ROLE][TEXT][/ROLE]"),
-        (None, 0, f"<s>[INST]{long}[/INST]"),
+        (1, 0, 0, "<s>[INST]a[/INST][INST]a[/INST]"),
+        (1, 0, 1, "<s>[INST]b[/INST]"),
+        (1, 1, 0, "<s>[INST]c[/INST]"),
+        (1, None, 0, "<s>[ROLE][TEXT][/ROLE]"),
+        (None, 0, 0, f"<s>[INST]{long}[/INST]"),
     ]
-    assert_rows(formatted.select("conv_id", "part", "text"), expected)
+    assert_rows(formatted.select("conv_id", "part", "section", "text"), expected)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_repeated_and_null_turn_numbers_cannot_crowd_a_row(spark, broadcast_limit):
+    rows = [(None, 0, "user", text) for text in "gfedcba"] + [(1, None, "user", "x")] * 4
+    rows += [(2, 1, "user", "a"), (2, 1, "user", "b"), (2, 0, "user", "z"), (2, 2, "user", "c")]
+    rows += [(2, 3, "user", "d"), *((3, turn, "user", "y") for turn in range(3))]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        formatted = chat.format_conversations(frame(spark, TURNS, rows), turns_per_part=3)
+        said = F.array_join(chat.parse(F.col("text"))["text"], "")
+        expected = [(None, 0, 0, "abc"), (None, 0, 1, "def"), (None, 0, 2, "g"), (3, 0, 0, "yyy")]
+        expected += [(1, None, 0, "xxx"), (1, None, 1, "x")]
+        expected += [(2, 0, 0, "zab"), (2, 0, 1, "c"), (2, 1, 0, "d")]
+        assert_rows(formatted.select("conv_id", "part", "section", said.alias("said")), expected)
+        assert "Python" not in plan(formatted)
+
+
+def test_a_digest_joins_the_sections_of_a_crowded_part_in_order(spark):
+    roles = enumerate(("user", "assistant"))
+    rows = [(1, turn, role, f"{number:04}") for turn, role in roles for number in range(1_000)]
+    transcript = "".join(f"{role}\n{text}\n" for _, _, role, text in rows)
+    digests = jobs.chat_digests(frame(spark, TURNS, rows[::-1])).select("n_turns", "turns_sha256")
+    assert_rows(digests, [(len(rows), hashlib.sha256(transcript.encode()).hexdigest())])
 
 
 def test_an_empty_table_gives_no_conversations(spark):
