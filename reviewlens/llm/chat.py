@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewlens.execution import spread
 from reviewlens.llm.corpus import let, store, whole_text
 from reviewlens.operators.joins import join_lookup
 from reviewlens.operators.ordering import number_rows
@@ -83,10 +84,10 @@ def format_conversations(
     part = F.floor(F.col("turn") / turns_per_part).alias("part")
     source = F.struct(whole_text("role").alias("role"), whole_text("text").alias("text"))
     rows = turns.select("conv_id", part, "turn", source.alias("source"))
-    keys = ["conv_id", "part", "section"]
-    together = _with_section(rows, turns_per_part).repartition(*keys)
-    rendered = together.select("*", F.inline(F.array(_round_trip(F.col("source"), template))))
+    divided = spread(_with_section(rows, turns_per_part))
+    rendered = divided.select("*", F.inline(F.array(_round_trip(F.col("source"), template))))
 
+    keys = ["conv_id", "part", "section"]
     in_order = Window.partitionBy(*keys).orderBy("turn", "source")
     length = F.length("rendered")
     end = F.sum(length).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))

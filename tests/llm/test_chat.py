@@ -31,6 +31,11 @@ def test_a_conversation_is_rendered_in_order_with_its_mask(spark):
     assert "Python" not in plan(formatted)
 
 
+def test_the_turns_are_shuffled_by_conversation_only_once(spark, sample_dir):
+    formatted = chat.format_conversations(read_table(spark, sample_dir, "conversations"))
+    assert plan(formatted).count("Exchange hashpartitioning") == 1
+
+
 def test_only_as_much_is_escaped_as_the_round_trip_needs(spark):
     escaped = {
         "a[1] < b & c": "a[1] < b & c",
