@@ -74,10 +74,14 @@ def train(
 
     ``labels`` has a ``doc_id`` and ``toxic``, 1 or 0. Null ids and labels are ignored. Repeated
     ids and texts count once, as toxic if any of their labels is. The sample is drawn by a hash of
-    the id, and only three short sentences of each document leave the executors. Without any toxic
+    the id, and only three short sentences of each document leave the executors. Scores follow the
+    share of toxic texts among all labelled ``docs``, not that in the sample. Without any toxic
     document, every score is below a half.
     """
-    sample = _sample(docs, labels, text, max_documents)
+    labelled = _labelled(docs, labels, text)
+    class_sizes = dict(labelled.groupBy("toxic").count().collect())
+    sample = _sample(docs, labelled, text, max_documents)
+    release(labelled)
     suspects = _suspects(sample, partial(sentences.listed_scores, _evidence(sample)), -_CONVINCING)
     certain = {it.words: it.worst for it in suspects if it.toxic and it.margin > 0}
     clean, confusing = {it.words for it in suspects if not it.toxic and it.rank == 0}, Counter()
@@ -96,7 +100,7 @@ def train(
             clean.add(mistaken.words)
             confusing[mistaken.worst] += mistaken.margin + 1
     release(sample)
-    return ToxicityModel(machine, _fit_curve(suspects))
+    return ToxicityModel(machine, _fit_curve(suspects, class_sizes))
 
 
 def score(
@@ -125,18 +129,24 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, text: str = "text") -> Dat
     return unpack(score(pack(docs, text=F.col(text)), model).where("score < 0.5"))
 
 
-def _sample(docs: DataFrame, labels: DataFrame, text: str, max_documents: int) -> DataFrame:
-    """Distinct texts with their label. The limit bounds the broadcast."""
+def _labelled(docs: DataFrame, labels: DataFrame, text: str) -> DataFrame:
+    """Each distinct labelled text as a hash, ``document``, with its label and one of its ids."""
     known = labels.where(F.isnotnull("doc_id") & F.isnotnull("toxic"))
     verdicts = known.groupBy("doc_id").agg(F.bool_or(F.col("toxic") == 1).alias("toxic"))
+    one_per_id = docs.groupBy("doc_id").agg(F.max(F.xxhash64(whole_text(text))).alias("document"))
+    copies = one_per_id.join(verdicts, "doc_id").groupBy("document")
+    return store(copies.agg(F.bool_or("toxic").alias("toxic"), F.min("doc_id").alias("doc_id")))
+
+
+def _sample(docs: DataFrame, labelled: DataFrame, text: str, max_documents: int) -> DataFrame:
+    """Distinct texts with their label. The limit bounds the broadcast."""
     drawn = stack(
-        verdicts.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id")).limit(max_documents)
+        labelled.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id")).limit(max_documents)
         for toxic in (True, False)
     )
     texts = docs.select("doc_id", whole_text(text).alias("text")).join(F.broadcast(drawn), "doc_id")
-    one_per_id = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
-    distinct = one_per_id.groupBy("text").agg(F.bool_or("toxic").alias("toxic"))
-    return store(distinct.withColumn("document", F.xxhash64("text")))
+    distinct = texts.groupBy("document", "toxic")
+    return store(distinct.agg(F.max_by("text", F.xxhash64("text")).alias("text")))
 
 
 def _evidence(sample: DataFrame) -> dict[str, float]:
@@ -182,18 +192,29 @@ def _disguised(toxic: Mapping[tuple[str, ...], str]) -> Iterator[tuple[str, ...]
         yield tuple(f"{word[:at]}*{word[at:]}" if word == worst else word for word in words)
 
 
-def _fit_curve(suspects: list[_Suspect]) -> np.ndarray:
-    """Ridge logistic regression by Newton's method, with one more clean document than there are."""
+def _fit_curve(suspects: list[_Suspect], class_sizes: Mapping[bool, int]) -> np.ndarray:
+    """Ridge logistic regression by Newton's method, with one more clean document than there are.
+
+    The sampled documents of a class together weigh as much as the whole class.
+    """
     rows = {document: row for row, document in enumerate({it.document: None for it in suspects})}
     margins, toxic = np.full((len(rows) + 1, _DECISIVE), -np.inf), np.zeros(len(rows) + 1)
+    sampled, weights = Counter(it.toxic for it in suspects if it.rank == 0), np.ones(len(toxic))
     for it in suspects:
         if it.rank < _DECISIVE:
             margins[rows[it.document], it.rank], toxic[rows[it.document]] = it.margin, it.toxic
+            weights[rows[it.document]] = class_sizes[it.toxic] / sampled[it.toxic]
 
     inputs = np.column_stack([margins.clip(-_MARGIN_LIMIT, _MARGIN_LIMIT), np.ones(len(toxic))])
+
+    def loss(curve: np.ndarray) -> float:
+        return weights @ np.logaddexp(0, (1 - 2 * toxic) * (inputs @ curve)) + curve @ curve / 2
+
     curve = np.zeros(_DECISIVE + 1)
     for _ in range(30):
         chances = 1 / (1 + np.exp(-inputs @ curve))
-        curvature = (inputs.T * chances * (1 - chances)) @ inputs + np.eye(len(curve))
-        curve -= np.linalg.solve(curvature, inputs.T @ (chances - toxic) + curve)
+        curvature = (inputs.T * weights * chances * (1 - chances)) @ inputs + np.eye(len(curve))
+        step = np.linalg.solve(curvature, inputs.T @ (weights * (chances - toxic)) + curve)
+        # With very unequal weights, a full step can overshoot.
+        curve = min((curve - step / 2**halvings for halvings in range(20)), key=loss)
     return curve

@@ -97,6 +97,38 @@ def test_without_toxic_examples_nothing_is_toxic(spark, labels):
     assert toxicity.score(documents(spark, []), model).isEmpty()
 
 
+def test_a_capped_sample_flags_no_more_clean_texts_than_all_labels_do(spark):
+    random = Random(3)
+
+    def text(n_insults: int) -> str:
+        """The insults stand alone, so no word beside them can give a label away."""
+        harmless = made_up_text(random)
+        return harmless + "".join(f" You {it}." for it in random.sample(INSULTS, n_insults))
+
+    # One insult makes a quarter of the texts toxic, and two make all of them so.
+    kinds = [(0, 0)] * 1_500 + [(1, 0)] * 300 + [(1, 1)] * 100 + [(2, 1)] * 100
+    docs = documents(spark, [text(n) for n, _ in kinds])
+    labels = frame(spark, LABELS, [(doc_id, toxic) for doc_id, (_, toxic) in enumerate(kinds)])
+    counts = [0, 1, 2] * 50
+    unseen = documents(spark, [text(n) for n in counts])
+
+    def flagged(max_documents: int) -> Counter:
+        scored = toxicity.score(unseen, toxicity.train(docs, labels, max_documents=max_documents))
+        return Counter(n for n, score in zip(counts, column(scored, "score")) if score >= 0.5)
+
+    whole, capped = flagged(len(kinds)), flagged(200)
+    assert capped[0] + capped[1] <= whole[0] + whole[1] + 2
+    assert capped[2] >= whole[2] - 2 >= 45
+
+
+def test_labels_of_absent_documents_take_no_place_in_the_sample(spark):
+    random = Random(4)
+    docs = documents(spark, [made_up_text(random, *INSULTS[: n % 2 * 2]) for n in range(60)])
+    labels = frame(spark, LABELS, [(doc_id, doc_id % 2) for doc_id in range(20_000)])
+    model = toxicity.train(docs, labels, max_documents=30)
+    assert ids(toxicity.drop_toxic(docs, model)) == list(range(0, 60, 2))
+
+
 def test_the_job_is_accurate_on_labels_that_it_never_saw(spark, sample_dir, monkeypatch):
     data_dir, train, seen = str(Path(sample_dir).with_name("sf0.1")), toxicity.train, set()
 
