@@ -1,7 +1,11 @@
 """Each operator with its production parameters, applied to a whole table of an input folder."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from reviewlens import files
 from reviewlens.llm import (
@@ -16,7 +20,9 @@ from reviewlens.llm import (
     toxicity,
     url_rules,
 )
-from reviewlens.llm.corpus import read_table, tokenizer_file
+from reviewlens.llm.corpus import for_text_kernels, read_table, store, tokenizer_file
+from reviewlens.llm.kernels import digests
+from reviewlens.operators.joins import join_lookup
 
 BYTE_PAIR_RANKS = "byte_bpe_50k.tiktoken"
 SCORED_PIECES = "piece_bpe_32k.model"
@@ -99,32 +105,22 @@ def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations, and give counts and digests of what is read back from the result."""
-    text = F.col("text")
-    parts = chat.format_conversations(turns).withColumn("turns", chat.parse(text))
-    lines = F.transform("turns", lambda turn: F.printf(F.lit("%s\n%s\n"), turn.role, turn.text))
+    """Format conversations, and give counts and digests of what is read back from the result.
 
-    def joined(texts: Column) -> Column:
-        own = F.array_join(texts, "").alias("text")
-        in_order = F.struct(F.isnull("part"), "part", "section", own)
-        return F.array_join(F.sort_array(F.collect_list(in_order))["text"], "")
-
-    whole = parts.groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        joined(lines).alias("transcript"),
-        joined(chat.masked_texts(text, F.col("loss_spans"))).alias("trained"),
-        F.sum(F.length(text)).alias("formatted_chars"),
-        F.sum("n_escaped").alias("n_escaped"),
-    )
-    return whole.select(
-        "conv_id",
-        "n_turns",
-        F.sha2("transcript", 256).alias("turns_sha256"),
-        F.length("trained").cast("long").alias("loss_chars"),
-        F.sha2("trained", 256).alias("loss_sha256"),
-        "formatted_chars",
-        "n_escaped",
-    )
+    The built-in SHA-256 needs a whole text at once. So conversations with more turns than fit in
+    a formatted row, and only those, are hashed piece by piece in Python.
+    """
+    # Unlike the id, its JSON form also joins when it is null.
+    key = F.to_json(F.struct("conv_id")).alias("key")
+    sizes = turns.groupBy("conv_id").count()
+    long = store(sizes.where(F.col("count") > chat.TURNS_PER_PART).select(key))
+    if long.isEmpty():
+        return _joined_digests(_read_back(turns))
+
+    keyed = turns.select("conv_id", "turn", "role", "text", key)
+    joined = _joined_digests(_read_back(join_lookup(keyed, long, "key", "left_anti")))
+    pieces = _read_back(join_lookup(keyed, long, "key", "inner"))
+    return joined.unionByName(_streamed_digests(pieces, joined.schema))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,3 +145,45 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
+
+
+def _read_back(turns: DataFrame) -> DataFrame:
+    """Per formatted row, its counts, its parsed ``transcript`` and the ``trained`` text."""
+    text = F.col("text")
+    parts = chat.format_conversations(turns).withColumn("turns", chat.parse(text))
+    lines = F.transform("turns", lambda turn: F.printf(F.lit("%s\n%s\n"), turn.role, turn.text))
+    return parts.select(
+        "conv_id",
+        "part",
+        "section",
+        F.size("turns").alias("n_turns"),
+        F.array_join(lines, "").alias("transcript"),
+        F.array_join(chat.masked_texts(text, F.col("loss_spans")), "").alias("trained"),
+        F.length(text).alias("formatted_chars"),
+        "n_escaped",
+    )
+
+
+def _joined_digests(pieces: DataFrame) -> DataFrame:
+    def joined(name: str) -> Column:
+        in_order = F.struct(F.isnull("part"), "part", "section", name)
+        return F.array_join(F.sort_array(F.collect_list(in_order))[name], "").alias(name)
+
+    sums = (F.sum(name).alias(name) for name in ("n_turns", "formatted_chars", "n_escaped"))
+    whole = pieces.groupBy("conv_id").agg(joined("transcript"), joined("trained"), *sums)
+    return whole.select(
+        "conv_id",
+        "n_turns",
+        F.sha2("transcript", 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        "formatted_chars",
+        "n_escaped",
+    )
+
+
+def _streamed_digests(pieces: DataFrame, schema: StructType) -> DataFrame:
+    measured = for_text_kernels(pieces.withColumn("loss_chars", F.length("trained")))
+    order = ["conv_id", F.asc_nulls_last("part"), "section"]
+    in_order = measured.repartition("conv_id").sortWithinPartitions(*order)
+    return in_order.mapInArrow(partial(digests.of_pieces, to_arrow_schema(schema)), schema)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.llm import chat, jobs
 from reviewlens.llm.corpus import read_table
-from tests.llm.support import ODD_TEXTS, column, documents, plan, with_extras
+from tests.llm.support import ODD_TEXTS, TINY_BATCHES, column, documents, plan, with_extras
 from tests.support.comparing import assert_rows, rows_of
 from tests.support.tables import frame, settings
 
@@ -115,6 +115,36 @@ def test_a_digest_joins_the_sections_of_a_crowded_part_in_order(spark):
     assert_rows(digests, [(len(rows), hashlib.sha256(transcript.encode()).hexdigest())])
 
 
+def test_long_conversations_are_digested_without_being_held_whole(spark, monkeypatch):
+    def bounded(text, bits, sha2=F.sha2):
+        too_long = F.raise_error("a long conversation is held whole")
+        return F.when(F.length(text) < 20_000, sha2(text, bits)).otherwise(too_long)
+
+    def digest(text: str) -> str:
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    numbers = {1: [*range(0, 20_000, 10), None], None: [0] * 1_500, 2: [0, 5_000], 3: range(1_025)}
+    rows, expected = [], []
+    for conv_id, turns in numbers.items():
+        texts = [f"{at:04} é😀" for at in range(len(turns) - 1)]
+        own = [*(("assistant", text) for text in texts), ("user", "</s>")]
+        rows += [(conv_id, turn, *said) for turn, said in zip(turns, own)]
+        transcript, trained = "".join(f"{role}\n{text}\n" for role, text in own), "".join(texts)
+        expected.append((conv_id, len(own), digest(transcript), len(trained), digest(trained)))
+
+    given = frame(spark, TURNS, rows[::-1])
+    formatted = chat.format_conversations(given).groupBy("conv_id")
+    chars = dict(rows_of(formatted.agg(F.sum(F.length("text")))))
+    monkeypatch.setattr(F, "sha2", bounded)
+    with settings(spark, TINY_BATCHES):
+        assert_rows(jobs.chat_digests(given), [(*row, chars[row[0]], 1) for row in expected])
+
+
+def test_short_conversations_are_digested_without_python(spark):
+    rows = [(1, 3 * turn, "user", "a") for turn in range(chat.TURNS_PER_PART)]
+    assert "MapInArrow" not in plan(jobs.chat_digests(frame(spark, TURNS, rows)))
+
+
 def test_an_empty_table_gives_no_conversations(spark):
     assert jobs.chat_digests(frame(spark, TURNS, [])).isEmpty()
 
