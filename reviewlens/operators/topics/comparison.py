@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.execution import materialize
-from reviewlens.functions import text
 from reviewlens.functions.labels import TOPIC_PREFIX
+from reviewlens.kernels.mixtures import completion
 from reviewlens.operators.classifier import held_out
-from reviewlens.operators.joins import join_lookup
 from reviewlens.operators.topics.fitting import fit_topic_models
 from reviewlens.operators.topics.model import TopicModel
 from reviewlens.schemas import BIGINT, BOOLEAN, DOUBLE, INT, STRING, layout
@@ -22,25 +21,16 @@ log = logging.getLogger(__name__)
 TOPIC_COUNTS = (3, 4, 5, 6, 7, 8)
 
 
-def halved(reviews: DataFrame) -> DataFrame:
-    """Every second token of a comment as ``commentaire``, and the others as ``hidden``."""
-    words = reviews.select(text.tokens("commentaire").alias("words"))
-    return words.select(
-        F.array_join(F.filter("words", lambda _, i: i % 2 == 0), " ").alias("commentaire"),
-        F.filter("words", lambda _, i: i % 2 == 1).alias("hidden"),
-    )
-
-
-def perplexity(model: TopicModel, halves: DataFrame) -> tuple[int, float | None]:
+def perplexity(model: TopicModel, reviews: DataFrame) -> tuple[int, float | None]:
     """The number of hidden tokens predicted, and the model's perplexity on them; lower is better.
 
-    A mixture is inferred from one half of a `halved` comment and must predict the other, so more
+    A mixture is inferred from every second token of a comment and must predict the others, so more
     topics gain nothing by fitting the very words they are tested on. Unknown terms are skipped.
     """
-    hidden = model.with_mixture(halves).select("mixture", F.explode("hidden").alias("term"))
-    likelihood = sum(F.get("mixture", i) * F.get("weights", i) for i in range(len(model.topics)))
-    known = join_lookup(hidden, model.term_probabilities(), "term", "inner")
-    return tuple(known.agg(F.count(likelihood), F.exp(-F.avg(F.log(likelihood)))).first())
+    completed = model.with_measure(reviews.select("commentaire"), "hidden", completion)
+    n_tokens, logs = F.sum(F.get("hidden", 0)), F.sum(F.get("hidden", 1))
+    figures = F.zeroifnull(n_tokens).cast("bigint"), F.exp(-F.try_divide(logs, n_tokens))
+    return tuple(completed.agg(*figures).first())
 
 
 def compare_topic_counts(
@@ -54,8 +44,8 @@ def compare_topic_counts(
     spark, sizes = reviews.sparkSession, sorted(set(candidates))
     unseen = held_out(reviews)
     models = fit_topic_models(reviews.where(~unseen), sizes)
-    halves = materialize(halved(reviews.where(unseen)))
-    trials = run_together(spark, *(partial(perplexity, model, halves) for model in models))
+    tested = materialize(reviews.where(unseen))
+    trials = run_together(spark, *(partial(perplexity, model, tested) for model in models))
 
     measured = {size: value for size, (_, value) in zip(sizes, trials) if value is not None}
     good_enough = min(measured.values(), default=0) * (1 + tolerance)

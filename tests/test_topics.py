@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewlens.functions.text import tokens
+from reviewlens.kernels import inference
 from reviewlens.kernels.mixtures import mixtures
 from reviewlens.operators.topics import comparison
 from reviewlens.operators.topics.fitting import fit_topic_model, fit_topic_models
@@ -157,6 +158,31 @@ def test_terms_beyond_the_broadcast_limit_give_the_same_model(spark):
     assert_rows(split.with_topic(unseen), rows_of(whole.with_topic(unseen)))
 
 
+def test_equal_comments_count_as_often_as_they_occur(spark):
+    texts = planted_texts(30) + ["queue1 loan2 loan2"] * 20
+    equal = fit_topic_model(comments(spark, texts), 3, passes=2)
+    spaced = comments(spark, [text + " " * n for n, text in enumerate(texts)])
+    assert weights_of(equal) == pytest.approx(weights_of(fit_topic_model(spaced, 3, passes=2)))
+
+
+@pytest.mark.parametrize("common_terms", [20, 100])
+def test_perplexity_is_that_of_every_second_token_given_the_others(spark, common_terms):
+    fitted = comments(spark, planted_texts(30))
+    model = fit_topic_model(fitted, 3, passes=1, common_terms=common_terms)
+    texts = [*planted_texts(40), "novel loan3", "loan3 novel card1 card2", "card1", ""]
+    shown = comments(spark, [" ".join(text.split()[::2]) for text in texts])
+    weights = weights_of(model)
+    logs = [
+        math.log(sum(share * weights[topic, word] for topic, share in enumerate(row.mixture)))
+        for row in model.with_mixture(shown).collect()
+        for word in texts[row.id].split()[1::2]
+        if row.mixture and (0, word) in weights
+    ]
+    expected = len(logs), math.exp(-sum(logs) / len(logs))
+    assert comparison.perplexity(model, comments(spark, [*texts, None])) == pytest.approx(expected)
+    assert comparison.perplexity(model, comments(spark, ["novel", None])) == (0, None)
+
+
 def test_reviews_without_any_token_give_an_empty_model(spark):
     reviews = comments(spark, [None, "", "?!"])
     model = fit_topic_model(reviews, passes=1)
@@ -176,6 +202,17 @@ class TestInference:
     def test_a_mixture_is_the_same_to_the_last_digit_in_any_batch(self):
         assert self.infer(self.texts) == [self.infer([text])[0] for text in self.texts]
 
+    def test_texts_of_different_lengths_share_their_updates(self, monkeypatch):
+        updates, weighing = [], inference._weighing
+        monkeypatch.setattr(inference, "_weighing", lambda *it: updates.append(1) or weighing(*it))
+
+        def n_updates(texts: list[str]) -> int:
+            updates.clear()
+            self.infer(texts)
+            return len(updates)
+
+        assert n_updates(self.texts) == max(n_updates([text]) for text in self.texts)
+
     def test_a_batch_of_very_long_texts_is_inferred_whole(self):
         texts = ["queue1 " * 200_000 + "loan1 " * 200_000, "card1", "queue1 " * 400_000, "?"]
         assert self.infer(texts) == [self.infer([text])[0] for text in texts]
