@@ -3,14 +3,17 @@
 Words share a sentence for reasons of grammar, but neighbouring sentences mostly share only their
 subject. So topics are first found in the pairs of frequent terms across such sentences. The
 comments are then assigned to these topics, which gives every other term its weights too.
+
+A comment is stored and shuffled as one row. Its terms are spelt out only within a task.
 """
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.execution import materialize, release
+from reviewlens.execution import fits_broadcast, materialize, release
 from reviewlens.functions import text
+from reviewlens.functions.evaluation import once
 from reviewlens.functions.keys import fingerprint
 from reviewlens.functions.labels import UNKNOWN_LANGUAGE, topic_name
 from reviewlens.kernels.term_pairs import factorize
@@ -20,6 +23,8 @@ from reviewlens.operators.topics.fitting import N_TOPICS, SEED
 
 # The pairs of so many terms of a language meet in one task.
 FREQUENT_TERMS = 500
+# Of a model that is too large to broadcast, so many terms are. They cover nearly all tokens.
+HEAVY_TERMS = 2**16
 
 _TERM = ["langue", "term"]
 _SENTENCE_END = rf"[.!?؟][{text.SPACE}]|\n"
@@ -28,39 +33,40 @@ _OWN_SENTENCE = 0.02
 _SMOOTHING = 0.2
 # A term that is not this many times likelier in some topic than on average is a stop word.
 _TELLING = 2.0
+# Spark searches a map entry by entry, so a language's frequent terms are split into short maps.
+_BUCKETS = 64
 
 
 def fit_by_language(reviews: DataFrame, frequent_terms: int = FREQUENT_TERMS) -> DataFrame:
     """Each ``langue`` and ``term`` with ``weights``, its probabilities in that language's topics."""
-    uses = _uses(reviews)
-    counts = uses.groupBy(_TERM).count()
+    texts = _texts(reviews)
+    counts = texts.withColumn("term", F.explode(F.flatten("sentences"))).groupBy(_TERM).count()
     ranked = top_per_key(counts, ["langue"], [F.desc("count"), "term"], frequent_terms)
     frequent = materialize(ranked.drop("count"))
 
     def find_topics(pairs: pa.Table) -> pa.Table:
         return factorize(pairs, N_TOPICS, SEED)
 
-    by_language = _term_pairs(join_lookup(uses, frequent, _TERM, "inner")).groupBy("langue")
+    by_language = _term_pairs(texts, frequent).groupBy("langue")
     found = by_language.applyInArrow(find_topics, "langue STRING, rank INT, weights ARRAY<DOUBLE>")
     outline = materialize(found.join(frequent, ["langue", "rank"]).drop("rank"))
 
-    held = uses.drop("sentence").distinct()
-    shares = held.join(materialize(_mixtures(held, outline)), "text_key", "left")
+    shares = _held(texts.join(materialize(_mixtures(texts, outline)), "text_key", "left"))
     sums = (F.sum(F.col("mixture")[n]) for n in range(N_TOPICS))
     smoothed = F.array(*(F.zeroifnull(total) + _SMOOTHING for total in sums))
     expected = materialize(shares.groupBy(_TERM).agg(smoothed.alias("counts")))
-    release(uses, frequent, outline)
+    release(texts, frequent, outline)
     totals = F.array(*(F.sum(F.col("counts")[n]) for n in range(N_TOPICS))).alias("totals")
     scaled = join_lookup(expected, expected.groupBy("langue").agg(totals), "langue")
     return scaled.select(*_TERM, F.zip_with("counts", "totals", F.try_divide).alias("weights"))
 
 
-def with_topic(reviews: DataFrame, model: DataFrame) -> DataFrame:
+def with_topic(reviews: DataFrame, model: DataFrame, heavy_terms: int = HEAVY_TERMS) -> DataFrame:
     """Set the most probable ``topic`` in the review's language, and its ``probability``.
 
     The lowest number wins a tie. Without a known language or token, the topic is ``Inconnu``.
     """
-    mixtures = _mixtures(_uses(reviews).drop("sentence").distinct(), model)
+    mixtures = _mixtures(_texts(reviews), model, heavy_terms)
     keyed = reviews.withColumn("text_key", fingerprint("langue", "commentaire"))
     highest = F.array_max("mixture")
     chosen = {"topic": topic_name(F.array_position("mixture", highest) - 1), "probability": highest}
@@ -76,42 +82,60 @@ def top_terms(model: DataFrame, count: int = 10) -> DataFrame:
     return ranked.select("langue", "topic_id", "rank", "term", "weight")
 
 
-def _uses(reviews: DataFrame) -> DataFrame:
-    """The terms of each ``sentence`` of the distinct comments that have a language."""
+def _texts(reviews: DataFrame) -> DataFrame:
+    """The distinct comments that have a language, with the terms of each of their ``sentences``."""
     texts = reviews.where(F.col("langue") != UNKNOWN_LANGUAGE).select("langue", "commentaire")
-    sentences = texts.distinct().select(
-        "langue",
-        fingerprint("langue", "commentaire").alias("text_key"),
-        F.posexplode(F.split("commentaire", _SENTENCE_END)).alias("sentence", "words"),
-    )
-    terms = F.explode(F.array_distinct(text.tokens("words")))
-    return materialize(sentences.withColumn("term", terms).drop("words"))
+    key, written = fingerprint("langue", "commentaire"), F.split("commentaire", _SENTENCE_END)
+    sentences = F.transform(written, lambda words: F.array_distinct(text.tokens(words)))
+    split = texts.distinct().select("langue", key.alias("text_key"), sentences.alias("sentences"))
+    return materialize(split)
+
 
+def _held(texts: DataFrame) -> DataFrame:
+    """A row for each distinct ``term`` of each text."""
+    terms = F.explode(F.array_distinct(F.flatten("sentences")))
+    return texts.withColumn("term", terms).drop("sentences")
 
-def _term_pairs(uses: DataFrame) -> DataFrame:
+
+def _term_pairs(texts: DataFrame, frequent: DataFrame) -> DataFrame:
     """The ``weight`` of the ranks ``a`` and ``b``. Long sentences and comments count for less."""
-    by_text = Window.partitionBy("text_key")
+
+    def bucket(term: Column) -> Column:
+        return F.pmod(F.hash(term), _BUCKETS)
+
+    def short_map(number: Column) -> Column:
+        return F.map_from_entries(F.filter("entries", lambda it: bucket(it["term"]) == number))
+
+    def ranks(terms: Column) -> Column:
+        found = F.transform(terms, lambda term: F.try_element_at(F.get("maps", bucket(term)), term))
+        return F.array_compact(found)
+
+    listed = frequent.groupBy("langue").agg(F.collect_list(F.struct("term", "rank")).alias("entries"))
+    maps = F.transform(F.sequence(F.lit(0), F.lit(_BUCKETS - 1)), short_map).alias("maps")
+    ranked = F.filter(F.transform("sentences", ranks), lambda found: F.size(found) > 0)
     sentences = (
-        uses.groupBy("langue", "text_key", "sentence")
-        .agg(F.collect_list("rank").alias("own"))
-        .withColumn("next", F.lead("own").over(by_text.orderBy("sentence")))
-        .withColumn("n_sentences", F.count("*").over(by_text))
+        join_lookup(texts, listed.select("langue", maps), "langue", "inner")
+        .select("langue", once(ranked).alias("ranked"))
+        .select("*", F.posexplode("ranked").alias("sentence", "own"))
+        .withColumn("next", F.get("ranked", F.col("sentence") + 1))
+        .withColumn("n_sentences", F.size("ranked").cast("bigint"))
         .selectExpr("*", f"stack(2, next, 1D, own, {_OWN_SENTENCE}D) AS (others, worth)")
     )
     weight = F.col("worth") / F.sqrt(F.size("own") * F.size("others") * F.col("n_sentences"))
     return (
-        sentences.withColumn("b", F.explode("others"))
+        sentences.withColumn("weight", weight)
+        .withColumn("b", F.explode("others"))
         .withColumn("a", F.explode("own"))
         .groupBy("langue", "a", "b")
-        .agg(F.sum(weight).alias("weight"))
+        .agg(F.sum("weight").alias("weight"))
     )
 
 
-def _mixtures(held: DataFrame, model: DataFrame) -> DataFrame:
+def _mixtures(texts: DataFrame, model: DataFrame, heavy_terms: int = HEAVY_TERMS) -> DataFrame:
     """For each ``text_key``, the probability that its terms all come from each topic."""
     logs = F.array(*(F.sum(F.log(F.col("weights")[n])) for n in range(N_TOPICS)))
     return (
-        join_lookup(held, model, _TERM, "inner")
+        _with_weights(_held(texts), model, heavy_terms)
         .groupBy("text_key")
         .agg(logs.alias("logs"))
         .withColumn("odds", F.transform("logs", lambda log: F.exp(log - F.array_max("logs"))))
@@ -119,5 +143,15 @@ def _mixtures(held: DataFrame, model: DataFrame) -> DataFrame:
     )
 
 
+def _with_weights(held: DataFrame, model: DataFrame, heavy_terms: int) -> DataFrame:
+    """The held terms that the model knows. At most the uses of its light terms are shuffled."""
+    if fits_broadcast(model):
+        return held.join(F.broadcast(model), _TERM)
+    heaviest_first = model.orderBy(F.array_max("weights").desc(), *_TERM)
+    heavy = F.broadcast(materialize(heaviest_first.limit(heavy_terms)))
+    light_uses = materialize(held.join(heavy, _TERM, "left_anti"))
+    return held.join(heavy, _TERM).unionByName(join_lookup(light_uses, model, _TERM, "inner"))
+
+
 def _total(numbers: str) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)

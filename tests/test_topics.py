@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reviewlens.functions.text import tokens
 from reviewlens.kernels import inference
 from reviewlens.kernels.mixtures import mixtures
-from reviewlens.operators.topics import comparison
+from reviewlens.operators.topics import by_language, comparison
 from reviewlens.operators.topics.fitting import fit_topic_model, fit_topic_models
 from reviewlens.operators.topics.model import TopicModel
 from reviewlens.plans import inputs as prepared
@@ -23,7 +23,7 @@ from reviewlens.sources.warehouse import Warehouse
 from tests.support.awkward import COMMENTS
 from tests.support.comparing import assert_rows, rows_of
 from tests.support.measures import mutual_information
-from tests.support.tables import comments
+from tests.support.tables import comments, settings
 
 SUBJECTS = [[f"{subject}{n}" for n in range(12)] for subject in ("queue", "loan", "card")]
 
@@ -129,6 +129,24 @@ def test_topics_by_language_recover_the_stored_subjects(spark, sample_dir):
         assert overlap[range(5), comparison.best_pairing(overlap)].sum() >= 0.7 * overlap.sum()
 
 
+def test_topics_by_language_store_no_row_per_word_even_for_a_large_model(spark, monkeypatch):
+    sizes, store = [], by_language.materialize
+
+    def noted(rows):
+        stored = store(rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(by_language, "materialize", noted)
+    texts = [*planted_texts(100), "seldom", "queue1. seldom"]
+    reviews = comments(spark, texts).withColumn("langue", F.lit("en"))
+    model = store(by_language.fit_by_language(reviews))
+    whole = rows_of(by_language.with_topic(reviews, model))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_rows(by_language.with_topic(reviews, model, heavy_terms=35), whole)
+    assert max(sizes) == len(texts)
+
+
 def test_planted_subjects_are_found_and_counted(spark):
     reviews = comments(spark, planted_texts())
     assigned = fit_topic_model(reviews, 3).with_topic(reviews).select("id", "topic")
