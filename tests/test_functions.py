@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import string
 import sys
 from datetime import date, datetime
 
@@ -38,6 +39,16 @@ def test_text_functions_treat_unicode_as_python_does(spark, expression, in_pytho
     assert_rows(result, enumerate(map(in_python, TEXTS)))
 
 
+def test_written_words_end_at_any_white_space_and_lose_only_edge_punctuation(spark):
+    def words(comment: str | None) -> list[str]:
+        bare = (piece.strip(string.punctuation) for piece in (comment or "").split())
+        return [word for word in bare if len(word) > 1]
+
+    texts = [*TEXTS, *(f"{c}ab{c}cd{c} {c}{c}" for c in [*map(chr, range(256)), *WHITE_SPACE])]
+    result = comments(spark, texts).select("id", text.written_words("commentaire"))
+    assert_rows(result, enumerate(map(words, texts)))
+
+
 def test_the_models_see_the_same_tokens():
     tokens = tokenize(pa.array([comment and comment.lower() for comment in TEXTS]))
     found = list(zip(tokens.rows, tokens.vocabulary.take(tokens.terms).to_pylist()))
